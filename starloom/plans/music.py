@@ -248,3 +248,15 @@ def songs_played_in_year(events: DataFrame, catalogue: DataFrame, year: int = 20
     rows = matched_plays_relational(events, catalogue)
     rows = rows.where(F.col("song_id").isNotNull() & (F.year("start_time") == year))
     return rows.select("start_time", "session_id", "user_id", F.col("song").alias("title"))
+
+
+def scheduled_star(events: DataFrame, catalogue: DataFrame) -> dict[str, DataFrame]:
+    """The five tables of the scheduled profile, as lazy DataFrames."""
+    fact = fact_plays_scheduled(events, catalogue)
+    return {
+        "songplays": fact,
+        "users": dim_users(staged(events)),
+        "songs": songs_whole_seconds(catalogue),
+        "artists": artists_whole_degrees(catalogue),
+        "time": dim_time_scheduled(fact),
+    }

@@ -111,3 +111,9 @@ STAGING_EVENT_PATHS = [
 ]
 
 STAGING_EVENTS = _schema(*[(name, dtype) for name, _, dtype in STAGING_EVENT_PATHS])
+
+# Keyed users table of the music stars.
+USERS_TABLE = _schema(
+    ("user_id", IntegerType()), ("first_name", StringType()), ("last_name", StringType()),
+    ("gender", StringType()), ("level", StringType()),
+)
