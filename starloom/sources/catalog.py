@@ -7,6 +7,9 @@ read them.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,3 +47,26 @@ def stage(df: DataFrame, table: str, append: bool = True) -> None:
 def row_count(spark: SparkSession, table: str) -> int:
     spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table).count()
+
+
+def replace_contents(spark: SparkSession, table: str, df: DataFrame, location: str) -> str:
+    """Write ``df`` to a new location and point the table at it.
+
+    ``df`` may read the table itself (a merge of stored rows and a batch): the old files stay
+    untouched until the switch, so a failed write leaves the table as it was. Assumes one
+    writer per table.
+    """
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {table}")
+    return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path`` (listed with the binary-file source)."""
+    try:
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
