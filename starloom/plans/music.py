@@ -51,7 +51,9 @@ def staged(events: DataFrame) -> DataFrame:
     return events.where(is_digits_or_empty("userId"))
 
 
-def _play_columns(df: DataFrame) -> list:
+def play_columns() -> list:
+    """The play's own fact columns: start time (ms), user id, level, session, location,
+    browser."""
     return [epoch_millis_to_ts("ts").alias("start_time"),
             digits_to_int("userId").alias("user_id"), F.col("level"),
             F.col("sessionId").alias("session_id"), F.col("location"),
@@ -191,7 +193,7 @@ def fact_plays_lake(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     p = plays(events)
     joined = (p.join(songs, (p["song"] == songs["_title"]) & (p["length"] == songs["_duration"]))
               .join(artists, p["artist"] == artists["_name"]))
-    rows = joined.select(*_play_columns(joined), "song_id", "artist_id")
+    rows = joined.select(*play_columns(), "song_id", "artist_id")
     rows = unique_ids(rows, "songplay_id")
     return rows.select(*FACT_COLUMNS, F.year("start_time").alias("year"),
                        F.month("start_time").alias("month"))
@@ -204,7 +206,7 @@ def matched_plays_relational(events: DataFrame, catalogue: DataFrame) -> DataFra
     joined = lookup_first(p, lookup, [("song", "title"), ("artist", "artist_name"),
                                       ("length", "duration")],
                           ["song_id"], ["song_id", "artist_id"])
-    return joined.select(*_play_columns(joined), "song_id", "artist_id", "song")
+    return joined.select(*play_columns(), "song_id", "artist_id", "song")
 
 
 def fact_plays_relational(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -220,7 +222,7 @@ def fact_plays_warehouse(events: DataFrame, catalogue: DataFrame) -> DataFrame:
                              F.col("duration").alias("_duration"), "song_id", "artist_id")
     joined = p.join(songs, (p["song"] == songs["_title"]) & (p["artist"] == songs["_name"])
                     & (p["length"] == songs["_duration"]))
-    rows = joined.select(*_play_columns(joined), "song_id", "artist_id")
+    rows = joined.select(*play_columns(), "song_id", "artist_id")
     return unique_ids(rows, "songplay_id").select(*FACT_COLUMNS)
 
 
