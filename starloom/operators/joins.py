@@ -45,11 +45,12 @@ def keep_known(df: DataFrame, checks: Sequence[tuple[str, DataFrame, str, bool]]
     """Keep rows whose every key exists in its dimension (chain of left-semi joins).
 
     ``checks`` holds (column, dimension, dimension key, bounded). Exact equality: a NULL key
-    never matches, and a row stays once however many dimension rows match.
+    never matches, and a row stays once however many dimension rows match, so the key sets
+    need no dedup (and no shuffle) before they are broadcast.
     """
     out = df
     for column, dim, key, bounded in checks:
-        keys = dim.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        keys = dim.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
         keys = maybe_broadcast(keys, bounded)
         out = out.join(keys, out[column] == keys["_key"], "left_semi")
     return out

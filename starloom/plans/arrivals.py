@@ -65,6 +65,12 @@ def dim_ports(port_codes: DataFrame) -> DataFrame:
     return port_codes.where(contains_none_of("ports", PORT_MARKERS)).select("code", "ports")
 
 
+def airport_local_codes(airport_codes: DataFrame) -> DataFrame:
+    """The local codes of the airport dimension (as a set; duplicates may repeat)."""
+    return (airport_codes.where(F.col("iata_code").isNotNull())
+            .select(unpad_code(F.coalesce("local_code", F.lit(UNKNOWN))).alias("local_code")))
+
+
 def dim_airports(airport_codes: DataFrame) -> DataFrame:
     """Airfields with an IATA code: defaults filled, local codes unpadded, coordinates split.
 
@@ -161,7 +167,7 @@ def _key_checks(src: ArrivalSources):
     modes = dim_mode(src.travel_modes).select(F.col("code").alias("_k"))
     countries = dim_country(src.country_codes).select(F.col("code").alias("_k"))
     ports = dim_ports(src.port_codes).select(F.col("code").alias("_k")).unionByName(
-        dim_airports(src.airport_codes).select(F.col("local_code").alias("_k")))
+        airport_local_codes(src.airport_codes).select(F.col("local_code").alias("_k")))
     visas = src.visa_categories.select(code_to_int("code").alias("_k"))
     states = src.state_codes.select(F.col("code").alias("_k"))
     return [("mode", "arr_mode_code", modes), ("country", "country_of_origin", countries),

@@ -62,6 +62,9 @@ def _table_counts(spark: SparkSession, names: dict[str, str]) -> DataFrame:
 # Partition columns of the lake tables.
 LAKE_PARTITIONS = {"songs": ["year", "artist_id"], "artists": [], "users": [],
                    "time": ["year", "month"], "songplays": ["year", "month"]}
+# Tables whose partition folders are many and small (about one per artist and year): their
+# files are spread over all task slots instead of being sized by bytes.
+LAKE_MANY_FOLDERS = {"songs"}
 
 
 class OutputExists(RuntimeError):
@@ -82,9 +85,11 @@ def music_lake_etl(spark: SparkSession, events: DataFrame, catalogue: DataFrame,
     existing = [name for name, path in paths.items() if catalog.path_exists(spark, path)]
     if existing:
         raise OutputExists(f"output already holds {', '.join(existing)}")
+    slots = spark.sparkContext.defaultParallelism
     for name, df in tables.items():
         if partitions.get(name):
-            sinks.write_partitioned(df, paths[name], partitions[name])
+            spread = slots if name in LAKE_MANY_FOLDERS else None
+            sinks.write_partitioned(df, paths[name], partitions[name], spread=spread)
         else:
             sinks.write_parquet_guarded(df, paths[name])
     return _counts(spark, paths)

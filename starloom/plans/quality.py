@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import code_to_int
-from starloom.operators.checks import missing_keys, not_empty, null_counts, union_all
+from starloom.operators.checks import missing_keys, union_all
 from starloom.plans import arrivals as star
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def arrival_key_sets(src: star.ArrivalSources) -> dict[str, list[tuple[DataFrame
         "arr_mode_code": [(star.dim_mode(src.travel_modes), "code")],
         "country_of_origin": [(star.dim_country(src.country_codes), "code")],
         "arr_port": [(star.dim_ports(src.port_codes), "code"),
-                     (star.dim_airports(src.airport_codes), "local_code")],
+                     (star.airport_local_codes(src.airport_codes), "local_code")],
         "arr_state_code": [(src.state_codes.select(F.col("code").alias("state_code")),
                             "state_code")],
     }
@@ -50,19 +50,51 @@ def foreign_key_checks(fact: DataFrame, key_sets: dict, table_name: str) -> Data
                       for col in ARRIVAL_FOREIGN_KEYS])
 
 
+# Key column of each arrivals table checked for NULLs, and whether the table must be non-empty.
+TABLE_CHECKS = {
+    "dim_visa": ("code", True),
+    "dim_mode": ("code", True),
+    "dim_country": ("code", True),
+    "dim_ports": ("code", True),
+    "dim_airports": ("ident", True),
+    "dim_states": ("state_code", True),
+    "dim_traveller": ("cicid", True),
+    "fact_arrivals": ("adm_num", False),
+}
+
+
+def table_checks(tables: dict[str, DataFrame], kinds: Sequence[str] = ("not_null", "not_empty")
+                 ) -> DataFrame:
+    """NULL-key and empty-table checks; each table is scanned once for both."""
+    parts = []
+    for name, (column, must_have_rows) in TABLE_CHECKS.items():
+        rows = []
+        if "not_null" in kinds:
+            rows.append(F.struct(F.lit("not_null").alias("check"), F.lit(column).alias("column_name"),
+                                 F.col("_nulls").alias("observed"), F.lit(0).cast("long")
+                                 .alias("expected"), (F.col("_nulls") == 0).alias("passed")))
+        if "not_empty" in kinds and must_have_rows:
+            rows.append(F.struct(F.lit("not_empty").alias("check"), F.lit("*").alias("column_name"),
+                                 F.col("_rows").alias("observed"), F.lit(1).cast("long")
+                                 .alias("expected"), (F.col("_rows") >= 1).alias("passed")))
+        if not rows:
+            continue
+        stats = tables[name].agg(F.count(F.lit(1)).alias("_rows"),
+                                 F.count_if(F.col(column).isNull()).alias("_nulls"))
+        parts.append(stats.select(F.explode(F.array(*rows)).alias("_c")).select(
+            "_c.check", F.lit(name).alias("table_name"), "_c.column_name", "_c.observed",
+            "_c.expected", "_c.passed"))
+    return union_all(parts)
+
+
 def not_null_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Eight rows: NULL keys of the seven code-list dimensions, the travellers and the fact."""
-    spec = [("dim_visa", "code"), ("dim_mode", "code"), ("dim_country", "code"),
-            ("dim_ports", "code"), ("dim_airports", "ident"), ("dim_states", "state_code"),
-            ("dim_traveller", "cicid"), ("fact_arrivals", "adm_num")]
-    return union_all([null_counts(tables[t], t, [c]) for t, c in spec])
+    return table_checks(tables, ("not_null",))
 
 
 def not_empty_checks(tables: dict[str, DataFrame]) -> DataFrame:
     """Seven rows: row counts of every dimension except the date dimension."""
-    names = ["dim_mode", "dim_country", "dim_ports", "dim_airports", "dim_states", "dim_visa",
-             "dim_traveller"]
-    return union_all([not_empty(tables[t], t) for t in names])
+    return table_checks(tables, ("not_empty",))
 
 
 def arrival_tables(src: star.ArrivalSources) -> dict[str, DataFrame]:
@@ -91,7 +123,7 @@ def all_arrival_checks(tables: dict[str, DataFrame]) -> DataFrame:
         "arr_state_code": [(tables["dim_states"], "state_code")],
     }
     return union_all([foreign_key_checks(tables["fact_arrivals"], key_sets, "fact_arrivals"),
-                      not_null_checks(tables), not_empty_checks(tables)])
+                      table_checks(tables)])
 
 
 # ---- scheduled music star ----
@@ -107,7 +139,7 @@ def _pk_violations(df: DataFrame, table: str, column: str) -> DataFrame:
 def _fk_violations(child: DataFrame, table: str, column: str, parent: DataFrame,
                    parent_key: str) -> DataFrame:
     values = child.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    keys = parent.select(F.col(parent_key).alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_key).alias("_p")).where(F.col("_p").isNotNull())
     orphans = values.join(keys, values["_v"] == keys["_p"], "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
         F.lit("foreign_key").alias("constraint_type"), F.lit(table).alias("table_name"),

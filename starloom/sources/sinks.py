@@ -26,13 +26,20 @@ def write_parquet_guarded(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", spread: int | None = None) -> None:
     """Write Parquet in one folder per partition value.
 
-    Rows are rebalanced by the partition columns first, so each partition value is written by
-    few tasks (few files), while adaptive execution splits a value that is too large.
+    By default rows are rebalanced by the partition columns, so each partition value is
+    written by few tasks (few files) while adaptive execution splits a value that is too
+    large. When the folders are many and small (the per-file cost dominates, not the bytes),
+    pass ``spread``: rows are hash-partitioned by the partition columns into that many tasks,
+    so every value still lands in one file and the files are written in parallel.
     """
-    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    if spread:
+        df = df.repartition(spread, *columns)
+    else:
+        df = df.hint("rebalance", *columns)
+    df.write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
