@@ -2,9 +2,9 @@
 approximate distinct counts and quantiles, file health and unmatched plays.
 
 All reports are aggregations that combine map-side. Where a report needs an order within a
-user (level history), the ordered window runs per (user, day) and only the per-day first and
-last levels, a tiny table, are ordered per user, so one user holding a large share of the log
-does not put all its rows into one task.
+user (level history), the ordered window runs per (user, minute) and only per-minute
+summaries are ordered per user, so one user holding a large share of the log does not put
+all its rows into one task.
 """
 
 from __future__ import annotations
@@ -59,34 +59,55 @@ def session_summary(events: DataFrame) -> DataFrame:
         ((F.max("ts") - F.min("ts")) / 1000.0).cast("double").alias("span_seconds"))
 
 
-def user_level_history(events: DataFrame) -> DataFrame:
+# Width of the event-time buckets that bound ordered windows within one user (minutes).
+LEVEL_BUCKET_MS = 60_000
+
+
+def user_level_history(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFrame:
     """Each user's subscription level as validity periods, in event time.
 
     A period starts at a user's first play and at every play whose level differs from the
-    previous play's. The comparison with the previous play is made inside (user, day)
-    partitions; the previous play of a day's first row is the last play of the user's previous
-    active day, taken from a per-day summary.
+    previous play's; it ends where the next period starts.
+
+    No window holds all of a user's plays: plays are compared with their predecessor inside
+    (user, time bucket) partitions, and the predecessor of a bucket's first play is the last
+    play of the user's previous non-empty bucket, read from a per-bucket summary (one row per
+    bucket, so even the busiest user's summary is small). Period ends are found the same way.
     """
     order = ["ts", "sessionId", "itemInSession", "level"]
     rows = (plays(events).distinct()
-            .select(digits_to_int("userId").alias("user_id"), *order, _day().alias("_day"))
+            .select(digits_to_int("userId").alias("user_id"), *order,
+                    F.floor(F.col("ts") / bucket_ms).alias("_bucket"))
             .where(F.col("user_id").isNotNull()))
-    in_day = Window.partitionBy("user_id", "_day").orderBy(*order)
-    rows = (rows.withColumn("_prev", F.lag("level").over(in_day))
-            .withColumn("_first", F.row_number().over(in_day) == 1))
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy(*order)
+    rows = (rows.withColumn("_prev", F.lag("level").over(in_bucket))
+            .withColumn("_first", F.row_number().over(in_bucket) == 1))
     packed = F.struct(*[F.col(c) for c in order])
-    days = rows.groupBy("user_id", "_day").agg(F.max(packed)["level"].alias("_last"))
-    by_day = Window.partitionBy("user_id").orderBy("_day")
-    days = days.select("user_id", "_day", F.lag("_last").over(by_day).alias("_prev_day"))
-    rows = rows.join(days, ["user_id", "_day"])
-    previous = F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("_prev"))
-    starts = rows.where(F.col("_first") & F.col("_prev_day").isNull()
+    buckets = rows.groupBy("user_id", "_bucket").agg(F.max(packed)["level"].alias("_last"))
+    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
+    buckets = buckets.select("user_id", "_bucket",
+                             F.lag("_last").over(by_bucket).alias("_prev_bucket"))
+    rows = rows.join(buckets, ["user_id", "_bucket"])
+    previous = F.when(F.col("_first"), F.col("_prev_bucket")).otherwise(F.col("_prev"))
+    starts = rows.where(F.col("_first") & F.col("_prev_bucket").isNull()
                         | ~previous.eqNullSafe(F.col("level")))
-    by_user = Window.partitionBy("user_id").orderBy(*order)
-    valid_from = epoch_millis_to_ts("ts")
-    nxt = F.lead(valid_from).over(by_user)
-    return starts.select("user_id", "level", valid_from.alias("valid_from"),
-                         nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+    starts = starts.select("user_id", "level", *order[:3], "_bucket",
+                           epoch_millis_to_ts("ts").alias("valid_from"))
+    # The next start: inside the bucket if there is one, else the first start of the user's
+    # next bucket that has starts.
+    start_order = ["ts", "sessionId", "itemInSession", "level"]
+    nxt_in_bucket = F.lead("valid_from").over(
+        Window.partitionBy("user_id", "_bucket").orderBy(*start_order))
+    firsts = starts.groupBy("user_id", "_bucket").agg(
+        F.min(F.struct(*[F.col(c) for c in start_order], F.col("valid_from")))["valid_from"]
+        .alias("_bucket_first"))
+    firsts = firsts.select("user_id", "_bucket", F.lead("_bucket_first").over(
+        Window.partitionBy("user_id").orderBy("_bucket")).alias("_next_bucket_first"))
+    with_next = (starts.withColumn("_next", nxt_in_bucket)
+                 .join(firsts, ["user_id", "_bucket"]))
+    valid_to = F.coalesce(F.col("_next"), F.col("_next_bucket_first"))
+    return with_next.select("user_id", "level", "valid_from", valid_to.alias("valid_to"),
+                            valid_to.isNull().alias("is_current"))
 
 
 def approx_distinct_listeners_per_song(events: DataFrame,

@@ -27,7 +27,7 @@ from starloom.operators import dense_ids, insert_ignore, unique_ids, upsert_colu
 from starloom.operators.checks import report
 from starloom.plans import arrivals as star
 from starloom.plans import history, music, quality
-from starloom.session import unique_name
+from starloom.session import run_concurrently, unique_name
 from starloom.sources import catalog, sinks, staging
 from starloom.sources.files import read_csv_folder
 
@@ -86,12 +86,15 @@ def music_lake_etl(spark: SparkSession, events: DataFrame, catalogue: DataFrame,
     if existing:
         raise OutputExists(f"output already holds {', '.join(existing)}")
     slots = spark.sparkContext.defaultParallelism
-    for name, df in tables.items():
+
+    def writer(name: str, df: DataFrame):
         if partitions.get(name):
             spread = slots if name in LAKE_MANY_FOLDERS else None
-            sinks.write_partitioned(df, paths[name], partitions[name], spread=spread)
-        else:
-            sinks.write_parquet_guarded(df, paths[name])
+            return lambda: sinks.write_partitioned(df, paths[name], partitions[name],
+                                                   spread=spread)
+        return lambda: sinks.write_parquet_guarded(df, paths[name])
+
+    run_concurrently(*[writer(name, df) for name, df in tables.items()])
     return _counts(spark, paths)
 
 
@@ -142,22 +145,24 @@ class RelationalStar:
         songs = catalogue.select("song_id", "title", "artist_id",
                                  F.col("year").cast("int").alias("year"), "duration",
                                  "source_file")
-        stored = self.spark.table(self.table("songs"))
-        self._merge("songs", insert_ignore(stored, songs, ["song_id"], ["source_file"]))
-        stored = self.spark.table(self.table("artists"))
-        self._merge("artists", insert_ignore(stored, music.dim_artists_first_per_id(catalogue),
-                                             ["artist_id"], ["artist_id"]))
+        songs_merged = insert_ignore(self.spark.table(self.table("songs")), songs, ["song_id"],
+                                     ["source_file"])
+        artists_merged = insert_ignore(self.spark.table(self.table("artists")),
+                                       music.dim_artists_first_per_id(catalogue),
+                                       ["artist_id"], ["artist_id"])
+        run_concurrently(lambda: self._merge("songs", songs_merged),
+                         lambda: self._merge("artists", artists_merged))
 
     def load_log(self, events: DataFrame, catalogue: DataFrame) -> None:
         """Users (insert new, update the level from the latest play), time (first wins) and
         songplays (appended, serial ids continuing after the stored maximum). Plays are
         matched against the catalogue rows on (title, artist name, duration)."""
-        batch = music.dim_users_current(events)
-        stored = self.spark.table(self.table("users"))
-        self._merge("users", upsert_columns(stored, batch, ["user_id"], ["user_id"], ["level"]))
-        times = music.dim_time_relational(events)
-        stored = self.spark.table(self.table("time"))
-        self._merge("time", insert_ignore(stored, times, ["start_time"], ["start_time"]))
+        users = upsert_columns(self.spark.table(self.table("users")),
+                               music.dim_users_current(events), ["user_id"], ["user_id"],
+                               ["level"])
+        times = insert_ignore(self.spark.table(self.table("time")),
+                              music.dim_time_relational(events), ["start_time"], ["start_time"])
+        run_concurrently(lambda: self._merge("users", users), lambda: self._merge("time", times))
         facts = music.matched_plays_relational(events, catalogue).drop("song")
         start = self.spark.table(self.table("songplays")).agg(
             F.coalesce(F.max("songplay_id"), F.lit(0))).first()[0] + 1
@@ -230,17 +235,19 @@ def music_warehouse_etl(spark: SparkSession, json_root: str, out: str) -> DataFr
     names = {"staging_events": schemas.STAGING_EVENTS, "staging_songs": schemas.STAGING_SONGS}
     for name, schema in names.items():
         catalog.reset_table(spark, f"{db}.{name}", schema, f"{out}/{name}")
-    catalog.stage(events_staged, f"{db}.staging_events")
-    catalog.stage(songs_raw, f"{db}.staging_songs")
-    rejected.write.mode("errorifexists").option("path", f"{out}/load_errors").saveAsTable(
-        f"{db}.load_errors")
+    run_concurrently(
+        lambda: catalog.stage(events_staged, f"{db}.staging_events"),
+        lambda: catalog.stage(songs_raw, f"{db}.staging_songs"),
+        lambda: rejected.write.mode("errorifexists").option("path", f"{out}/load_errors")
+        .saveAsTable(f"{db}.load_errors"))
     for name in names:
         spark.sql(f"REFRESH TABLE {db}.{name}")
     star_tables = _warehouse_tables(spark.table(f"{db}.staging_events"),
                                     spark.table(f"{db}.staging_songs"))
     for name, df in star_tables.items():
         catalog.reset_table(spark, f"{db}.{name}", df.schema, f"{out}/{name}")
-        catalog.insert_by_position(df, f"{db}.{name}")
+    run_concurrently(*[(lambda n=name, d=df: catalog.insert_by_position(d, f"{db}.{n}"))
+                       for name, df in star_tables.items()])
     return _table_counts(spark, {n: f"{db}.{n}" for n in
                                  ["staging_events", "staging_songs", *star_tables]})
 
@@ -258,8 +265,11 @@ def music_scheduled_refresh(spark: SparkSession, events: DataFrame, catalogue: D
     stage_songs = f"{db}.staging_songs"
     catalog.reset_table(spark, stage_events, schemas.LISTEN_EVENTS, f"{out}/staging_events")
     catalog.reset_table(spark, stage_songs, schemas.SONG_CATALOGUE, f"{out}/staging_songs")
-    catalog.stage(music.staged(events).select(*schemas.LISTEN_EVENTS.fieldNames()), stage_events)
-    catalog.stage(catalogue.select(*schemas.SONG_CATALOGUE.fieldNames()), stage_songs)
+    run_concurrently(
+        lambda: catalog.stage(music.staged(events).select(*schemas.LISTEN_EVENTS.fieldNames()),
+                              stage_events),
+        lambda: catalog.stage(catalogue.select(*schemas.SONG_CATALOGUE.fieldNames()),
+                              stage_songs))
     for table in (stage_events, stage_songs):
         spark.sql(f"REFRESH TABLE {table}")
     staged_events, staged_songs = spark.table(stage_events), spark.table(stage_songs)
@@ -276,7 +286,8 @@ def music_scheduled_refresh(spark: SparkSession, events: DataFrame, catalogue: D
     }
     for name, df in dims.items():
         catalog.reset_table(spark, f"{db}.{name}", df.schema, f"{out}/{name}")
-        catalog.insert_by_position(df, f"{db}.{name}")
+    run_concurrently(*[(lambda n=name, d=df: catalog.insert_by_position(d, f"{db}.{n}"))
+                       for name, df in dims.items()])
     tables = {n: f"{db}.{n}" for n in ["songplays", "users", "songs", "artists", "time"]}
     counts = _table_counts(spark, tables).collect()
     quality.run_sql_checks(spark, quality.SCHEDULED_CHECKS, tables, raise_on_failure=True)
@@ -302,8 +313,10 @@ def listening_history_load(spark: SparkSession, csv_folder: str, out: str,
                          ["item_in_session"]),
         "listen_history": (history.listen_history(extract), ["song"], ["user_id"]),
     }
-    for name, (df, by, order) in layouts.items():
-        sinks.write_clustered(df, f"{db}.{name}", f"{out}/{name}", by, order, buckets)
+    run_concurrently(*[
+        (lambda n=name, d=df, b=by, o=order:
+         sinks.write_clustered(d, f"{db}.{n}", f"{out}/{n}", b, o, buckets))
+        for name, (df, by, order) in layouts.items()])
     extract_count = (spark.read.options(header="true", escape='"').csv(f"{out}/event_extract")
                      .agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit("event_extract").alias("table_name"), "row_count"))
@@ -328,14 +341,14 @@ def write_arrivals_star(src: star.ArrivalSources, out: str) -> dict[str, str]:
     """Write the eight dimensions and the fact (partitioned by year, month); returns the
     stored path of each table by builder name."""
     tables = quality.arrival_tables(src)
-    paths = {}
-    for name, df in tables.items():
-        path = f"{out.rstrip('/')}/{ARRIVAL_TABLE_NAMES[name]}"
+    paths = {name: f"{out.rstrip('/')}/{ARRIVAL_TABLE_NAMES[name]}" for name in tables}
+
+    def writer(name: str, df: DataFrame):
         if name == "fact_arrivals":
-            sinks.write_partitioned(df, path, ["year", "month"])
-        else:
-            sinks.write_parquet_guarded(df, path)
-        paths[name] = path
+            return lambda: sinks.write_partitioned(df, paths[name], ["year", "month"])
+        return lambda: sinks.write_parquet_guarded(df, paths[name])
+
+    run_concurrently(*[writer(name, df) for name, df in tables.items()])
     return paths
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for per-run databases and tables."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def run_concurrently(*steps, max_workers: int = 4) -> list:
+    """Run independent steps (each a function of no arguments) as concurrent Spark jobs.
+
+    Each step is submitted from its own thread, so the scheduler can overlap jobs that alone
+    would leave task slots idle (many small dimension writes). Results come back in order; the
+    first failure is raised after every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(steps)))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]

@@ -128,3 +128,11 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, mid_root):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, "a quantile must be an actual length of the day"
             assert min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 1000, 86_400_000, 10 ** 13])
+def test_level_history_independent_of_bucket_width(spark, small_root, bucket_ms):
+    from starloom import tables
+    from starloom.plans.listening import user_level_history
+    df = user_level_history(tables.listen_events(spark, small_root), bucket_ms)
+    assert_same_rows(df, listening_sql.USER_LEVEL_HISTORY_SQL, small_root)
