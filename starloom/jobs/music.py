@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
+from starloom.plans import catalogue as catalogue_reports
 from starloom.plans import history, listening, music
 from starloom.session import prepare
 
@@ -150,3 +151,17 @@ def unmatched_plays_report(spark: SparkSession, root: str) -> DataFrame:
 
 def top_songs_overall(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return listening.top_songs_overall(_events(spark, root), k)
+
+
+# ---- input health ----
+
+def late_rows_by_lag(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue_reports.late_rows_by_lag(_events(spark, root))
+
+
+def artist_variants(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue_reports.artist_variants(_catalogue(spark, root))
+
+
+def song_twins(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue_reports.song_twins(_catalogue(spark, root))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck
 from starloom.jobs import arrivals, loads, music, pipelines, quality
 from starloom.plans import (
-    arrivals_sql, history_sql, listening_sql, loads_sql, music_sql, pipelines_sql, quality_sql,
+    arrivals_sql, catalogue_sql, history_sql, listening_sql, loads_sql, music_sql,
+    pipelines_sql, quality_sql,
 )
 
 CASES = [
@@ -60,6 +61,9 @@ CASES = [
     (music.log_file_health, listening_sql.LOG_FILE_HEALTH_SQL),
     (music.unmatched_plays_report, listening_sql.UNMATCHED_PLAYS_REPORT_SQL),
     (music.top_songs_overall, listening_sql.TOP_SONGS_OVERALL_SQL),
+    (music.late_rows_by_lag, catalogue_sql.LATE_ROWS_BY_LAG_SQL),
+    (music.artist_variants, catalogue_sql.ARTIST_VARIANTS_SQL),
+    (music.song_twins, catalogue_sql.SONG_TWINS_SQL),
     (loads.insert_ignore_existing, loads_sql.INSERT_IGNORE_EXISTING_SQL),
     (loads.upsert_user_level, loads_sql.UPSERT_USER_LEVEL_SQL),
     (loads.upsert_replace_latest, loads_sql.UPSERT_REPLACE_LATEST_SQL),
