@@ -296,12 +296,13 @@ def music_scheduled_refresh(spark: SparkSession, events: DataFrame, catalogue: D
 
 # ---- listening history ----------------------------------------------------------------------
 
-HISTORY_BUCKETS = 16
-
-
 def listening_history_load(spark: SparkSession, csv_folder: str, out: str,
-                           buckets: int = HISTORY_BUCKETS) -> DataFrame:
-    """Daily event CSVs to one quoted extract file, then three keyed, clustered tables."""
+                           buckets: int | None = None) -> DataFrame:
+    """Daily event CSVs to one quoted extract file, then three keyed, clustered tables.
+
+    The bucket count defaults to the session's shuffle parallelism.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     events = read_csv_folder(spark, csv_folder, schema=_history_csv_schema(), with_file=True)
     extract = history.event_extract(events, keep_origin=True)
     sinks.write_quoted_csv(history.extract_file_rows(extract), f"{out}/event_extract")

@@ -8,7 +8,9 @@ after the last committed batch. Each micro-batch is applied with ``foreachBatch`
   merging a batch (even one holding late rows) still gives the profile of the earliest play
   and the level of the latest play. The merge is a min/max aggregate, so replaying a batch
   gives the same table.
-- time: first-wins insert of the batch's distinct play times (idempotent as well).
+- time: the batch's distinct play times that no earlier batch stored, written to the batch's
+  own folder. Earlier batches are read only within the batch's time range (Parquet statistics
+  skip the rest), so each batch costs its own size, not the table's.
 - songplays: written to the batch's own folder with overwrite, so a replayed batch replaces
   its earlier attempt instead of appending twice.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions import digits_to_int
-from starloom.operators import dense_ids, insert_ignore, pick_row
+from starloom.operators import dense_ids, pick_row
 from starloom.plans import music
 from starloom.sources import catalog
 
@@ -32,8 +34,6 @@ USER_STATE_SCHEMA = (
     "user_id int, first_name string, last_name string, gender string, level string, "
     "_first struct<ts:bigint,sessionId:bigint,itemInSession:bigint>, "
     "_last struct<ts:bigint,sessionId:bigint,itemInSession:bigint>")
-TIME_SCHEMA = ("start_time timestamp, hour int, day int, week int, month int, year int, "
-               "weekday int")
 LOOKUP_SCHEMA = ("title string, artist_name string, duration double, song_id string, "
                  "artist_id string")
 USER_STATE_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "_first",
@@ -86,8 +86,7 @@ class LogIngest:
 
     def create(self) -> None:
         catalog.create_database(self.spark, self.db, self.root)
-        for name, ddl in (("users_state", USER_STATE_SCHEMA), ("time", TIME_SCHEMA),
-                          ("song_lookup", LOOKUP_SCHEMA)):
+        for name, ddl in (("users_state", USER_STATE_SCHEMA), ("song_lookup", LOOKUP_SCHEMA)):
             if not self.spark.catalog.tableExists(self.table(name)):
                 self.spark.sql(f"CREATE TABLE {self.table(name)} ({ddl}) USING parquet "
                                f"LOCATION '{self.root}/{name}/v-empty'")
@@ -108,11 +107,7 @@ class LogIngest:
         catalog.replace_contents(spark, self.table("users_state"),
                                  merge_users(stored, user_candidates(batch)),
                                  f"{self.root}/users_state")
-        stored = spark.table(self.table("time"))
-        catalog.replace_contents(spark, self.table("time"),
-                                 insert_ignore(stored, music.dim_time_relational(batch),
-                                               ["start_time"], ["start_time"]),
-                                 f"{self.root}/time")
+        self._store_new_times(batch, batch_id)
         lookup = spark.table(self.table("song_lookup"))
         plays = music.plays(batch)
         cond = ((plays["song"] == lookup["title"]) & (plays["artist"] == lookup["artist_name"])
@@ -124,6 +119,22 @@ class LogIngest:
          .parquet(f"{self.root}/songplays/batch_id={batch_id}"))
         batch.unpersist()
 
+    def _store_new_times(self, batch: DataFrame, batch_id: int) -> None:
+        times = music.dim_time_relational(batch).persist()
+        low, high = times.agg(F.min("start_time"), F.max("start_time")).first()
+        new = times
+        if low is not None and catalog.path_exists(self.spark, f"{self.root}/time"):
+            earlier = (self.spark.read.parquet(f"{self.root}/time")
+                       .where((F.col("batch_id") < batch_id)
+                              & F.col("start_time").between(low, high))
+                       .select("start_time"))
+            new = times.join(earlier, "start_time", "left_anti")
+        new.write.mode("overwrite").parquet(f"{self.root}/time/batch_id={batch_id}")
+        times.unpersist()
+
+    def times(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/time").drop("batch_id")
+
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Load every file not yet seen, then stop."""
         reader = self.spark.readStream.schema(schemas.LISTEN_EVENTS)
@@ -143,7 +154,7 @@ class LogIngest:
         parts = []
         for name, df in (("songplays", self.songplays()),
                          ("users", self.spark.table(self.table("users_state"))),
-                         ("time", self.spark.table(self.table("time")))):
+                         ("time", self.times())):
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("table_name"), "row_count"))
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
