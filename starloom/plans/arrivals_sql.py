@@ -192,23 +192,29 @@ SELECT arr_port, mode, arrivals,
 FROM (SELECT f.arr_port, m.mode, count(*) AS arrivals FROM fact f
       JOIN mode_dim m ON f.arr_mode_code = m.code GROUP BY f.arr_port, m.mode) t"""
 
-CHECK_FOREIGN_KEYS_SQL = _WITH + """,
-stage AS (SELECT DISTINCT * FROM clean)
-SELECT 'foreign_key' AS "check", 'stage_arrivals' AS table_name, column_name,
+def foreign_key_checks_sql(rows: str, table_name: str) -> str:
+    """Distinct key values of ``rows`` (a CTE name) missing from their dimensions."""
+    return _WITH + f""",
+checked AS (SELECT * FROM {rows})
+SELECT 'foreign_key' AS "check", '{table_name}' AS table_name, column_name,
        observed, 0 AS expected, observed = 0 AS passed FROM (
   SELECT 'visa_code' AS column_name, count(*) AS observed FROM (
-    SELECT visa_code FROM stage EXCEPT SELECT code FROM visa_dim) a
+    SELECT visa_code FROM checked EXCEPT SELECT code FROM visa_dim) a
   UNION ALL SELECT 'arr_mode_code', count(*) FROM (
-    SELECT arr_mode_code FROM stage EXCEPT SELECT code FROM mode_dim) b
+    SELECT arr_mode_code FROM checked EXCEPT SELECT code FROM mode_dim) b
   UNION ALL SELECT 'country_of_origin', count(*) FROM (
-    SELECT country_of_origin FROM stage EXCEPT SELECT code FROM country_dim) c
+    SELECT country_of_origin FROM checked EXCEPT SELECT code FROM country_dim) c
   UNION ALL SELECT 'arr_port', count(*) FROM (
-    SELECT arr_port FROM stage EXCEPT (SELECT code FROM ports_dim
-                                       UNION ALL SELECT local_code FROM airports_dim)) d
+    SELECT arr_port FROM checked EXCEPT (SELECT code FROM ports_dim
+                                         UNION ALL SELECT local_code FROM airports_dim)) d
   UNION ALL SELECT 'arr_state_code', count(*) FROM (
-    SELECT arr_state_code FROM stage EXCEPT SELECT state_code FROM states_dim) e
+    SELECT arr_state_code FROM checked EXCEPT SELECT state_code FROM states_dim) e
 ) t"""
 
+
+CHECK_FOREIGN_KEYS_SQL = foreign_key_checks_sql("(SELECT DISTINCT * FROM clean) s",
+                                                "stage_arrivals")
+
 CHECK_NOT_NULL_SQL = _WITH + """
 SELECT 'not_null' AS "check", table_name, column_name, observed, 0 AS expected,
        observed = 0 AS passed FROM (

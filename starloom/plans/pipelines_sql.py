@@ -41,7 +41,7 @@ MUSIC_SCHEDULED_REFRESH_SQL = table_counts({
 })
 
 ARRIVALS_QUALITY_CHECKS_SQL = "\nUNION ALL\n".join([
-    f"SELECT * FROM ({arrivals_sql.CHECK_FOREIGN_KEYS_SQL.replace('stage AS (SELECT DISTINCT * FROM clean)', 'stage AS (SELECT * FROM fact)').replace(chr(39) + 'stage_arrivals' + chr(39), chr(39) + 'fact_arrivals' + chr(39))}) a",
+    f"SELECT * FROM ({arrivals_sql.foreign_key_checks_sql('fact', 'fact_arrivals')}) a",
     f"SELECT * FROM ({arrivals_sql.CHECK_NOT_NULL_SQL}) b",
     f"SELECT * FROM ({arrivals_sql.CHECK_NOT_EMPTY_SQL}) c",
 ])

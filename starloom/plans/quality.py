@@ -70,11 +70,13 @@ def table_checks(tables: dict[str, DataFrame], kinds: Sequence[str] = ("not_null
     for name, (column, must_have_rows) in TABLE_CHECKS.items():
         rows = []
         if "not_null" in kinds:
-            rows.append(F.struct(F.lit("not_null").alias("check"), F.lit(column).alias("column_name"),
+            rows.append(F.struct(F.lit("not_null").alias("check"),
+                                 F.lit(column).alias("column_name"),
                                  F.col("_nulls").alias("observed"), F.lit(0).cast("long")
                                  .alias("expected"), (F.col("_nulls") == 0).alias("passed")))
         if "not_empty" in kinds and must_have_rows:
-            rows.append(F.struct(F.lit("not_empty").alias("check"), F.lit("*").alias("column_name"),
+            rows.append(F.struct(F.lit("not_empty").alias("check"),
+                                 F.lit("*").alias("column_name"),
                                  F.col("_rows").alias("observed"), F.lit(1).cast("long")
                                  .alias("expected"), (F.col("_rows") >= 1).alias("passed")))
         if not rows:

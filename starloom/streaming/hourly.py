@@ -59,7 +59,8 @@ class HourlyPlays:
         reader = self.spark.readStream.schema(schemas.LISTEN_EVENTS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        counts = plays_per_hour_stream(reader.json(f"{self.log_root}/{self.pattern}"), self.lateness)
+        events = reader.json(f"{self.log_root}/{self.pattern}")
+        counts = plays_per_hour_stream(events, self.lateness)
         query = (counts.writeStream.outputMode("update").foreachBatch(self._write)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True).start())
