@@ -66,3 +66,15 @@ def write_clustered(df: DataFrame, table: str, path: str, by: Sequence[str],
     """
     (df.repartition(buckets, *by).write.mode("errorifexists").format("parquet")
      .bucketBy(buckets, *by).sortBy(*order).option("path", path).saveAsTable(table))
+
+
+def write_clustered_files(df: DataFrame, path: str, by: Sequence[str], order: Sequence[str],
+                          files: int) -> None:
+    """Plain Parquet files placed by ``by`` and sorted by ``order`` within each file.
+
+    Rows are hash-partitioned on ``by`` into ``files`` partitions, so all rows of one key sit
+    in one file, and each file is sorted, so its row-group statistics let readers skip most of
+    it when they look up one key.
+    """
+    (df.repartition(files, *by).sortWithinPartitions(*by, *order)
+     .write.mode("errorifexists").parquet(path))

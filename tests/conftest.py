@@ -40,6 +40,12 @@ def mid_root() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    """Tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every input table as a view under its own name."""
     con = duckdb.connect()

@@ -140,3 +140,15 @@ def test_level_history_independent_of_bucket_width(spark, small_root, bucket_ms)
     from starloom.plans.listening import user_level_history
     df = user_level_history(tables.listen_events(spark, small_root), bucket_ms)
     assert_same_rows(df, listening_sql.USER_LEVEL_HISTORY_SQL, small_root)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "fact_arrivals", "rejected_arrivals", "arrivals_by_mode", "busiest_port", "dim_users_current",
+    "fact_plays_scheduled", "session_history", "user_history", "user_level_history",
+    "log_file_health", "upsert_user_level", "upsert_replace_latest", "check_foreign_keys",
+    "check_constraints", "artist_variants", "song_twins", "dim_airports", "dim_states"}]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_root, job, sql):
+    assert_same_rows(job(spark, odd_root), sql, odd_root)

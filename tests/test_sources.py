@@ -138,3 +138,12 @@ def test_stage_appends_or_truncates(spark, folder):
     assert catalog.row_count(spark, table) == 2
     catalog.stage(df, table, append=False)
     assert catalog.row_count(spark, table) == 1
+
+
+def test_clustered_files_keep_keys_together(spark, folder):
+    df = spark.range(0, 2000).select((F.col("id") % 37).alias("k"), F.col("id").alias("item"))
+    sinks.write_clustered_files(df, f"{folder}/c", ["k"], ["item"], 5)
+    back = spark.read.parquet(f"{folder}/c").withColumn("_f", F.col("_metadata.file_path"))
+    per_key = back.groupBy("k").agg(F.count_distinct("_f").alias("files")).collect()
+    assert len(per_key) == 37 and all(r.files == 1 for r in per_key)
+    assert back.count() == 2000
