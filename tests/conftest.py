@@ -1,21 +1,13 @@
-"""Shared fixtures: one local Spark session, the input folders and a DuckDB comparison."""
+"""Shared fixtures: one local Spark session and the input folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 
-import duckdb
 import pytest
 
 from starloom.session import build_session, checkpoint_root
 
-INPUT_TABLES = ["listen_events", "song_catalogue", "arrival_records", "visa_categories",
-                "travel_modes", "country_codes", "state_codes", "port_codes", "airport_codes",
-                "city_demographics"]
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale of the input tables, below $TEST_DATA_DIR."""
@@ -44,51 +36,3 @@ def mid_root() -> str:
 def odd_root() -> str:
     """Tables with NULLs, repeated rows and repeated keys."""
     return data_dir("odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every input table as a view under its own name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def normalized(rows) -> list:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same_rows(spark_df, sql: str, root: str, columns: list[str] | None = None):
-    """The DataFrame holds exactly the SQL result's rows (as multisets, floats to 1e-6)."""
-    columns = columns or spark_df.columns
-    got = normalized(tuple(r) for r in spark_df.select(*columns).collect())
-    con = duck(root)
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    want_rows = res.fetchall()
-    idx = [names.index(c) for c in columns]
-    want = normalized(tuple(r[i] for i in idx) for r in want_rows)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from rowcheck import duck
 from starloom import tables
 from starloom.plans import music, pipelines, quality
 from starloom.plans.pipelines_sql import MUSIC_RELATIONAL_ETL_SQL

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from rowcheck import assert_same_rows, duck
 from starloom import tables
 from starloom.plans.music_sql import TS_MS, UID
 from starloom.session import unique_name
