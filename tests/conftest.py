@@ -34,5 +34,8 @@ def mid_root() -> str:
 
 @pytest.fixture(scope="session")
 def odd_root() -> str:
-    """Tables with NULLs, repeated rows and repeated keys."""
-    return data_dir("odd")
+    """Tables with NULLs, repeated rows and repeated keys (skipped where not provided)."""
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
