@@ -81,11 +81,17 @@ def arrivals_by_state(fact: DataFrame, states_dim: DataFrame, start: str = "2016
 
 def occupations_by_visa(fact: DataFrame, traveller_dim: DataFrame,
                         visatype: str = "F1") -> DataFrame:
-    """Occupations of travellers who arrived on one visa type (exact, case-sensitive)."""
+    """Occupations of travellers who arrived on one visa type (exact, case-sensitive).
+
+    Each distinct traveller row counts once per fact row of its record number. The join comes
+    first: it partitions the travellers by record number and drops those without a matching
+    fact row, and the dedup of (traveller row, count) then reuses that partitioning instead of
+    shuffling the whole dimension on all its columns.
+    """
     counts = _counts(fact.where(F.col("visatype") == visatype), "cic_id")
-    travellers = traveller_dim.distinct()
-    joined = counts.join(travellers, counts["cic_id"] == travellers["cicid"])
-    return joined.groupBy("occup").agg(F.sum("_n").cast("long").alias("travellers"))
+    joined = traveller_dim.join(counts, traveller_dim["cicid"] == counts["cic_id"])
+    distinct_rows = joined.select(*traveller_dim.columns, "_n").distinct()
+    return distinct_rows.groupBy("occup").agg(F.sum("_n").cast("long").alias("travellers"))
 
 
 def arrivals_by_period(fact: DataFrame, date_dim: DataFrame, grain: str = "month") -> DataFrame:
