@@ -165,3 +165,11 @@ def artist_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def song_twins(spark: SparkSession, root: str) -> DataFrame:
     return catalogue_reports.song_twins(_catalogue(spark, root))
+
+
+def plays_by_level_month(spark: SparkSession, root: str) -> DataFrame:
+    return listening.plays_by_level_month(_events(spark, root))
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return listening.user_activity_summary(_events(spark, root))

@@ -168,3 +168,27 @@ def top_songs_overall(events: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("plays").desc(), F.col("song").asc(), F.col("artist").asc_nulls_last()]
     return top_k(counts, order, k).select("song", "artist", "plays",
                                           F.col("rank").cast("int"))
+
+
+def plays_by_level_month(events: DataFrame) -> DataFrame:
+    """Per (year, month) of event time and subscription level: plays (repeated rows once) and
+    distinct listeners."""
+    p = plays(events).distinct()
+    start = epoch_millis_to_ts("ts")
+    rows = p.select(F.year(start).alias("year"), F.month(start).alias("month"), "level",
+                    digits_to_int("userId").alias("user_id"))
+    return rows.groupBy("year", "month", "level").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+
+
+def user_activity_summary(events: DataFrame) -> DataFrame:
+    """Per user (all-digit user id): sessions, plays, active days, first and last play."""
+    p = (plays(events).distinct()
+         .select(digits_to_int("userId").alias("user_id"), "sessionId", "ts")
+         .where(F.col("user_id").isNotNull()))
+    return p.groupBy("user_id").agg(
+        F.count_distinct("sessionId").alias("sessions"),
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(_day()).alias("active_days"),
+        epoch_millis_to_ts(F.min("ts")).alias("first_play"),
+        epoch_millis_to_ts(F.max("ts")).alias("last_play"))

@@ -70,3 +70,15 @@ SELECT song, artist, plays, CAST(rank AS INTEGER) AS rank FROM (
          row_number() OVER (ORDER BY count(*) DESC, song, artist NULLS LAST) AS rank
   FROM plays WHERE song IS NOT NULL GROUP BY song, artist) r
 WHERE rank <= 10"""
+
+PLAYS_BY_LEVEL_MONTH_SQL = _PLAYS + f"""
+SELECT CAST(year({TS_MS}) AS INTEGER) AS year, CAST(month({TS_MS}) AS INTEGER) AS month, level,
+       count(*) AS plays, count(DISTINCT {UID}) AS listeners
+FROM (SELECT DISTINCT * FROM plays) p GROUP BY 1, 2, 3"""
+
+USER_ACTIVITY_SUMMARY_SQL = _PLAYS + f"""
+SELECT user_id, count(DISTINCT sessionId) AS sessions, count(*) AS plays,
+       count(DISTINCT CAST(make_timestamp(ts * 1000) AS DATE)) AS active_days,
+       make_timestamp(min(ts) * 1000) AS first_play, make_timestamp(max(ts) * 1000) AS last_play
+FROM (SELECT {UID} AS user_id, sessionId, ts FROM (SELECT DISTINCT * FROM plays) d) p
+WHERE user_id IS NOT NULL GROUP BY user_id"""
