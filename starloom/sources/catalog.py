@@ -26,11 +26,16 @@ def create_database(spark: SparkSession, name: str, location: str) -> str:
 
 def reset_table(spark: SparkSession, table: str, schema: StructType, location: str,
                 partitioned_by: list[str] | None = None) -> str:
-    """Drop the table if it exists and create it empty with the given columns."""
+    """Drop the table if it exists and create it empty with the given columns.
+
+    The new table lives in a fresh folder below ``location``, so it starts empty even when an
+    earlier run left files there; earlier files are not deleted.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    fresh = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} ({ddl_columns(schema)}) USING parquet{parts} "
-              f"LOCATION '{location}'")
+              f"LOCATION '{fresh}'")
     return table
 
 
@@ -39,9 +44,20 @@ def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> No
     df.write.insertInto(table, overwrite=overwrite)
 
 
-def stage(df: DataFrame, table: str, append: bool = True) -> None:
-    """Load rows into a staging table, appending by default or truncating first."""
-    insert_by_position(df, table, overwrite=not append)
+def stage(df: DataFrame, table: str, append: bool = True, location: str | None = None) -> None:
+    """Load rows into a staging table, appending by default or truncating first.
+
+    Truncating points the table at a fresh folder below ``location`` holding only the new
+    rows (see ``replace_contents``), so the earlier rows stay on disk until their owner removes
+    them and a failed load leaves the table as it was.
+    """
+    if append:
+        insert_by_position(df, table)
+        return
+    if location is None:
+        raise ValueError("truncating a staging table needs the folder for its new contents")
+    columns = df.sparkSession.table(table).columns
+    replace_contents(df.sparkSession, table, df.toDF(*columns), location)
 
 
 def row_count(spark: SparkSession, table: str) -> int:

@@ -59,7 +59,7 @@ def test_relational_rerun_appends_only_the_fact(spark, small_root, out):
 def test_scheduled_refresh_is_repeatable_and_gated(spark, small_root, out):
     events, cat = tables.listen_events(spark, small_root), tables.song_catalogue(spark, small_root)
     first = counts(pipelines.music_scheduled_refresh(spark, events, cat, f"{out}/a", "sched_a"))
-    again = counts(pipelines.music_scheduled_refresh(spark, events, cat, f"{out}/b", "sched_a"))
+    again = counts(pipelines.music_scheduled_refresh(spark, events, cat, f"{out}/a", "sched_a"))
     assert first == again
     # A play by a user with an empty id puts a NULL user id into users: the gate must fail.
     anonymous = events.where(F.col("page") == "NextSong").limit(1).withColumn("userId", F.lit(""))

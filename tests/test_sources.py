@@ -25,6 +25,7 @@ def write(path: str, text: str) -> None:
         fh.write(text)
 
 
+# A catalogue record made up for the test: quotes, commas, a trailing space and accents.
 SONG = {"num_songs": 1, "artist_id": "AR1", "artist_latitude": None, "artist_longitude": 2.5,
         "artist_location": "", "artist_name": 'The "Quoted", Band ', "song_id": "SO1",
         "title": "Café — Night", "duration": 218.93179, "year": 0}
@@ -91,6 +92,7 @@ def test_code_list_round_trip_keeps_spaces_and_nulls(spark, folder):
 
 
 def test_csv_folder_handles_quotes_and_commas(spark, folder):
+    # Daily event files made up for the test.
     header = "artist,firstName,song,userId\n"
     write(f"{folder}/2018-11-01-events.csv",
           header + '"A, ""B"" C",Ann,"Song, one",12\n,Bob,,\n')
@@ -136,8 +138,10 @@ def test_stage_appends_or_truncates(spark, folder):
     catalog.stage(df, table)
     catalog.stage(df, table)
     assert catalog.row_count(spark, table) == 2
-    catalog.stage(df, table, append=False)
+    catalog.stage(df, table, append=False, location=f"{folder}/t")
     assert catalog.row_count(spark, table) == 1
+    catalog.reset_table(spark, table, schemas.USERS_TABLE, f"{folder}/t")
+    assert catalog.row_count(spark, table) == 0
 
 
 def test_clustered_files_keep_keys_together(spark, folder):
