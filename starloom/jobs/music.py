@@ -173,3 +173,7 @@ def plays_by_level_month(spark: SparkSession, root: str) -> DataFrame:
 
 def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     return listening.user_activity_summary(_events(spark, root))
+
+
+def level_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return listening.level_changes_by_month(_events(spark, root))

@@ -64,7 +64,21 @@ LEVEL_BUCKET_MS = 60_000
 
 
 def user_level_history(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFrame:
-    """Each user's subscription level as validity periods, in event time.
+    """Each user's subscription level as validity periods, in event time."""
+    return level_periods(events, bucket_ms).drop("from_level")
+
+
+def level_changes_by_month(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFrame:
+    """Subscription level changes per month of event time: (from_level, to_level, changes)."""
+    periods = level_periods(events, bucket_ms).where(F.col("from_level").isNotNull())
+    return periods.groupBy(F.year("valid_from").alias("year"),
+                           F.month("valid_from").alias("month"), "from_level",
+                           F.col("level").alias("to_level")).agg(
+        F.count(F.lit(1)).alias("changes"))
+
+
+def level_periods(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFrame:
+    """Each user's subscription level as validity periods, with the level before each one.
 
     A period starts at a user's first play and at every play whose level differs from the
     previous play's; it ends where the next period starts.
@@ -92,7 +106,8 @@ def user_level_history(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> D
     starts = rows.where(F.col("_first") & F.col("_prev_bucket").isNull()
                         | ~previous.eqNullSafe(F.col("level")))
     starts = starts.select("user_id", "level", *order[:3], "_bucket",
-                           epoch_millis_to_ts("ts").alias("valid_from"))
+                           epoch_millis_to_ts("ts").alias("valid_from"),
+                           previous.alias("from_level"))
     # The next start: inside the bucket if there is one, else the first start of the user's
     # next bucket that has starts.
     start_order = ["ts", "sessionId", "itemInSession", "level"]
@@ -107,7 +122,7 @@ def user_level_history(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> D
                  .join(firsts, ["user_id", "_bucket"]))
     valid_to = F.coalesce(F.col("_next"), F.col("_next_bucket_first"))
     return with_next.select("user_id", "level", "valid_from", valid_to.alias("valid_to"),
-                            valid_to.isNull().alias("is_current"))
+                            valid_to.isNull().alias("is_current"), "from_level")
 
 
 def approx_distinct_listeners_per_song(events: DataFrame,

@@ -82,3 +82,13 @@ SELECT user_id, count(DISTINCT sessionId) AS sessions, count(*) AS plays,
        make_timestamp(min(ts) * 1000) AS first_play, make_timestamp(max(ts) * 1000) AS last_play
 FROM (SELECT {UID} AS user_id, sessionId, ts FROM (SELECT DISTINCT * FROM plays) d) p
 WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+LEVEL_CHANGES_BY_MONTH_SQL = _PLAYS + f"""
+SELECT CAST(year({TS_MS}) AS INTEGER) AS year, CAST(month({TS_MS}) AS INTEGER) AS month,
+       prev AS from_level, level AS to_level, count(*) AS changes
+FROM (SELECT *, lag(level) OVER (PARTITION BY user_id
+                                 ORDER BY ts, sessionId, itemInSession, level) AS prev
+      FROM (SELECT DISTINCT {UID} AS user_id, ts, sessionId, itemInSession, level
+            FROM (SELECT DISTINCT * FROM plays) d) p
+      WHERE user_id IS NOT NULL) q
+WHERE prev IS NOT NULL AND prev <> level GROUP BY 1, 2, 3, 4"""

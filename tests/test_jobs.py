@@ -63,6 +63,7 @@ CASES = [
     (music.top_songs_overall, listening_sql.TOP_SONGS_OVERALL_SQL),
     (music.plays_by_level_month, listening_sql.PLAYS_BY_LEVEL_MONTH_SQL),
     (music.user_activity_summary, listening_sql.USER_ACTIVITY_SUMMARY_SQL),
+    (music.level_changes_by_month, listening_sql.LEVEL_CHANGES_BY_MONTH_SQL),
     (music.late_rows_by_lag, catalogue_sql.LATE_ROWS_BY_LAG_SQL),
     (music.artist_variants, catalogue_sql.ARTIST_VARIANTS_SQL),
     (music.song_twins, catalogue_sql.SONG_TWINS_SQL),
