@@ -104,6 +104,11 @@ def arrivals_by_period(spark: SparkSession, root: str, grain: str = "month") ->
                                       grain)
 
 
+def arrivals_by_week(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return reports.arrivals_by_week(star.fact_arrivals(src), star.dim_date(src.arrivals))
+
+
 def arrivals_stay_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return reports.arrivals_stay_by_visa(star.fact_arrivals(_src(spark, root)))
 

@@ -101,6 +101,18 @@ def arrivals_by_period(fact: DataFrame, date_dim: DataFrame, grain: str = "month
     return joined.groupBy(*PERIOD_GRAINS[grain]).agg(F.sum("_n").cast("long").alias("arrivals"))
 
 
+def arrivals_by_week(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Arrivals per ISO week through the date dimension, keyed by the ISO week-year (the year
+    of the week's Thursday), so the first days of January can belong to the previous year's
+    last week."""
+    counts = _counts(fact, "arr_date")
+    joined = counts.join(date_dim, counts["arr_date"] == date_dim["date"])
+    thursday = F.date_add(F.date_trunc("week", F.col("date")).cast("date"), 3)
+    return joined.groupBy(F.year(thursday).alias("iso_year"),
+                          F.col("week_of_year").alias("iso_week")).agg(
+        F.sum("_n").cast("long").alias("arrivals"))
+
+
 def arrivals_stay_by_visa(fact: DataFrame) -> DataFrame:
     """Length of stay per visa category for arrivals with a recorded departure."""
     stays = (fact.where((F.col("dep_date") != F.lit("9999-12-31").cast("date"))

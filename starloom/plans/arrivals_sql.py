@@ -175,6 +175,11 @@ ARRIVALS_BY_PERIOD_SQL = _WITH + """
 SELECT d.year, d.month, count(*) AS arrivals FROM fact f
 JOIN date_dim d ON f.arr_date = d.date GROUP BY d.year, d.month"""
 
+ARRIVALS_BY_WEEK_SQL = _WITH + """
+SELECT CAST(isoyear(d.date) AS INTEGER) AS iso_year, d.week_of_year AS iso_week,
+       count(*) AS arrivals
+FROM fact f JOIN date_dim d ON f.arr_date = d.date GROUP BY 1, 2"""
+
 ARRIVALS_STAY_BY_VISA_SQL = _WITH + """
 SELECT visa_code, count(*) AS travellers, avg(dep_date - arr_date) AS avg_stay_days,
        CAST(max(dep_date - arr_date) AS INTEGER) AS max_stay_days
