@@ -46,11 +46,11 @@ def pick_columns(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     tied at the last position the largest. One aggregation, no window.
     """
     aggs = []
-    for i, c in enumerate(first):
+    for c in first:
         packed = F.struct(*_order_fields(order), F.col(c).isNull().alias("_null"),
                           F.col(c).alias("_v"))
         aggs.append(F.min(packed)["_v"].alias(c))
-    for i, c in enumerate(last):
+    for c in last:
         packed = F.struct(*_order_fields(order), F.col(c).alias("_v"))
         aggs.append(F.max(packed)["_v"].alias(c))
     return df.groupBy(*keys).agg(*aggs)
