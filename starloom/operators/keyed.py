@@ -2,8 +2,9 @@
 
 "First" and "last" need a total order; a DataFrame has none, so every operator here takes the
 order explicitly. Each pick is a ``min``/``max`` over a struct whose leading fields are the order
-columns. That is a plain hash aggregate: it combines map-side before the shuffle, so a key that
-holds a third of all rows costs one partial result per task, not one task with all its rows.
+columns. That is an ordinary aggregate (hash-based, or sort-based when the struct holds
+strings): it combines map-side before the shuffle, so a key that holds a third of all rows
+costs one partial result per task, not one task with all its rows.
 
 Upserts are pure functions ``(stored, batch) -> new table``; callers write the result to a new
 location and switch to it, which keeps reruns and replays safe on file-based tables.
@@ -83,12 +84,14 @@ def upsert_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
         *keys, F.lit(1).alias("_src"),
         *[(F.col(c) if isinstance(c, str) else c).alias(f"_k{i}") for i, c in enumerate(order)],
         *kept, *update)
-    both = stored_tagged.unionByName(batch_tagged, allowMissingColumns=False)
-    full_order = ["_src"] + [f"_k{i}" for i in range(n_order)]
-    first_part = pick_row(both, keys, full_order, kept, latest=False) if kept else None
-    last_part = pick_row(both, keys, full_order, update, latest=True)
-    merged = last_part if first_part is None else first_part.join(last_part, on=list(keys))
-    return merged.select(*stored.columns)
+    both = stored_tagged.unionByName(batch_tagged)
+    full_order = _order_fields(["_src"] + [f"_k{i}" for i in range(n_order)])
+    first = F.min(F.struct(*full_order, *[F.col(c).alias(f"_v{i}") for i, c in enumerate(kept)]))
+    last = F.max(F.struct(*full_order, *[F.col(c).alias(f"_v{i}") for i, c in enumerate(update)]))
+    merged = both.groupBy(*keys).agg(first.alias("_first"), last.alias("_last"))
+    return merged.select(*keys, *[F.col(f"_first._v{i}").alias(c) for i, c in enumerate(kept)],
+                         *[F.col(f"_last._v{i}").alias(c) for i, c in enumerate(update)]
+                         ).select(*stored.columns)
 
 
 def upsert_replace(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
