@@ -62,10 +62,11 @@ def user_candidates(events: DataFrame) -> DataFrame:
 def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored user state plus a batch's candidates: earliest profile, latest level."""
     both = stored.unionByName(batch)
-    profile = pick_row(both, ["user_id"], ["_first"],
-                       ["first_name", "last_name", "gender", "_first"])
-    level = pick_row(both, ["user_id"], ["_last"], ["level", "_last"], latest=True)
-    return profile.join(level, "user_id").select(*USER_STATE_COLUMNS)
+    profile = F.min(F.struct("_first", "first_name", "last_name", "gender"))
+    latest = F.max(F.struct("_last", "level"))
+    merged = both.groupBy("user_id").agg(profile.alias("_p"), latest.alias("_l"))
+    return merged.select("user_id", "_p.first_name", "_p.last_name", "_p.gender", "_l.level",
+                         "_p._first", "_l._last")
 
 
 class LogIngest:
