@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def rank_bounded(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank 1..n without gaps over a small, already aggregated result."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    """Rank 1..n without gaps over a small, already aggregated result, in rank order."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order))).orderBy(name)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

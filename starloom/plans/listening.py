@@ -44,7 +44,8 @@ def top_artists_by_month(events: DataFrame, k: int = 5) -> DataFrame:
               .groupBy("year", "month", "artist").agg(F.count(F.lit(1)).alias("plays")))
     ranked = top_k_per_group(counts, ["year", "month"],
                              [F.col("plays").desc(), F.col("artist").asc()], k)
-    return ranked.select("year", "month", F.col("rank").cast("int"), "artist", "plays")
+    return (ranked.select("year", "month", F.col("rank").cast("int"), "artist", "plays")
+            .orderBy("year", "month", "rank"))
 
 
 def session_summary(events: DataFrame) -> DataFrame:
