@@ -151,3 +151,12 @@ def test_clustered_files_keep_keys_together(spark, folder):
     per_key = back.groupBy("k").agg(F.count_distinct("_f").alias("files")).collect()
     assert len(per_key) == 37 and all(r.files == 1 for r in per_key)
     assert back.count() == 2000
+
+
+def test_partition_pattern_reads_only_selected_months(spark, folder):
+    from starloom.jobs.loads import read_fact_months
+    df = spark.createDataFrame([(2016, m, i) for m in range(1, 13) for i in range(m)],
+                               "year int, month int, v int")
+    sinks.write_partitioned(df, f"{folder}/fact", ["year", "month"])
+    got = sorted(tuple(r) for r in read_fact_months(spark, f"{folder}/fact").collect())
+    assert got == [(2016, 4, 4), (2016, 5, 5), (2016, 6, 6)]
