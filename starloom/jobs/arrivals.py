@@ -64,8 +64,7 @@ def rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def visas_by_category(spark: SparkSession, root: str, year: int = 2016,
                       month: int = 4) -> DataFrame:
     src = _src(spark, root)
-    return reports.visas_by_category(star.fact_arrivals(src),
-                                     star.dim_visa(src.visa_categories, src.arrivals),
+    return reports.visas_by_category(star.fact_arrivals(src), star.visa_codes(src.visa_categories),
                                      star.dim_date(src.arrivals), year, month)
 
 
@@ -87,9 +86,8 @@ def busiest_port(spark: SparkSession, root: str, week: int = 14,
 def arrivals_by_state(spark: SparkSession, root: str, start: str = "2016-01-01",
                       end: str = "2016-12-31") -> DataFrame:
     src = _src(spark, root)
-    return reports.arrivals_by_state(
-        star.fact_arrivals(src), star.dim_states(src.state_codes, src.city_demographics),
-        start, end)
+    return reports.arrivals_by_state(star.fact_arrivals(src), star.state_names(src.state_codes),
+                                     start, end)
 
 
 def occupations_by_visa(spark: SparkSession, root: str, visatype: str = "F1") -> DataFrame:

@@ -24,7 +24,11 @@ PERIOD_GRAINS = {
 
 def visas_by_category(fact: DataFrame, visa_dim: DataFrame, date_dim: DataFrame,
                       year: int = 2016, month: int = 4) -> DataFrame:
-    """Arrivals per visa category in one month, limited to known visas and known dates."""
+    """Arrivals per visa category in one month, limited to known visas and known dates.
+
+    ``visa_dim`` needs only its ``code`` column (``arrivals.visa_codes`` gives it without
+    scanning the records).
+    """
     rows = fact.where((F.col("year") == year) & (F.col("month") == month))
     visas = bounded(visa_dim.select(F.col("code").alias("_visa")).distinct())
     dates = date_dim.select(F.col("date").alias("_date")).distinct()
@@ -69,7 +73,10 @@ def busiest_port(fact: DataFrame, port_names: DataFrame, week: int = 14,
 
 def arrivals_by_state(fact: DataFrame, states_dim: DataFrame, start: str = "2016-01-01",
                       end: str = "2016-12-31") -> DataFrame:
-    """Arrivals per state in [start, end]; a state's many city rows do not multiply counts."""
+    """Arrivals per state in [start, end]; a state's many city rows do not multiply counts.
+
+    ``states_dim`` needs only (state_code, state_name) (``arrivals.state_names``).
+    """
     rows = fact.where(F.col("arr_date").between(F.lit(start).cast("date"),
                                                 F.lit(end).cast("date")))
     counts = _counts(rows, "arr_state_code")

@@ -100,6 +100,22 @@ def dim_states(state_codes: DataFrame, city_demographics: DataFrame) -> DataFram
     return joined.select("state_code", "state_name", "city", "total_city_pop")
 
 
+def state_names(state_codes: DataFrame) -> DataFrame:
+    """Distinct (state_code, state_name) of the state dimension.
+
+    The dimension left-joins each state to its cities, so every state keeps at least one row
+    and its distinct (code, name) pairs are exactly the code list's: no city join is needed.
+    """
+    return state_codes.select(F.col("code").alias("state_code"),
+                              F.col("state").alias("state_name")).distinct()
+
+
+def visa_codes(visa_categories: DataFrame) -> DataFrame:
+    """The codes of the visa dimension: every category's code (the dimension's left join to
+    the visa types seen keeps each category), so the records need not be scanned."""
+    return visa_categories.select(code_to_int("code").alias("code"))
+
+
 def dim_date(arrivals: DataFrame) -> DataFrame:
     """Every distinct arrival or departure date of the raw records, with calendar parts."""
     days = arrivals.select(F.explode(F.array("arrdate", "depdate")).alias("_days"))
@@ -168,7 +184,7 @@ def _key_checks(src: ArrivalSources):
     countries = dim_country(src.country_codes).select(F.col("code").alias("_k"))
     ports = dim_ports(src.port_codes).select(F.col("code").alias("_k")).unionByName(
         airport_local_codes(src.airport_codes).select(F.col("local_code").alias("_k")))
-    visas = src.visa_categories.select(code_to_int("code").alias("_k"))
+    visas = visa_codes(src.visa_categories).select(F.col("code").alias("_k"))
     states = src.state_codes.select(F.col("code").alias("_k"))
     return [("mode", "arr_mode_code", modes), ("country", "country_of_origin", countries),
             ("port", "arr_port", ports), ("visa", "visa_code", visas),
