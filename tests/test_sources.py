@@ -77,6 +77,7 @@ def test_stage_by_paths_rejects_bad_lines(spark, folder):
     assert sum(1 for r in bad if r.column_name == "*") >= 1
     report = staging.load_error_report(rejected).where(F.col("column_name") == "userid")
     assert [(r.raw_value, r.rejected) for r in report.collect()] == [("x", 1)]
+    assert all(r.load_time is not None for r in staging.recent_load_errors(rejected).collect())
 
 
 def test_code_list_round_trip_keeps_spaces_and_nulls(spark, folder):
