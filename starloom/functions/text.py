@@ -67,8 +67,12 @@ def contains_none_of(c: Column | str, markers: list[str]) -> Column:
     return cond
 
 
-def to_whole_decimal(c: Column | str) -> Column:
-    """A fractional number into decimal(18,0) by truncation toward zero."""
+def to_whole_decimal(c: Column | str, rounding: bool = False) -> Column:
+    """A fractional number into decimal(18,0): truncated toward zero (as a bulk load into a
+    whole-number column does), or with ``rounding`` rounded half away from zero (as a direct
+    cast does)."""
+    if rounding:
+        return _col(c).try_cast("decimal(38,6)").try_cast("decimal(18,0)")
     return _col(c).try_cast("long").try_cast("decimal(18,0)")
 
 

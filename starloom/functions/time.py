@@ -47,6 +47,11 @@ def parse_date(c: Column | str, pattern: str = "yyyyMMdd") -> Column:
     return F.try_to_date(_col(c), pattern)
 
 
+def time_of_day(c: Column | str) -> Column:
+    """The time of day of a timestamp as 'HH:mm:ss.SSS' text."""
+    return F.date_format(_col(c), "HH:mm:ss.SSS")
+
+
 def date_key(c: Column | str) -> Column:
     """A date as 'yyyyMMdd' text."""
     return F.date_format(_col(c), "yyyyMMdd")

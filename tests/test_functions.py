@@ -70,9 +70,17 @@ def test_play_hash_key(spark):
     assert got == ["e30eb65b5ce5534fed9764a7996916ec", None]
 
 
-def test_whole_decimal_truncates(spark):
-    got = one(spark, sf.to_whole_decimal("v"), [(100.75,), (-40.75,), (None,)], "v double")
-    assert [None if g is None else int(g) for g in got] == [100, -40, None]
+def test_whole_decimal_truncates_or_rounds(spark):
+    data = [(100.75,), (-40.75,), (None,), (2.5,)]
+    got = one(spark, sf.to_whole_decimal("v"), data, "v double")
+    assert [None if g is None else int(g) for g in got] == [100, -40, None, 2]
+    got = one(spark, sf.to_whole_decimal("v", rounding=True), data, "v double")
+    assert [None if g is None else int(g) for g in got] == [101, -41, None, 3]
+
+
+def test_time_of_day(spark):
+    got = one(spark, sf.time_of_day(sf.epoch_millis_to_ts("ts")), [(1541106106796,)], "ts long")
+    assert got == ["21:01:46.796"]
 
 
 def test_digits_to_int(spark):
