@@ -16,6 +16,6 @@ __all__ = [
     "digits_to_int", "epoch_millis_to_second", "epoch_millis_to_ts", "is_digits_or_empty",
     "parse_date", "play_hash_key", "register_days_to_date", "split_coordinates",
     "strip_leading_zeros", "time_of_day", "time_parts", "to_whole_decimal", "truncating_div",
-    "unpad_code", "weekday_monday_zero", "weekday_sunday_one", "weekday_sunday_zero", "whole_number",
-    "whole_seconds",
+    "unpad_code", "weekday_monday_zero", "weekday_sunday_one", "weekday_sunday_zero",
+    "whole_number", "whole_seconds",
 ]
