@@ -170,6 +170,17 @@ def constraint_checks(star_tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def length_checks(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
+    """Declared text length limits as violation counts: rows whose value is longer than the
+    column's limit (NULL passes). One aggregate for all columns of the table."""
+    agg = df.agg(*[F.count_if(F.length(F.col(c)) > n).alias(f"_n{i}")
+                   for i, (c, n) in enumerate(limits.items())])
+    return union_all([agg.select(F.lit("max_length").alias("constraint_type"),
+                                 F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                 F.col(f"_n{i}").cast("long").alias("violations"))
+                      for i, c in enumerate(limits)])
+
+
 # Checks of the scheduled refresh: (name, SQL over the star's tables, expected first cell).
 SCHEDULED_CHECKS = [
     ("users_null_id", "SELECT count(*) FROM {users} WHERE user_id IS NULL", 0),

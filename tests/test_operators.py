@@ -11,7 +11,7 @@ from starloom.operators import (
     top_k_per_group, upsert_columns, upsert_replace,
 )
 from starloom.operators.checks import missing_keys
-from starloom.plans.quality import constraint_checks
+from starloom.plans.quality import constraint_checks, length_checks
 
 
 def rows(df, *cols):
@@ -132,3 +132,9 @@ def test_constraints_null_foreign_key_passes(spark):
     assert got[("foreign_key", "songplays", "user_id")] == 1
     assert got[("not_null", "songplays", "start_time")] == 2
     assert got[("foreign_key", "songplays", "start_time")] == 0
+
+
+def test_length_limits_count_longer_values(spark):
+    df = spark.createDataFrame([("abc", "x"), ("abcdef", None), (None, "yy")], "a string, b string")
+    got = {r.column_name: r.violations for r in length_checks(df, "t", {"a": 3, "b": 1}).collect()}
+    assert got == {"a": 1, "b": 1}
