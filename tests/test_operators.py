@@ -135,6 +135,8 @@ def test_constraints_null_foreign_key_passes(spark):
 
 
 def test_length_limits_count_longer_values(spark):
-    df = spark.createDataFrame([("abc", "x"), ("abcdef", None), (None, "yy")], "a string, b string")
-    got = {r.column_name: r.violations for r in length_checks(df, "t", {"a": 3, "b": 1}).collect()}
+    df = spark.createDataFrame([("abc", "x"), ("abcdef", None), (None, "yy")],
+                               "a string, b string")
+    checks = length_checks(df, "t", {"a": 3, "b": 1})
+    got = {r.column_name: r.violations for r in checks.collect()}
     assert got == {"a": 1, "b": 1}
