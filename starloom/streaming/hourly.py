@@ -13,6 +13,8 @@ replaces itself), and the result is the latest count of each window.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from starloom.functions import epoch_millis_to_ts
 from starloom.plans import music
 from starloom.streaming.ingest import LOG_FILE_PATTERN
 
+log = logging.getLogger(__name__)
+
 # Watermark delay: state is kept this long in event time; late rows within it all count.
 DEFAULT_LATENESS = "7 days"
 
@@ -48,6 +52,8 @@ class HourlyPlays:
         self.log_root = log_root.rstrip("/")
         self.pattern = pattern
         self.lateness = lateness
+        # Rows that arrived later than the watermark allows, over all runs of this object.
+        self.rows_dropped_late = 0
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -65,6 +71,13 @@ class HourlyPlays:
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                      for progress in query.recentProgress
+                      for op in progress.get("stateOperators", []))
+        if dropped:
+            log.warning("%d rows arrived later than the %s watermark and were not counted",
+                        dropped, self.lateness)
+        self.rows_dropped_late += dropped
 
     def result(self) -> DataFrame:
         """The latest count of every window emitted so far."""

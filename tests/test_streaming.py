@@ -77,6 +77,7 @@ def test_hourly_stream_counts_every_play_once(spark, small_root, waves):
         _write_files(con, f"{root}/in", where)
         hourly.run()
     hourly.run()
+    assert hourly.rows_dropped_late == 0
     assert_same_rows(hourly.result(), f"""
         SELECT date_trunc('hour', {TS_MS}) AS window_start,
                date_trunc('hour', {TS_MS}) + INTERVAL 1 HOUR AS window_end, count(*) AS plays
