@@ -161,3 +161,24 @@ def test_partition_pattern_reads_only_selected_months(spark, folder):
     sinks.write_partitioned(df, f"{folder}/fact", ["year", "month"])
     got = sorted(tuple(r) for r in read_fact_months(spark, f"{folder}/fact").collect())
     assert got == [(2016, 4, 4), (2016, 5, 5), (2016, 6, 6)]
+
+
+def test_glob_to_regex_matches_one_level_per_star():
+    import re
+    from starloom.sources.files import glob_to_regex
+    rx = re.compile(glob_to_regex("song_data/*/*/*/*.json"))
+    assert rx.match("song_data/A/B/C/TR1.json")
+    assert not rx.match("song_data/A/B/TR1.json")
+    assert not rx.match("song_data/A/B/C/D/TR1.json")
+    assert not rx.match("song_data/A/B/C/TR1.jsonl")
+
+
+def test_relative_path_strips_scheme_and_root(spark):
+    from starloom.sources.files import relative_path
+    df = spark.createDataFrame([("file:/data/raw/log_data/2018/11/a.json",),
+                                ("hdfs://nn:8020/data/raw/song_data/A/b.json",)], "p string")
+    got = [r[0] for r in df.select(relative_path(F.col("p"), "/data/raw")).collect()]
+    assert got == ["log_data/2018/11/a.json", "song_data/A/b.json"]
+    got = [r[0] for r in df.select(relative_path(F.col("p"), "hdfs://nn:8020/data/raw/"))
+           .collect()]
+    assert got == ["log_data/2018/11/a.json", "song_data/A/b.json"]
