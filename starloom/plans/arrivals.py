@@ -200,10 +200,11 @@ def fact_arrivals(src: ArrivalSources) -> DataFrame:
 
 def rejected_arrivals(src: ArrivalSources) -> DataFrame:
     """Clean arrivals the fact drops, with the failed key checks in a fixed order."""
-    checks = [(f"_ok_{name}", col, keys, "_k", True) for name, col, keys in _key_checks(src)]
+    key_checks = _key_checks(src)
+    checks = [(f"_ok_{name}", col, keys, "_k", True) for name, col, keys in key_checks]
     flagged = flag_known(stage_arrivals(src.arrivals), checks)
     failed = F.array_compact(F.array(*[
-        F.when(~F.col(f"_ok_{name}"), F.lit(name)) for name, _, _ in _key_checks(src)]))
+        F.when(~F.col(f"_ok_{name}"), F.lit(name)) for name, _, _ in key_checks]))
     return (flagged.withColumn("failed", failed).where(F.size("failed") > 0)
             .select("cic_id", "adm_num", "arr_date", "failed"))
 
