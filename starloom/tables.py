@@ -34,15 +34,35 @@ def song_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "song_catalogue")
 
 
+# Table behind each field of ArrivalSources.
+ARRIVAL_TABLES = {
+    "arrivals": "arrival_records",
+    "visa_categories": "visa_categories",
+    "travel_modes": "travel_modes",
+    "country_codes": "country_codes",
+    "state_codes": "state_codes",
+    "port_codes": "port_codes",
+    "airport_codes": "airport_codes",
+    "city_demographics": "city_demographics",
+}
+
+
+class _TableSources:
+    """ArrivalSources whose tables are opened on first use, so a job that needs one code
+    list does not list and open all eight inputs."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in ARRIVAL_TABLES:
+            raise AttributeError(name)
+        df = read_table(self._spark, self._root, ARRIVAL_TABLES[name])
+        setattr(self, name, df)
+        return df
+
+
 def arrival_sources(spark: SparkSession, root: str) -> ArrivalSources:
-    """The records and the seven code lists of the arrivals star."""
-    return ArrivalSources(
-        arrivals=read_table(spark, root, "arrival_records"),
-        visa_categories=read_table(spark, root, "visa_categories"),
-        travel_modes=read_table(spark, root, "travel_modes"),
-        country_codes=read_table(spark, root, "country_codes"),
-        state_codes=read_table(spark, root, "state_codes"),
-        port_codes=read_table(spark, root, "port_codes"),
-        airport_codes=read_table(spark, root, "airport_codes"),
-        city_demographics=read_table(spark, root, "city_demographics"),
-    )
+    """The records and the seven code lists of the arrivals star, opened on first use."""
+    return _TableSources(spark, root)
