@@ -96,6 +96,12 @@ def occupations_by_visa(spark: SparkSession, root: str, visatype: str = "F1") ->
                                        star.dim_traveller(src.arrivals), visatype)
 
 
+def arrivals_by_age_band(spark: SparkSession, root: str, width: int = 10) -> DataFrame:
+    src = _src(spark, root)
+    return reports.arrivals_by_age_band(star.fact_arrivals(src),
+                                        star.dim_traveller(src.arrivals), width)
+
+
 def arrivals_by_period(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
     src = _src(spark, root)
     return reports.arrivals_by_period(star.fact_arrivals(src), star.dim_date(src.arrivals),

@@ -101,6 +101,21 @@ def occupations_by_visa(fact: DataFrame, traveller_dim: DataFrame,
     return distinct_rows.groupBy("occup").agg(F.sum("_n").cast("long").alias("travellers"))
 
 
+def arrivals_by_age_band(fact: DataFrame, traveller_dim: DataFrame, width: int = 10
+                         ) -> DataFrame:
+    """Arrivals per visa category and traveller age band ([0, 10), [10, 20), ...).
+
+    Each fact row counts once per distinct traveller row of its record number, as in
+    ``occupations_by_visa``; a missing age gives a NULL band.
+    """
+    counts = fact.groupBy("cic_id", "visa_code").agg(F.count(F.lit(1)).alias("_n"))
+    joined = traveller_dim.join(counts, traveller_dim["cicid"] == counts["cic_id"])
+    distinct_rows = joined.select(*traveller_dim.columns, "visa_code", "_n").distinct()
+    band = (F.floor(F.col("age_in_years") / width) * width).cast("int")
+    return distinct_rows.groupBy("visa_code", band.alias("age_band")).agg(
+        F.sum("_n").cast("long").alias("arrivals"))
+
+
 def arrivals_by_period(fact: DataFrame, date_dim: DataFrame, grain: str = "month") -> DataFrame:
     """Arrivals per calendar period of the date dimension (year, quarter, month or week)."""
     counts = _counts(fact, "arr_date")

@@ -171,6 +171,15 @@ SELECT t.occup, count(*) AS travellers FROM fact f
 JOIN (SELECT DISTINCT * FROM traveller_dim) t ON f.cic_id = t.cicid
 WHERE f.visatype = 'F1' GROUP BY t.occup"""
 
+ARRIVALS_BY_AGE_BAND_SQL = _WITH + """
+SELECT visa_code, age_band, sum(n) AS arrivals FROM (
+  SELECT DISTINCT t.*, c.visa_code, c.n,
+         CAST(floor(t.age_in_years / 10) * 10 AS INTEGER) AS age_band
+  FROM traveller_dim t
+  JOIN (SELECT cic_id, visa_code, count(*) AS n FROM fact GROUP BY cic_id, visa_code) c
+    ON t.cicid = c.cic_id) d
+GROUP BY visa_code, age_band"""
+
 ARRIVALS_BY_PERIOD_SQL = _WITH + """
 SELECT d.year, d.month, count(*) AS arrivals FROM fact f
 JOIN date_dim d ON f.arr_date = d.date GROUP BY d.year, d.month"""

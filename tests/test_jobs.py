@@ -34,6 +34,7 @@ CASES = [
     (arrivals.occupations_by_visa, arrivals_sql.OCCUPATIONS_BY_VISA_SQL),
     (arrivals.arrivals_by_period, arrivals_sql.ARRIVALS_BY_PERIOD_SQL),
     (arrivals.arrivals_by_week, arrivals_sql.ARRIVALS_BY_WEEK_SQL),
+    (arrivals.arrivals_by_age_band, arrivals_sql.ARRIVALS_BY_AGE_BAND_SQL),
     (arrivals.arrivals_stay_by_visa, arrivals_sql.ARRIVALS_STAY_BY_VISA_SQL),
     (arrivals.arrivals_by_country_month, arrivals_sql.ARRIVALS_BY_COUNTRY_MONTH_SQL),
     (arrivals.port_traffic_by_mode, arrivals_sql.PORT_TRAFFIC_BY_MODE_SQL),
