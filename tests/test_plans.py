@@ -19,7 +19,9 @@ def formatted(df) -> str:
 
 
 JOBS = [arrivals.fact_arrivals, arrivals.arrivals_by_mode, arrivals.busiest_port,
-        arrivals.occupations_by_visa, music.fact_plays_lake, music.fact_plays_scheduled,
+        arrivals.occupations_by_visa, arrivals.arrivals_by_age_band, arrivals.arrivals_by_week,
+        music.level_changes_by_month, music.user_activity_summary, music.late_rows_by_lag,
+        music.fact_plays_lake, music.fact_plays_scheduled,
         music.dim_users_current, music.session_history, music.user_level_history,
         music.top_artists_by_month, music.log_file_health, music.unmatched_plays_report,
         loads.upsert_user_level, quality.check_foreign_keys, quality.check_constraints]
