@@ -181,9 +181,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 def _writer(folder: str, tokenizer_file: bytes, end_id: int) -> Callable:
     """Writes the documents of one task to one file; a row that describes it."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = json_tokenizer(tokenizer_file)
-        words = WordIds(lambda new: [x.ids for x in tokenizer.encode_batch_fast(
-            new, add_special_tokens=False)], spaced_words)
+        words = WordIds(json_tokenizer(tokenizer_file), spaced_words)
         part, file = TaskContext.get().partitionId(), None
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tokens"
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):

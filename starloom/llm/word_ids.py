@@ -22,6 +22,10 @@ SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACE_RUN = f"[{SPACE}] "
 
 Words = tuple[pa.Array, np.ndarray]
+# Arrays of different lengths in one array, and each one's length.
+Ragged = tuple[np.ndarray, np.ndarray]
+# Stands between words that are encoded together; a single token in the vocabularies used.
+MARK, WORDS_TOGETHER = "~", 16
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -30,6 +34,13 @@ def plain_words(texts: pa.Array) -> Words:
     return lists.flatten(), lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
 
 
+def small_words(texts: pa.Array) -> Words:
+    """Plain words for tokenizers that lower all letters. Only words of ASCII letters are lowered
+    here: elsewhere, lowering before composing accents can give other characters."""
+    words, ends = plain_words(texts)
+    return pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words), ends
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """Words with the white space before them; and where each text's words end."""
     if pc.any(pc.match_substring_regex(texts, SPACE_RUN)).as_py():
@@ -43,23 +54,56 @@ def spaced_words(texts: pa.Array) -> Words:
     return pc.if_else(pa.array(first), words, pc.binary_join_element_wise(" ", words, "")), ends
 
 
+def take(values: Ragged, chosen: np.ndarray) -> Ragged:
+    """The chosen arrays, in that order."""
+    flat, sizes = values
+    starts, new_sizes = (np.cumsum(sizes) - sizes)[chosen], sizes[chosen]
+    shift = np.repeat(starts - (np.cumsum(new_sizes) - new_sizes), new_sizes)
+    return flat[np.arange(len(shift)) + shift], new_sizes
+
+
+def encode_words(tokenizer, words: list[str]) -> Ragged:
+    """Token ids of each word.
+
+    Most words are encoded many at a time, with marks between them, as calls cost more than most
+    words do. Apart go words that hold the mark and those with white space at their end.
+    """
+    mark = tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
+    spaced = any(word[:1].isspace() for word in words)
+    apart = np.fromiter((len(mark) != 1 or MARK in word or word[-1:].isspace()
+                         or word[:1].isspace() != spaced or not word for word in words),
+                        bool, len(words))
+    together = [words[i] for i in np.flatnonzero(~apart)]
+    end = f" {MARK}" if spaced else f" {MARK} "
+    texts = [end.join([*together[i:i + WORDS_TOGETHER], ""])
+             for i in range(0, len(together), WORDS_TOGETHER)]
+    ids = _all_ids(tokenizer, texts)[0]
+    marks = np.flatnonzero(ids == mark[0])
+    alone_ids, alone_sizes = _all_ids(tokenizer, [words[i] for i in np.flatnonzero(apart)])
+    found = (np.concatenate([np.delete(ids, marks), alone_ids]),
+             np.concatenate([np.diff(marks, prepend=-1) - 1, alone_sizes]))
+    return take(found, np.argsort(np.argsort(apart, kind="stable")))
+
+
+def _all_ids(tokenizer, texts: list[str]) -> Ragged:
+    lists = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return (np.fromiter(chain.from_iterable(lists), np.uint32),
+            np.fromiter(map(len, lists), np.int64, len(lists)))
+
+
 class WordIds:
-    """Encodes texts by their distinct words.
+    """Encodes texts by their distinct words, which ``split`` gives.
 
-    ``encode_many`` gives the token ids of a list of words. Ids of words that repeat are kept
-    for later calls, up to ``keep`` words.
+    Ids of words that repeat are kept for later calls, up to ``keep`` words.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]],
-                 split: Callable[[pa.Array], Words], keep: int = 300_000):
-        self._encode_many, self._split, self._keep = encode_many, split, keep
+    def __init__(self, tokenizer, split: Callable[[pa.Array], Words], keep: int = 300_000):
+        self._tokenizer, self._split, self._keep = tokenizer, split, keep
         self._place: dict[str, int] = {}
-        self._ids, self._sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self._kept: Ragged = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and the position where each text's ids end."""
-        if not len(texts):
-            return np.empty(0, np.uint32), np.empty(0, np.int64)
         words, ends = self._split(texts)
         if not len(words):
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
@@ -67,29 +111,18 @@ class WordIds:
         codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         place = np.fromiter(map(self._place.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(place < 0)
-        encoded = self._encode_many([distinct[i] for i in new])
-        place[new] = len(self._sizes) + np.arange(len(new))
-        sizes = np.concatenate([self._sizes, np.fromiter(map(len, encoded), np.int64, len(new))])
-        fresh = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ids, starts = np.concatenate([self._ids, fresh]), np.cumsum(sizes) - sizes
-        self._remember(distinct, encoded, new, np.bincount(codes, minlength=len(distinct)))
-
-        of_word = place[codes]
-        word_sizes = sizes[of_word]
-        word_ends = np.cumsum(word_sizes)
-        shift = np.repeat(starts[of_word] - (word_ends - word_sizes), word_sizes)
-        text_ends = np.concatenate([[0], word_ends])[ends]
-        return ids[np.arange(len(shift)) + shift], text_ends
-
-    def _remember(self, distinct: list[str], encoded: list[list[int]], new: np.ndarray,
-                  counts: np.ndarray) -> None:
-        room = self._keep - len(self._place)
-        chosen = np.flatnonzero(counts[new] > 1)[:max(0, room)]
-        if not len(chosen):
-            return
-        for i in chosen:
-            self._place[distinct[new[i]]] = len(self._place)
-        kept = [encoded[i] for i in chosen]
-        self._sizes = np.concatenate([self._sizes, [len(ids) for ids in kept]]).astype(np.int64)
-        self._ids = np.concatenate(
-            [self._ids, np.fromiter(chain.from_iterable(kept), np.uint32)])
+        encoded = encode_words(self._tokenizer, [distinct[i] for i in new])
+        place[new] = len(self._kept[1]) + np.arange(len(new))
+        known = _joined(self._kept, encoded)
+        repeated = np.flatnonzero(np.bincount(codes, minlength=len(distinct))[new] > 1)
+        repeated = repeated[:self._keep - len(self._place)]
+        self._place.update(zip((distinct[i] for i in new[repeated]),
+                               range(len(self._place), self._keep), strict=False))
+        self._kept = _joined(self._kept, take(encoded, repeated))
+
+        ids, sizes = take(known, place[codes])
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[ends]
+
+
+def _joined(first: Ragged, second: Ragged) -> Ragged:
+    return np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]])
