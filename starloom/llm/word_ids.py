@@ -62,27 +62,27 @@ def take(values: Ragged, chosen: np.ndarray) -> Ragged:
     return flat[np.arange(len(shift)) + shift], new_sizes
 
 
-def encode_words(tokenizer, words: list[str]) -> Ragged:
+def encode_words(tokenizer, words: pa.Array) -> Ragged:
     """Token ids of each word.
 
     Most words are encoded many at a time, with marks between them, as calls cost more than most
-    words do. Apart go words that hold the mark and those with white space at their end.
+    words do. Apart go words that hold the mark, those with white space at their end and, if
+    words start with white space, those that don't.
     """
     mark = tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
-    spaced = any(word[:1].isspace() for word in words)
-    apart = np.fromiter((len(mark) != 1 or MARK in word or word[-1:].isspace()
-                         or word[:1].isspace() != spaced or not word for word in words),
-                        bool, len(words))
-    together = [words[i] for i in np.flatnonzero(~apart)]
+    spaced = pc.any(pc.match_substring_regex(words, f"^[{SPACE}]")).as_py()
+    odd = f"^$|{MARK}|[{SPACE}]$" + f"|^[^{SPACE}]" * bool(spaced)
+    apart = pc.match_substring_regex(words, odd if len(mark) == 1 else "")
+    together, alone = (words.filter(x).to_pylist() for x in (pc.invert(apart), apart))
     end = f" {MARK}" if spaced else f" {MARK} "
     texts = [end.join([*together[i:i + WORDS_TOGETHER], ""])
              for i in range(0, len(together), WORDS_TOGETHER)]
     ids = _all_ids(tokenizer, texts)[0]
     marks = np.flatnonzero(ids == mark[0])
-    alone_ids, alone_sizes = _all_ids(tokenizer, [words[i] for i in np.flatnonzero(apart)])
+    alone_ids, alone_sizes = _all_ids(tokenizer, alone)
     found = (np.concatenate([np.delete(ids, marks), alone_ids]),
              np.concatenate([np.diff(marks, prepend=-1) - 1, alone_sizes]))
-    return take(found, np.argsort(np.argsort(apart, kind="stable")))
+    return take(found, np.argsort(np.argsort(apart.to_numpy(zero_copy_only=False), kind="stable")))
 
 
 def _all_ids(tokenizer, texts: list[str]) -> Ragged:
@@ -94,10 +94,10 @@ def _all_ids(tokenizer, texts: list[str]) -> Ragged:
 class WordIds:
     """Encodes texts by their distinct words, which ``split`` gives.
 
-    Ids of words that repeat are kept for later calls, up to ``keep`` words.
+    The first ``keep`` words' ids are kept for later calls.
     """
 
-    def __init__(self, tokenizer, split: Callable[[pa.Array], Words], keep: int = 300_000):
+    def __init__(self, tokenizer, split: Callable[[pa.Array], Words], keep: int = 800_000):
         self._tokenizer, self._split, self._keep = tokenizer, split, keep
         self._place: dict[str, int] = {}
         self._kept: Ragged = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -111,14 +111,12 @@ class WordIds:
         codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         place = np.fromiter(map(self._place.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(place < 0)
-        encoded = encode_words(self._tokenizer, [distinct[i] for i in new])
+        encoded = encode_words(self._tokenizer, coded.dictionary.take(pa.array(new)))
         place[new] = len(self._kept[1]) + np.arange(len(new))
         known = _joined(self._kept, encoded)
-        repeated = np.flatnonzero(np.bincount(codes, minlength=len(distinct))[new] > 1)
-        repeated = repeated[:self._keep - len(self._place)]
-        self._place.update(zip((distinct[i] for i in new[repeated]),
-                               range(len(self._place), self._keep), strict=False))
-        self._kept = _joined(self._kept, take(encoded, repeated))
+        room = new[:self._keep - len(self._place)]
+        self._place.update(zip((distinct[i] for i in room), place[room].tolist(), strict=True))
+        self._kept = _joined(self._kept, take(encoded, np.arange(len(room))))
 
         ids, sizes = take(known, place[codes])
         return ids, np.concatenate([[0], np.cumsum(sizes)])[ends]
