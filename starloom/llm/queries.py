@@ -4,8 +4,11 @@ holds the tables as ``<root>/<name>.parquet``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.llm import byte_pairs, packing, quality_rules, token_files
+from starloom.llm import (
+    byte_pairs, packing, quality_classifier, quality_rules, token_counts, token_files,
+)
 from starloom.llm.vocabulary import vocabulary_file
 from starloom.session import scratch_path
 from starloom.tables import read_table
@@ -40,3 +43,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"),
                                   vocabulary_file("word_bpe_49k.json"), end_id=0, capacity=2048)
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and tokens of every document under a unigram segmentation."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"),
+                                     vocabulary_file("piece_bpe_32k.model"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality, learned from labels outside a third of the
+    documents, which is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    weights = quality_classifier.train(docs, read_table(spark, root, "labels"), ~held_out)
+    score = quality_classifier.scores(weights)(F.col("text"))
+    return (docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
