@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrow_rows import id_and_text, slices
-from starloom.llm.vocabulary import json_tokenizer
-from starloom.llm.word_ids import WordIds, small_words
+from starloom.llm.word_ids import small_words, worker_word_ids
 from starloom.session import scratch_path
 
 SLICE_BYTES = 8_000_000
@@ -39,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: bytes, end_id: int, capacity:
     than one. Null and empty texts are the end id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(json_tokenizer(tokenizer_file), small_words)
+        words = worker_word_ids(tokenizer_file, small_words)
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             ids, ends = words.encode(batch.column("text"))
             rows = []

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_pairs, packing, quality_classifier, quality_rules, token_counts, token_files,
+    byte_pairs, ngram_join, packing, quality_classifier, quality_rules, token_counts,
 )
 from starloom.llm.vocabulary import vocabulary_file
 from starloom.session import scratch_path
@@ -60,3 +60,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     score = quality_classifier.scores(weights)(F.col("text"))
     return (docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share four fifths of their five-word shingles, directly or through
+    others, by the smallest id of their group."""
+    return ngram_join.similar_groups(read_table(spark, root, "documents"))

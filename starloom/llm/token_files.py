@@ -28,8 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from starloom.llm.arrow_rows import id_and_text, slices
-from starloom.llm.vocabulary import json_tokenizer
-from starloom.llm.word_ids import WordIds, spaced_words
+from starloom.llm.word_ids import spaced_words, worker_word_ids
 
 FRAME_TOKENS = 65_536
 SLICE_BYTES = 8_000_000
@@ -181,7 +180,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 def _writer(folder: str, tokenizer_file: bytes, end_id: int) -> Callable:
     """Writes the documents of one task to one file; a row that describes it."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(json_tokenizer(tokenizer_file), spaced_words)
+        words = worker_word_ids(tokenizer_file, spaced_words)
         part, file = TaskContext.get().partitionId(), None
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tokens"
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):

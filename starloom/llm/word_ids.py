@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from starloom.llm.vocabulary import json_tokenizer
+
 # Unicode white space and the four separators that some libraries count as such.
 SPACE = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space with the text that follows it.
@@ -97,7 +100,7 @@ class WordIds:
     The first ``keep`` words' ids are kept for later calls.
     """
 
-    def __init__(self, tokenizer, split: Callable[[pa.Array], Words], keep: int = 800_000):
+    def __init__(self, tokenizer, split: Callable[[pa.Array], Words], keep: int = 600_000):
         self._tokenizer, self._split, self._keep = tokenizer, split, keep
         self._place: dict[str, int] = {}
         self._kept: Ragged = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -122,5 +125,11 @@ class WordIds:
         return ids, np.concatenate([[0], np.cumsum(sizes)])[ends]
 
 
+@lru_cache(maxsize=1)
+def worker_word_ids(tokenizer_file: bytes, split: Callable[[pa.Array], Words]) -> WordIds:
+    """The one encoder of a Python worker, which keeps its words from task to task."""
+    return WordIds(json_tokenizer(tokenizer_file), split)
+
+
 def _joined(first: Ragged, second: Ragged) -> Ragged:
     return np.concatenate([first[0], second[0]]), np.concatenate([first[1], second[1]])
