@@ -26,7 +26,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm import slot_counts
@@ -82,7 +82,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(),
     _shared_lists(stored).write.parquet(f"{folder}/lists")
     lists = spark.read.schema("gram long, set_id long, size long, room long, leader long").parquet(
         f"{folder}/lists")
-    led = _links(rows, distinct, _led_pairs(lists), similarity)
+    led = _links(rows, distinct, _led_pairs(lists, similarity), similarity)
     led.write.parquet(f"{folder}/led")
     led = spark.read.schema("a long, b long").parquet(f"{folder}/led")
     found = _links(rows, distinct, _other_pairs(lists, connected_components(led), similarity),
@@ -154,18 +154,22 @@ def _shared_lists(stored: DataFrame) -> DataFrame:
     that the set has from this one on) and ``leader``, the list's smallest set."""
     entries = stored.select("set_id", F.col("n_shingles").alias("size"),
                             F.posexplode("head").alias("place", "gram"))
-    ends = entries.groupBy("gram").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-    shared = ends.where("leader != last").select("gram", "leader")
-    return (entries.join(shared, "gram")
-            .select("gram", "set_id", "size", (F.col("size") - F.col("place")).alias("room"), "leader")
-            .dropDuplicates(["gram", "set_id"]))
-
-
-def _led_pairs(lists: DataFrame) -> DataFrame:
-    """Every set with the leader that it shares most lists with."""
-    common = lists.where("set_id != leader").groupBy("set_id", "leader").count()
-    return common.groupBy(F.col("set_id").alias("a")).agg(
-        F.max_by("leader", F.struct("count", "leader")).alias("b"))
+    # Nearly all n-grams are in one set only, so one shuffle that drops these is all it takes.
+    of_gram = Window.partitionBy("gram")
+    return (entries.select("gram", "set_id", "size", (F.col("size") - F.col("place")).alias("room"),
+                           F.min("set_id").over(of_gram).alias("leader"),
+                           F.max("set_id").over(of_gram).alias("last"))
+            .where("leader != last").drop("last").dropDuplicates(["gram", "set_id"]))
+
+
+def _led_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every set with the leader that it shares most lists with, if these are a quarter of what
+    it has in the index. Other sets are left to the search by lists."""
+    common = lists.where("set_id != leader").groupBy("set_id", "leader").agg(
+        F.count("*").alias("lists"), F.first("size").alias("size"))
+    highly = f"400 * lists >= {100 - similarity.percent} * size"
+    return common.where(highly).groupBy(F.col("set_id").alias("a")).agg(
+        F.max_by("leader", F.struct("lists", "leader")).alias("b"))
 
 
 def _other_pairs(lists: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
