@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_pairs, ngram_join, packing, quality_classifier, quality_rules, token_counts,
+    byte_pairs, chat_format, ngram_join, packing, quality_classifier, quality_rules, token_counts,
+    token_files, vector_search,
 )
 from starloom.llm.vocabulary import vocabulary_file
 from starloom.session import scratch_path
@@ -66,3 +67,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share four fifths of their five-word shingles, directly or through
     others, by the smallest id of their group."""
     return ngram_join.similar_groups(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """All conversations with their turns repaired and rendered for chat training."""
+    return chat_format.render_conversations(read_table(spark, root, "conversations"))
