@@ -97,6 +97,27 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(),
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents (``doc_id``, ``text``) without those that a group has besides its smallest
+    id. Documents that are surely in no group don't take part in the join."""
+    folder = scratch_path(docs.sparkSession, "duplicates")
+    groups = similar_groups(docs, similarity)
+    groups.where("doc_id != component_id").select("doc_id").write.parquet(folder)
+    others = docs.sparkSession.read.schema("doc_id long").parquet(folder)
+    in_others = _may_be_in(others)(docs["doc_id"])
+    return docs.where(~in_others).union(docs.where(in_others).join(others, "doc_id", "left_anti"))
+
+
+def _may_be_in(ids: DataFrame) -> Callable:
+    """A column function: false only for ids that surely aren't in the table's only column."""
+    present = slot_counts.count_values(ids) > 0
+
+    @F.pandas_udf("boolean")
+    def may_be(values: pd.Series) -> pd.Series:
+        return pd.Series(present[slot_counts.slot(values.to_numpy())])
+    return may_be
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-grams as sorted 64-bit hashes."""
     found, ends = plain_words(pc.ascii_lower(texts))
@@ -209,27 +230,37 @@ def _links(rows: DataFrame, distinct: DataFrame, pairs: DataFrame,
     distinct.join(wanted, "set_id").select("doc_id", "set_id").write.parquet(f"{folder}/wanted")
     wanted = spark.read.schema("doc_id long, set_id long").parquet(f"{folder}/wanted")
     # Most documents are in no pair; the slots tell for most of these, before any shuffle.
-    present = slot_counts.count_values(wanted.select("doc_id")) > 0
-
-    @F.pandas_udf("boolean")
-    def may_be_wanted(ids: pd.Series) -> pd.Series:
-        return pd.Series(present[slot_counts.slot(ids.to_numpy())])
-
+    may_be_wanted = _may_be_in(wanted.select("doc_id"))
     texts = rows.where(may_be_wanted("doc_id")).join(wanted, "doc_id").select("set_id", "text")
-    texts.mapInArrow(_set_maker(similarity), "set_id long, grams array<long>").write.parquet(
-        f"{folder}/grams")
-    grams = spark.read.schema("set_id long, grams array<long>").parquet(f"{folder}/grams")
-    compared = (pairs.join(grams.toDF("a", "a_grams"), "a").join(grams.toDF("b", "b_grams"), "b")
-                .select("a", "b", F.size("a_grams").alias("a_size"), F.size("b_grams").alias("b_size"),
-                        F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")))
+    schema = "set_id long, brief array<short>, grams array<long>"
+    texts.mapInArrow(_set_maker(similarity), schema).write.parquet(f"{folder}/grams")
+    grams = spark.read.schema(schema).parquet(f"{folder}/grams")
+    # Each short hash that only one of two sets has stands for an n-gram that the other lacks.
+    briefly = _side_by_side(pairs, grams, "brief").select(
+        "a", "b", F.col("a_all").alias("a_size"), F.col("b_all").alias("b_size"),
+        F.least(F.col("a_all") - F.size(F.array_except("a_grams", "b_grams")),
+                F.col("b_all") - F.size(F.array_except("b_grams", "a_grams"))).alias("shared"))
+    briefly.where(similarity.enough).select("a", "b").write.parquet(f"{folder}/likely")
+    likely = spark.read.schema("a long, b long").parquet(f"{folder}/likely")
+    compared = _side_by_side(likely, grams, "grams").select(
+        "a", "b", F.col("a_all").alias("a_size"), F.col("b_all").alias("b_size"),
+        F.size(F.array_intersect("a_grams", "b_grams")).alias("shared"))
     return compared.where(similarity.enough).select("a", "b")
 
 
+def _side_by_side(pairs: DataFrame, grams: DataFrame, column: str) -> DataFrame:
+    """Pairs with both sets' hashes from a column, and the sizes of the whole sets."""
+    own = grams.select("set_id", column, F.size("grams"))
+    return (pairs.join(own.toDF("a", "a_grams", "a_all"), "a")
+            .join(own.toDF("b", "b_grams", "b_all"), "b"))
+
+
 def _set_maker(similarity: Similarity) -> Callable:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             sets = [x.view(np.int64) for x in shingle_sets(batch.column("text"), similarity.words)]
+            brief = [np.unique(x.astype(np.int16)) for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array(sets, pa.list_(pa.int64()))],
-                names=["set_id", "grams"])
+                [batch.column("set_id"), pa.array(brief, pa.list_(pa.int16())),
+                 pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "brief", "grams"])
     return make

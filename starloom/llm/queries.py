@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_pairs, chat_format, ngram_join, packing, quality_classifier, quality_rules, token_counts,
-    token_files, vector_search,
+    byte_pairs, chat_format, language_model, ngram_join, packing, quality_classifier, quality_rules,
+    token_counts, token_files, vector_search,
 )
 from starloom.llm.vocabulary import vocabulary_file
 from starloom.session import scratch_path
@@ -77,3 +77,13 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
     """All conversations with their turns repaired and rendered for chat training."""
     return chat_format.render_conversations(read_table(spark, root, "conversations"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of all documents by a language model that learns from six sevenths of
+    them; the others are held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_documents(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -24,16 +24,14 @@ FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Index:
-    """``sample``: vectors that centroids are fitted to at most. ``list_rows``: rows that a list
-    holds on average; ``part_rows``: that one task scans at once. ``probed``: share of the lists
-    that a query scans. ``columns``: width of a block. ``doubt``: width of the test in units of
-    its standard error; larger values drop fewer near neighbours."""
+    """``sample``: vectors that centroids are fitted to at most. A query scans ``probed`` of the
+    ``lists``, and one task ``part_rows`` rows at once. ``columns``: width of a block. ``doubt``: width of the test in
+    units of its standard error; larger values drop fewer near neighbours."""
 
     sample: int = 20_000
-    list_rows: int = 250
-    most_lists: int = 4_096
-    part_rows: int = 5_000
-    probed: float = 0.2
+    lists: int = 32
+    part_rows: int = 50_000
+    probed: int = 24
     columns: int = 16
     doubt: float = 2.1
 
@@ -47,13 +45,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, index: Index = Index()
     non-finite components, or that are shorter than the longest ones take no part.
     """
     usable = _usable(vectors, id_column, vector_column, is_query)
-    count, longest = usable.agg(F.count("*"), F.max(F.expr("aggregate(vector, 0D, (s, x) -> s + x * x)"))).first()
-    if not count:
+    squares = F.expr("aggregate(vector, 0D, (sum, x) -> sum + x * x)")
+    longest = usable.agg(F.max(squares)).first()[0]
+    if longest is None:
         return vectors.sparkSession.createDataFrame(
             [], "query_id long, rank int, vec_id long, score double")
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(index.sample).select("vector")
     sample = np.array(chosen.toArrow()["vector"].to_pylist())
-    space = _Space(sample, float(np.sqrt(longest)), min(index.most_lists, -(-count // index.list_rows)))
+    space = _Space(sample, float(np.sqrt(longest)), index.lists)
 
     listed = usable.select("vec_id", "vector").mapInArrow(_lister(space, None), VECTOR_SCHEMA)
     sizes = listed.groupBy("part").count().collect()  # one row for each centroid
@@ -62,9 +61,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, index: Index = Index()
     # A list that holds very many rows is scanned in several parts.
     candidates = listed.withColumn(
         "part", F.col("part") * 2**32 + F.pmod(F.xxhash64("vec_id"), spread[F.col("part")]))
-    probes = max(1, round(index.probed * len(space.centroids)))
     queries = (usable.where("is_query").select("vec_id", "vector")
-               .mapInArrow(_lister(space, probes), VECTOR_SCHEMA).where(spread[F.col("part")].isNotNull())
+               .mapInArrow(_lister(space, index.probed), VECTOR_SCHEMA).where(spread[F.col("part")].isNotNull())
                .withColumn("sub", F.explode(F.sequence(F.lit(0), spread[F.col("part")] - 1)))
                .select((F.col("part") * 2**32 + F.col("sub")).alias("part"), "vec_id", "vector"))
     found = (candidates.groupBy("part").cogroup(queries.groupBy("part"))

@@ -52,7 +52,7 @@ def test_recall(spark, vectors):
 
 def test_all_lists_without_early_drops_are_exact(spark, vectors):
     few = {i: vectors[i] for i in range(400, 700)}
-    index = Index(list_rows=40, part_rows=30, probed=1.0, doubt=1e9)
+    index = Index(part_rows=30, probed=99, doubt=1e9)
     assert _found(nearest(_table(spark, few), F.col("vec_id") % 50 == 0, 7, index)) == _exact(few, 7, 50)
 
 
