@@ -31,9 +31,9 @@ class Index:
     sample: int = 20_000
     lists: int = 32
     part_rows: int = 50_000
-    probed: int = 24
+    probed: int = 22
     columns: int = 16
-    doubt: float = 2.1
+    doubt: float = 0.5
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, index: Index = Index(),
@@ -138,9 +138,14 @@ def _scanner(space: _Space, k: int, index: Index) -> Callable:
         if candidates.num_rows and queries.num_rows:
             ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
             points, wanted = space.place(vectors), _matrix(queries["vector"])
-            for query_id, vector, point in zip(queries["vec_id"].to_pylist(), wanted,
-                                               space.place(wanted, query=True), strict=True):
-                near = near_rows(points, point, k + 1, index)
+            placed, begin = space.place(wanted, query=True), slice(0, index.columns)
+            lengths = np.square(points[:, begin]).sum(1)
+            for row, (query_id, vector, point) in enumerate(
+                    zip(queries["vec_id"].to_pylist(), wanted, placed, strict=True)):
+                if row % 64 == 0:  # the first block of columns, for many queries at once
+                    some = placed[row:row + 64, begin]
+                    firsts = lengths + np.square(some).sum(1)[:, None] - 2 * some @ points[:, begin].T
+                near = near_rows(points, point, firsts[row % 64], k + 1, index)
                 near = near[ids[near] != query_id]
                 scores = vectors[near] @ vector
                 best = np.lexsort((ids[near], -scores))[:k]
@@ -152,23 +157,26 @@ def _scanner(space: _Space, k: int, index: Index) -> Callable:
     return scan
 
 
-def near_rows(points: np.ndarray, query: np.ndarray, k: int, index: Index) -> np.ndarray:
-    """Rows that may be among the ``k`` nearest to the query.
+def near_rows(points: np.ndarray, query: np.ndarray, partial: np.ndarray, k: int,
+              index: Index) -> np.ndarray:
+    """Rows that may be among the ``k`` nearest to the query, given their distance over the first
+    block of columns.
 
-    The first rows' whole distances give the bound to beat. For the others, the distance over d
-    of D columns, times D / d, is an estimate of the whole one whose relative error falls with the
-    root of d; rows whose estimate stays above the bound by more than that are dropped.
+    Whole distances of the rows that look nearest so far give the bound to beat. For the others,
+    the distance over d of D columns, times D / d, is an estimate of the whole one whose relative
+    error falls with the root of d; rows whose estimate is above the bound by more than that are
+    dropped.
     """
     if len(points) <= 2 * k:
         return np.arange(len(points))
-    first = np.square(points[:2 * k] - query).sum(1)
-    bound = np.partition(first, k - 1)[k - 1]
-    rows, size = np.arange(len(points)), points.shape[1]
-    partial = np.zeros(len(points))
-    for start in range(0, size, index.columns):
-        end = min(size, start + index.columns)
-        partial = partial + np.square(points[rows, start:end] - query[start:end]).sum(1)
+    likely = np.argpartition(partial, 2 * k)[:2 * k]
+    bound = np.partition(np.square(points[likely] - query).sum(1), k - 1)[k - 1]
+    rows, size, end = np.arange(len(points)), points.shape[1], min(index.columns, points.shape[1])
+    while True:
         slack = 1 + 1e-9 if end == size else (1 + index.doubt / np.sqrt(end)) ** 2
-        stays = partial * size / end <= bound * slack
+        stays = partial * size / end <= bound * slack + 1e-9
         rows, partial = rows[stays], partial[stays]
-    return rows
+        if end == size:
+            return rows
+        start, end = end, min(size, end + index.columns)
+        partial = partial + np.square(points[rows, start:end] - query[start:end]).sum(1)
