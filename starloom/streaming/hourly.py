@@ -62,7 +62,9 @@ class HourlyPlays:
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Process every file not yet seen, then stop."""
-        reader = self.spark.readStream.schema(schemas.LISTEN_EVENTS)
+        # Copied or restored files can be much older than the newest one.
+        reader = (self.spark.readStream.schema(schemas.LISTEN_EVENTS)
+                  .option("maxFileAge", "36500d"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         events = reader.json(f"{self.log_root}/{self.pattern}")

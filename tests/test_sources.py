@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.sources import catalog, jobs, sinks, staging
+from starloom.sources import catalog, files, jobs, sinks, staging
 from starloom.sources.files import read_code_list, read_csv_folder
 
 
@@ -182,3 +182,12 @@ def test_relative_path_strips_scheme_and_root(spark):
     got = [r[0] for r in df.select(relative_path(F.col("p"), "hdfs://nn:8020/data/raw/"))
            .collect()]
     assert got == ["log_data/2018/11/a.json", "song_data/A/b.json"]
+
+
+def test_paths_with_encoded_characters(spark, tmp_path):
+    root = tmp_path / "with space+plus%20"
+    (root / "song_data/A/B/C").mkdir(parents=True)
+    (root / "song_data/A/B/C/a b+c%.json").write_text('{"song_id": "S1"}\n{"song_id": "S2"}\n')
+    found = files.json_file_records(spark, str(root)).collect()
+    assert [tuple(row) for row in found] == [("song_data/A/B/C/a b+c%.json", 2)]
+    assert files.read_json_tree(spark, str(root)).count() == 2
