@@ -4,12 +4,12 @@ Two sets whose Jaccard similarity reaches the threshold share one of their first
 common order, so an index of those finds every similar pair. Two relations between sets keep the
 work small without losing a link:
 
-- Index lists are divided into blocks by the number of n-grams that a set has from that position
-  on. A set looks only into blocks whose sets can still share enough with it.
 - Sets that are highly similar have nearly the same answers. Each set is first compared with one
-  leader of its lists. Sets that this links are one group, whose members' links with each other
-  follow from the leader's and are never computed; after that, lists are searched only for pairs
-  of different groups.
+  leader, a set with which it shares most of a small sketch. Sets that this links are one group,
+  whose members' links with each other follow from the leader's and are never computed; after
+  that, only index lists that hold sets of different groups are searched.
+- These lists are divided into blocks by the number of n-grams that a set has from that position
+  on. A set looks only into blocks whose sets can still share enough with it.
 
 Equal sets are one set throughout. N-grams that are frequent in the corpus come last in the
 order, so that passages which many documents share don't fill the index. N-grams and sets are
@@ -36,8 +36,12 @@ from starloom.llm.word_ids import plain_words
 from starloom.session import scratch_path
 
 SLICE_BYTES = 8_000_000
-SET_SCHEMA = "doc_id long, set_id long, n_shingles long"
-INDEX_SCHEMA = f"{SET_SCHEMA}, head array<long>"
+SET_SCHEMA = f"doc_id long, set_id long, n_shingles long, sketch array<long>, {slot_counts.BLOCK_SCHEMA}"
+HEAD_SCHEMA = "set_id long, size long, head array<long>"
+PACKED_SCHEMA = "part long, grams array<long>, groups array<long>"
+ENTRY_SCHEMA = "gram long, set_id long, size long, room long"
+SKETCH_BITS = 4  # a sketch has 2^4 n-grams
+PART_GRAMS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,10 +57,9 @@ class Similarity:
         """How many n-grams of a set must be in the index."""
         return size - -(-size * self.percent // 100) + 1
 
-    @property
-    def enough(self) -> str:
-        """SQL: whether ``shared`` n-grams link sets of ``a_size`` and ``b_size``."""
-        return f"100 * shared >= {self.percent} * (a_size + b_size - shared)"
+    def enough(self, shared: str = "shared") -> str:
+        """SQL: whether so many shared n-grams link sets of ``a_size`` and ``b_size``."""
+        return f"100 * ({shared}) >= {self.percent} * (a_size + b_size - ({shared}))"
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(),
@@ -69,31 +72,35 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(),
     """
     spark, rows = docs.sparkSession, id_and_text(docs, id_column, text_column)
     folder = scratch_path(spark, "similar")
-    frequent = _frequent(slot_counts.total(
-        rows.select("text").mapInArrow(_counter(similarity), slot_counts.BLOCK_SCHEMA)))
-    rows.mapInArrow(_indexer(similarity, frequent), INDEX_SCHEMA).write.parquet(f"{folder}/sets")
-    stored = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/sets")
-    sets = stored.drop("head")
-    representative = (sets.where("n_shingles > 0").groupBy("set_id")
-                      .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
-    representative.write.parquet(f"{folder}/distinct")
-    distinct = spark.read.schema("set_id long, doc_id long, size long").parquet(f"{folder}/distinct")
-
-    _shared_lists(stored).write.parquet(f"{folder}/lists")
-    lists = spark.read.schema("gram long, set_id long, size long, room long, leader long").parquet(
-        f"{folder}/lists")
-    led = _links(rows, distinct, _led_pairs(lists, similarity), similarity)
-    led.write.parquet(f"{folder}/led")
+    rows.mapInArrow(_describer(similarity), SET_SCHEMA).write.parquet(f"{folder}/sets")
+    stored = spark.read.schema(SET_SCHEMA).parquet(f"{folder}/sets")
+    sets = stored.where("block is null").select("doc_id", "set_id", "n_shingles", "sketch")
+    counts = slot_counts.total(stored.where("block is not null").select("block", "counts"))
+    (sets.where("n_shingles > 0").groupBy("set_id")
+     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
+          F.first("sketch").alias("sketch")).write.parquet(f"{folder}/distinct"))
+    distinct = spark.read.schema(
+        "set_id long, doc_id long, size long, sketch array<long>").parquet(f"{folder}/distinct")
+
+    _links(rows, distinct, _led_pairs(distinct), similarity).write.parquet(f"{folder}/led")
     led = spark.read.schema("a long, b long").parquet(f"{folder}/led")
-    found = _links(rows, distinct, _other_pairs(lists, connected_components(led), similarity),
-                   similarity)
+    connected_components(led).write.parquet(f"{folder}/groups")
+    groups = spark.read.schema("node long, component long").parquet(f"{folder}/groups")
+
+    rows.mapInArrow(_indexer(similarity, _frequent(counts)), HEAD_SCHEMA).write.parquet(
+        f"{folder}/index")
+    index = spark.read.schema(HEAD_SCHEMA).parquet(f"{folder}/index")
+    parts = 8 + int(counts.sum(dtype=np.int64)) * (100 - similarity.percent) // (100 * PART_GRAMS)
+    _mixed_grams(index, groups, parts).write.parquet(f"{folder}/mixed")
+    mixed = spark.read.schema("gram long").parquet(f"{folder}/mixed")
+    found = _links(rows, distinct, _other_pairs(index, mixed, groups, similarity), similarity)
     groups = connected_components(led.union(found))
 
     of_set = distinct.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", F.coalesce("component", "set_id").alias("component"), "doc_id")
     least = of_set.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = of_set.join(least, "component").select("set_id", "component_id")
-    return sets.join(named, "set_id", "left").select(
+    return sets.drop("sketch").join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -135,15 +142,46 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.unique(grams)
 
 
-def _counter(similarity: Similarity) -> Callable:
-    """Slot counts of all n-grams, for finding the frequent ones."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_hash(grams: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(grams.tobytes())
+
+
+def _describer(similarity: Similarity) -> Callable:
+    """Each document's set: its hash, its size and a sketch; then slot counts of all n-grams.
+
+    The sketch has the smallest hash of each of several equal ranges; two sets share each with a
+    chance of about their similarity.
+    """
+    ranges = np.arange(1 << SKETCH_BITS, dtype=np.uint64) << np.uint64(64 - SKETCH_BITS)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << slot_counts.SLOT_BITS, np.int64)
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
-            grams = [*shingle_sets(batch.column("text"), similarity.words)]
-            counts += np.bincount(slot_counts.slot(np.concatenate(grams)), minlength=len(counts))
-        yield slot_counts.as_blocks(counts)
-    return count
+            sets = [*shingle_sets(batch.column("text"), similarity.words)]
+            counts += np.bincount(slot_counts.slot(np.concatenate(sets)), minlength=len(counts))
+            firsts = [np.unique(np.searchsorted(grams, ranges)) for grams in sets]
+            sketches = [grams[at[at < len(grams)]].view(np.int64)
+                        for grams, at in zip(sets, firsts, strict=True)]
+            yield _described(batch.column("doc_id"), np.array([_set_hash(x) for x in sets], np.uint64),
+                             [len(x) for x in sets], sketches)
+        if counts.any():
+            blocks = slot_counts.as_blocks(counts)
+            none = pa.nulls(blocks.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [none, none, none, pa.nulls(blocks.num_rows, pa.list_(pa.int64())), *blocks.columns],
+                names=[*_DESCRIBED, "block", "counts"])
+    return describe
+
+
+_DESCRIBED = ["doc_id", "set_id", "n_shingles", "sketch"]
+
+
+def _described(ids: pa.Array, hashes: np.ndarray, sizes: list[int],
+               sketches: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(hashes.view(np.int64)), pa.array(sizes, pa.int64()),
+         pa.array(sketches, pa.list_(pa.int64())), pa.nulls(len(ids), pa.int32()),
+         pa.nulls(len(ids), pa.binary())], names=[*_DESCRIBED, "block", "counts"])
 
 
 def _frequent(counts: np.ndarray) -> np.ndarray:
@@ -153,58 +191,102 @@ def _frequent(counts: np.ndarray) -> np.ndarray:
 
 
 def _indexer(similarity: Similarity, frequent: np.ndarray) -> Callable:
-    """Each document's set: its hash, its size and the n-grams for the index, in order."""
+    """Each document's n-grams for the index, in order."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
-            ids, sizes, heads = [], [], []
-            for grams in shingle_sets(batch.column("text"), similarity.words):
-                ids.append(xxhash.xxh3_64_intdigest(grams.tobytes()))
-                sizes.append(len(grams))
+            sets = [x for x in shingle_sets(batch.column("text"), similarity.words) if len(x)]
+            heads = []
+            for grams in sets:
                 order = np.argsort(frequent[slot_counts.slot(grams)], kind="stable")
-                first = similarity.first(len(grams)) if len(grams) else 0
-                heads.append(grams[order[:first]].view(np.int64))
+                heads.append(grams[order[:similarity.first(len(grams))]].view(np.int64))
+            hashes = np.array([_set_hash(x) for x in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(ids, np.uint64).view(np.int64)),
-                 pa.array(sizes, pa.int64()), pa.array(heads, pa.list_(pa.int64()))],
-                names=["doc_id", "set_id", "n_shingles", "head"])
+                [pa.array(hashes.view(np.int64)), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array(heads, pa.list_(pa.int64()))], names=["set_id", "size", "head"])
     return index
 
 
-def _shared_lists(stored: DataFrame) -> DataFrame:
-    """Index lists that hold two sets or more: ``gram``, ``set_id``, ``size``, ``room`` (n-grams
-    that the set has from this one on) and ``leader``, the list's smallest set."""
-    entries = stored.select("set_id", F.col("n_shingles").alias("size"),
-                            F.posexplode("head").alias("place", "gram"))
-    # Nearly all n-grams are in one set only, so one shuffle that drops these is all it takes.
-    of_gram = Window.partitionBy("gram")
-    return (entries.select("gram", "set_id", "size", (F.col("size") - F.col("place")).alias("room"),
-                           F.min("set_id").over(of_gram).alias("leader"),
-                           F.max("set_id").over(of_gram).alias("last"))
-            .where("leader != last").drop("last").dropDuplicates(["gram", "set_id"]))
-
-
-def _led_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every set with the leader that it shares most lists with, if these are a quarter of what
-    it has in the index. Other sets are left to the search by lists."""
-    common = lists.where("set_id != leader").groupBy("set_id", "leader").agg(
-        F.count("*").alias("lists"), F.first("size").alias("size"))
-    highly = f"400 * lists >= {100 - similarity.percent} * size"
-    return common.where(highly).groupBy(F.col("set_id").alias("a")).agg(
+def _led_pairs(distinct: DataFrame) -> DataFrame:
+    """Every set with the leader that it shares most of its sketch with, if that is half of it.
+    Other sets are left to the search by lists. A leader is the smallest set with an n-gram."""
+    entries = distinct.select("set_id", F.size("sketch").alias("most"),
+                              F.explode("sketch").alias("gram"))
+    leaders = entries.groupBy("gram").agg(
+        F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader != last")
+    common = entries.join(leaders, "gram").where("set_id != leader").groupBy("set_id", "leader").agg(
+        F.count("*").alias("lists"), F.first("most").alias("most"))
+    return common.where("2 * lists >= most").groupBy(F.col("set_id").alias("a")).agg(
         F.max_by("leader", F.struct("lists", "leader")).alias("b"))
 
 
-def _other_pairs(lists: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _mixed_grams(index: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
+    """``gram``: the n-grams whose index lists hold sets of different groups.
+
+    Many n-grams travel in one row, and a task keeps two groups for each different n-gram, so long
+    lists need no more memory than short ones.
+    """
+    may_be_led = _may_be_in(groups.select("node"))
+    alone = index.where(~may_be_led("set_id")).select(F.col("set_id").alias("group"), "head")
+    led = index.where(may_be_led("set_id")).join(groups, index["set_id"] == groups["node"], "left")
+    led = led.select(F.coalesce("component", "set_id").alias("group"), "head")
+    return (alone.union(led).mapInArrow(_packer(parts), PACKED_SCHEMA)
+            .repartition(parts, "part").mapInArrow(_find_mixed, "gram long"))
+
+
+def _packer(parts: int) -> Callable:
+    """The n-grams of many sets, with their groups, as one row for each part."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch.column("head")
+            grams = heads.flatten().to_numpy()
+            groups = np.repeat(batch.column("group").to_numpy(), heads.value_lengths().to_numpy())
+            part = (grams.view(np.uint64) * MIX >> np.uint64(20)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+            offsets = pa.array(ends, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(parts), pa.int64()),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (grams, groups))],
+                names=["part", "grams", "groups"])
+    return pack
+
+
+def _find_mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams that come with two groups or more."""
+    known = [np.zeros(0, np.int64)] * 3  # each n-gram with its least and its greatest group
+    waiting: list[list[np.ndarray]] = []
+
+    def merge() -> list[np.ndarray]:
+        grams, least, most = (np.concatenate(x) for x in zip(known, *waiting, strict=True))
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else order
+        if not len(first):
+            return known
+        return [grams[first], np.minimum.reduceat(least[order], first),
+                np.maximum.reduceat(most[order], first)]
+
+    for batch in (whole.slice(i, 100) for whole in batches for i in range(0, whole.num_rows, 100)):
+        grams, groups = (batch.column(x).flatten().to_numpy() for x in ("grams", "groups"))
+        waiting.append([grams, groups, groups])
+        if sum(len(x[0]) for x in waiting) > max(PART_GRAMS, len(known[0])):
+            known, waiting = merge(), []
+    grams, least, most = merge()
+    yield pa.RecordBatch.from_arrays([pa.array(grams[least != most])], names=["gram"])
+
+
+def _other_pairs(index: DataFrame, mixed: DataFrame, groups: DataFrame,
+                 similarity: Similarity) -> DataFrame:
     """Pairs of sets from different groups that can be similar by what the index knows.
 
     Blocks grow by the ratio of sizes that similar sets can have, so a set looks into the block of
     its own size and, for smaller sets, the one below.
     """
     ratio = similarity.percent / 100
-    entries = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    entries = index.mapInArrow(_entries_in(slot_counts.count_values(mixed) > 0), ENTRY_SCHEMA)
+    entries = (entries.join(mixed, "gram").dropDuplicates(["gram", "set_id"])
+               .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("group", F.coalesce("component", "set_id")))
-    mixed = (entries.groupBy("gram").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-             .where("least != most").select("gram"))
-    entries = entries.join(mixed, "gram").select("gram", "set_id", "size", "room", "group")
     block = F.floor(F.log(F.col("size")) / -float(np.log(ratio)))
     listed = entries.withColumn("block", block)
     looking = entries.withColumn("block", F.explode(F.array(block, block - 1)))
@@ -216,51 +298,74 @@ def _other_pairs(lists: DataFrame, groups: DataFrame, similarity: Similarity) ->
     # Behind the last n-gram found in common, they can share no more than there is room for.
     return pairs.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).agg(
         F.expr(f"count(*) + min({room}) - 1").alias("shared"), F.first("a.size").alias("a_size"),
-        F.first("b.size").alias("b_size")).where(similarity.enough).select("a", "b")
+        F.first("b.size").alias("b_size")).where(similarity.enough()).select("a", "b")
+
+
+def _entries_in(present: np.ndarray) -> Callable:
+    """Index entries of n-grams whose slots are present. ``room``: n-grams that the set has from
+    this one on."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch.column("head")
+            grams, lengths = heads.flatten().to_numpy(), heads.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            place = np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            chosen = np.flatnonzero(present[slot_counts.slot(grams)])
+            sets, sizes = (batch.column(x).to_numpy()[row[chosen]] for x in ("set_id", "size"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (grams[chosen], sets, sizes, sizes - place[chosen])],
+                names=["gram", "set_id", "size", "room"])
+    return select
 
 
 def _links(rows: DataFrame, distinct: DataFrame, pairs: DataFrame,
            similarity: Similarity) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) that are similar, by comparing their whole sets."""
+    """Those of the pairs (``a``, ``b``) that are similar, by comparing their whole sets.
+
+    Half of each hash tells how much two sets share, give or take a collision. Pairs that more
+    than two collisions would have to change are decided by that, the others by whole hashes.
+    """
+    folder = scratch_path(rows.sparkSession, "compared")
+    _shared(rows, distinct, pairs, similarity, "int").write.parquet(folder)
+    compared = rows.sparkSession.read.schema(
+        "a long, b long, a_size long, b_size long, shared int").parquet(folder)
+    surely, maybe = similarity.enough("shared - 2"), similarity.enough("shared + 2")
+    close = compared.where(f"{maybe} and not {surely}").select("a", "b")
+    exact = _shared(rows, distinct, close, similarity, "long").where(similarity.enough())
+    return compared.where(surely).select("a", "b").union(exact.select("a", "b"))
+
+
+def _shared(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: Similarity,
+            kind: str) -> DataFrame:
+    """Pairs with ``a_size``, ``b_size`` and the number of hashes, of the given SQL type, that
+    both sets have (``shared``)."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "pairs")
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
-    distinct.join(wanted, "set_id").select("doc_id", "set_id").write.parquet(f"{folder}/wanted")
-    wanted = spark.read.schema("doc_id long, set_id long").parquet(f"{folder}/wanted")
     # Most documents are in no pair; the slots tell for most of these, before any shuffle.
-    may_be_wanted = _may_be_in(wanted.select("doc_id"))
-    texts = rows.where(may_be_wanted("doc_id")).join(wanted, "doc_id").select("set_id", "text")
-    schema = "set_id long, brief array<short>, grams array<long>"
-    texts.mapInArrow(_set_maker(similarity), schema).write.parquet(f"{folder}/grams")
+    may_be_wanted = _may_be_in(distinct.join(wanted, "set_id").select("doc_id"))
+    schema = f"set_id long, size long, grams array<{kind}>"
+    (rows.where(may_be_wanted("doc_id")).mapInArrow(_set_maker(similarity, kind), schema)
+     .write.parquet(f"{folder}/grams"))
     grams = spark.read.schema(schema).parquet(f"{folder}/grams")
-    # Each short hash that only one of two sets has stands for an n-gram that the other lacks.
-    briefly = _side_by_side(pairs, grams, "brief").select(
-        "a", "b", F.col("a_all").alias("a_size"), F.col("b_all").alias("b_size"),
-        F.least(F.col("a_all") - F.size(F.array_except("a_grams", "b_grams")),
-                F.col("b_all") - F.size(F.array_except("b_grams", "a_grams"))).alias("shared"))
-    briefly.where(similarity.enough).select("a", "b").write.parquet(f"{folder}/likely")
-    likely = spark.read.schema("a long, b long").parquet(f"{folder}/likely")
-    compared = _side_by_side(likely, grams, "grams").select(
-        "a", "b", F.col("a_all").alias("a_size"), F.col("b_all").alias("b_size"),
-        F.size(F.array_intersect("a_grams", "b_grams")).alias("shared"))
-    return compared.where(similarity.enough).select("a", "b")
-
-
-def _side_by_side(pairs: DataFrame, grams: DataFrame, column: str) -> DataFrame:
-    """Pairs with both sets' hashes from a column, and the sizes of the whole sets."""
-    own = grams.select("set_id", column, F.size("grams"))
-    return (pairs.join(own.toDF("a", "a_grams", "a_all"), "a")
-            .join(own.toDF("b", "b_grams", "b_all"), "b"))
-
-
-def _set_maker(similarity: Similarity) -> Callable:
+    return (pairs.join(grams.toDF("a", "a_size", "a_grams"), "a")
+            .join(grams.toDF("b", "b_size", "b_grams"), "b")
+            .select("a", "b", "a_size", "b_size",
+                    F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")))
+
+
+def _set_maker(similarity: Similarity, kind: str) -> Callable:
+    """Each document's set: its hash, its size and its n-grams' hashes or their upper halves."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
-            sets = [x.view(np.int64) for x in shingle_sets(batch.column("text"), similarity.words)]
-            brief = [np.unique(x.astype(np.int16)) for x in sets]
+            sets = [*shingle_sets(batch.column("text"), similarity.words)]
+            hashes = np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64)
+            grams = [(x >> np.uint64(32)).astype(np.uint32).view(np.int32) if kind == "int"
+                     else x.view(np.int64) for x in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array(brief, pa.list_(pa.int16())),
-                 pa.array(sets, pa.list_(pa.int64()))], names=["set_id", "brief", "grams"])
+                [pa.array(hashes), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array(grams, pa.list_(pa.int32() if kind == "int" else pa.int64()))],
+                names=["set_id", "size", "grams"])
     return make
