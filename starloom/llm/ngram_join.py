@@ -35,13 +35,14 @@ from starloom.llm.components import connected_components
 from starloom.llm.word_ids import plain_words
 from starloom.session import scratch_path
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 SET_SCHEMA = f"doc_id long, set_id long, n_shingles long, sketch array<long>, {slot_counts.BLOCK_SCHEMA}"
 HEAD_SCHEMA = "set_id long, size long, head array<long>"
 PACKED_SCHEMA = "part long, grams array<long>, groups array<long>"
 ENTRY_SCHEMA = "gram long, set_id long, size long, room long"
 SKETCH_BITS = 4  # a sketch has 2^4 n-grams
-PART_GRAMS = 1_000_000
+PART_GRAMS = 400_000
+PACKED_SETS = 2_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -236,7 +237,8 @@ def _mixed_grams(index: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
 def _packer(parts: int) -> Callable:
     """The n-grams of many sets, with their groups, as one row for each part."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, PACKED_SETS) for whole in batches
+                      for i in range(0, whole.num_rows, PACKED_SETS)):
             heads = batch.column("head")
             grams = heads.flatten().to_numpy()
             groups = np.repeat(batch.column("group").to_numpy(), heads.value_lengths().to_numpy())
