@@ -1,20 +1,14 @@
-"""Streaming count of plays per event-time hour over arriving log files.
+"""Plays per event-time hour over arriving log files, each play counted once however late it is.
 
-Late rows: a day file may hold rows up to a few days older than the file's day. The stream
-keeps state for ``lateness`` of event time (the watermark delay), which must exceed the
-latest lateness the log allows; within it every play counts in its own hour, and identical
-rows (the same event delivered again, possibly in another file) count once.
-
-Duplicates are recognised by a SHA-256 digest of the event's fields, so the dedup state holds
-32 bytes per event rather than the whole row. Window counts are emitted in update mode; each
-micro-batch's updates are written to the batch's own folder (overwrite, so a replayed batch
-replaces itself), and the result is the latest count of each window.
+A play is recognised by a SHA-256 digest of the event's fields. Each micro-batch stores its digests
+by event day and counts those that no earlier batch stored for the same days, so the past that a
+batch reads is that of its own days only, and nothing is held in memory between batches. Both
+folders of a batch are overwritten, so a replayed batch replaces itself. The result is the sum of
+all batches' counts.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,42 +17,40 @@ from starloom.functions import epoch_millis_to_ts
 from starloom.plans import music
 from starloom.streaming.ingest import LOG_FILE_PATTERN
 
-log = logging.getLogger(__name__)
-
-# Watermark delay: state is kept this long in event time; late rows within it all count.
-DEFAULT_LATENESS = "7 days"
+MILLIS_PER_DAY = 86_400_000
+SEEN_SCHEMA = "event string, start_time timestamp, batch_id long, event_day long"
 
 
-def plays_per_hour_stream(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming plays per hour window, identical events counted once."""
-    fields = [c for c in schemas.LOG_RECORD.fieldNames()]
-    plays = music.plays(events).select(
-        epoch_millis_to_ts("ts").alias("start_time"),
-        F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields]),
-                         {"ignoreNullFields": "false"}), 256).alias("_event"))
-    unique = (plays.withWatermark("start_time", lateness)
-              .dropDuplicatesWithinWatermark(["_event"]))
-    return unique.groupBy(F.window("start_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("plays"))
+def play_digests(events: DataFrame) -> DataFrame:
+    """Distinct plays as ``event`` (a digest), ``start_time`` and ``event_day`` (days since 1970)."""
+    fields = F.to_json(F.struct(*schemas.LOG_RECORD.fieldNames()), {"ignoreNullFields": "false"})
+    return music.plays(events).where("ts is not null").select(
+        F.sha2(fields, 256).alias("event"), epoch_millis_to_ts("ts").alias("start_time"),
+        F.floor(F.col("ts") / MILLIS_PER_DAY).alias("event_day")).dropDuplicates(["event"])
 
 
 class HourlyPlays:
     """Runs the hourly count over the log files under ``log_root``; output below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, log_root: str,
-                 lateness: str = DEFAULT_LATENESS, pattern: str = LOG_FILE_PATTERN):
+                 pattern: str = LOG_FILE_PATTERN):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_root = log_root.rstrip("/")
         self.pattern = pattern
-        self.lateness = lateness
-        # Rows that arrived later than the watermark allows, over all runs of this object.
-        self.rows_dropped_late = 0
 
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "plays")
-         .write.mode("overwrite").parquet(f"{self.root}/updates/batch_id={batch_id}"))
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch's new plays; safe to replay."""
+        (play_digests(batch).write.mode("overwrite").partitionBy("event_day")
+         .parquet(f"{self.root}/seen/batch_id={batch_id}"))
+        seen = self.spark.read.schema(SEEN_SCHEMA).parquet(f"{self.root}/seen")
+        own = seen.where(F.col("batch_id") == batch_id)
+        days = [row.event_day for row in own.select("event_day").distinct().collect()]
+        earlier = seen.where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+        new = own.join(earlier.select("event_day", "event"), ["event_day", "event"], "left_anti")
+        (new.groupBy(F.window("start_time", "1 hour").alias("w")).agg(F.count("*").alias("plays"))
+         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays")
+         .write.mode("overwrite").parquet(f"{self.root}/counts/batch_id={batch_id}"))
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Process every file not yet seen, then stop."""
@@ -67,23 +59,13 @@ class HourlyPlays:
                   .option("maxFileAge", "36500d"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        events = reader.json(f"{self.log_root}/{self.pattern}")
-        counts = plays_per_hour_stream(events, self.lateness)
-        query = (counts.writeStream.outputMode("update").foreachBatch(self._write)
+        query = (reader.json(f"{self.log_root}/{self.pattern}").writeStream
+                 .foreachBatch(self.apply_batch)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                      for progress in query.recentProgress
-                      for op in progress.get("stateOperators", []))
-        if dropped:
-            log.warning("%d rows arrived later than the %s watermark and were not counted",
-                        dropped, self.lateness)
-        self.rows_dropped_late += dropped
 
     def result(self) -> DataFrame:
-        """The latest count of every window emitted so far."""
-        updates = self.spark.read.parquet(f"{self.root}/updates")
-        latest = updates.groupBy("window_start", "window_end").agg(
-            F.max_by("plays", "batch_id").alias("plays"))
-        return latest
+        """Plays of every hour that has any."""
+        return self.spark.read.parquet(f"{self.root}/counts").groupBy(
+            "window_start", "window_end").agg(F.sum("plays").alias("plays"))

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from rowcheck import assert_same_rows, duck
-from starloom import tables
+from starloom import schemas, tables
 from starloom.plans.music_sql import TS_MS, UID
 from starloom.session import unique_name
 from starloom.streaming.hourly import HourlyPlays
@@ -77,9 +77,43 @@ def test_hourly_stream_counts_every_play_once(spark, small_root, waves):
         _write_files(con, f"{root}/in", where)
         hourly.run()
     hourly.run()
-    assert hourly.rows_dropped_late == 0
     assert_same_rows(hourly.result(), f"""
         SELECT date_trunc('hour', {TS_MS}) AS window_start,
                date_trunc('hour', {TS_MS}) + INTERVAL 1 HOUR AS window_end, count(*) AS plays
         FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM listen_events
               WHERE page = 'NextSong') p GROUP BY 1, 2""", small_root)
+
+
+def test_hourly_counts_late_plays_old_files_and_repeats_exactly(spark):
+    """Invented plays: one 20 days late, one in a file with an old time, one delivered twice."""
+    root = tempfile.mkdtemp(prefix="run-")
+    hour, day = 3_600_000, 86_400_000
+    now = 20_000 * day
+
+    def deliver(name, *times, age=0):
+        path = f"{root}/in/2024/10/{name}.json"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.writelines(json.dumps({"page": "NextSong", "userId": "1", "ts": t}) + "\n"
+                           for t in times)
+        stamp = os.path.getmtime(path) - age
+        os.utime(path, (stamp, stamp))
+
+    hourly = HourlyPlays(spark, f"{root}/out", f"{root}/in")
+    deliver("a", now, now + 1, now + hour)
+    hourly.run()
+    deliver("b", now - 20 * day, now + 1, now + 2)
+    deliver("c", now + hour + 5, age=10 * 86_400)
+    hourly.run(max_files_per_trigger=1)
+    want = {now - 20 * day: 1, now: 3, now + hour: 2}
+
+    def counts():
+        rows = hourly.result().selectExpr("unix_millis(window_start) AS t", "plays").collect()
+        return {row.t: row.plays for row in rows}
+
+    assert counts() == want
+    files = spark.read.schema("page string, userId string, ts long").json(f"{root}/in/2024/10/a.json")
+    whole = spark.createDataFrame([], schemas.LISTEN_EVENTS).unionByName(
+        files, allowMissingColumns=True)
+    hourly.apply_batch(whole, 0)
+    assert counts() == want
