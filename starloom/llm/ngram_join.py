@@ -209,12 +209,20 @@ def _indexer(similarity: Similarity, frequent: np.ndarray) -> Callable:
 
 def _led_pairs(distinct: DataFrame) -> DataFrame:
     """Every set with the leader that it shares most of its sketch with, if that is half of it.
-    Other sets are left to the search by lists. A leader is the smallest set with an n-gram."""
+    Other sets are left to the search by lists.
+
+    Of the sets with an n-gram, the leader is the one whose sketch has most in common with others.
+    Among near copies that is the text they come from, or close to it: they resemble it more than
+    each other.
+    """
     entries = distinct.select("set_id", F.size("sketch").alias("most"),
                               F.explode("sketch").alias("gram"))
-    leaders = entries.groupBy("gram").agg(
-        F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader != last")
-    common = entries.join(leaders, "gram").where("set_id != leader").groupBy("set_id", "leader").agg(
+    lists = entries.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = entries.join(lists, "gram")
+    in_common = shared.groupBy("set_id").agg(F.sum("sets").alias("in_common"))
+    leaders = shared.join(in_common, "set_id").groupBy("gram").agg(
+        F.max(F.struct("in_common", "set_id"))["set_id"].alias("leader"))
+    common = shared.join(leaders, "gram").where("set_id != leader").groupBy("set_id", "leader").agg(
         F.count("*").alias("lists"), F.first("most").alias("most"))
     return common.where("2 * lists >= most").groupBy(F.col("set_id").alias("a")).agg(
         F.max_by("leader", F.struct("lists", "leader")).alias("b"))
