@@ -1,13 +1,19 @@
-"""Arrivals jobs: each takes ``(spark, root)`` and returns a lazy DataFrame."""
+"""Arrivals jobs: each takes ``(spark, root)`` and returns a DataFrame. The fact and its rejected
+records are stored and read back; the dimensions and reports are lazy."""
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
+from starloom.jobs.storage import stored_by_month
 from starloom.plans import arrival_reports as reports
 from starloom.plans import arrivals as star
-from starloom.session import prepare
+from starloom.session import prepare, run_concurrently, scratch_path
+from starloom.sources import sinks
 
 
 def _src(spark: SparkSession, root: str) -> star.ArrivalSources:
@@ -54,18 +60,30 @@ def stage_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return star.fact_arrivals(_src(spark, root))
+    """The arrivals fact, stored by year and month."""
+    return stored_by_month(star.fact_arrivals(_src(spark, root)), "fact_arrivals")
+
+
+def month_range(year: int, month: int) -> tuple[date, date]:
+    """The first and the last day of a month."""
+    return date(year, month, 1), date(year, month, monthrange(year, month)[1])
 
 
 def rejected_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return star.rejected_arrivals(_src(spark, root))
+    """Records that the fact leaves out and why, stored beside the fact."""
+    src, folder = _src(spark, root), scratch_path(spark, "arrivals")
+    fact, rejected = star.fact_arrivals(src), star.rejected_arrivals(src)
+    run_concurrently(
+        lambda: sinks.write_partitioned(fact, f"{folder}/fact_arrivals", ["year", "month"]),
+        lambda: sinks.write_parquet_guarded(rejected, f"{folder}/rejected_arrivals"))
+    return spark.read.schema(rejected.schema).parquet(f"{folder}/rejected_arrivals")
 
 
 def visas_by_category(spark: SparkSession, root: str, year: int = 2016,
                       month: int = 4) -> DataFrame:
     src = _src(spark, root)
-    return reports.visas_by_category(star.fact_arrivals(src), star.visa_codes(src.visa_categories),
-                                     star.dim_date(src.arrivals), year, month)
+    return reports.visas_by_category(star.fact_arrivals(src, month_range(year, month)),
+                                     star.visa_codes(src.visa_categories), year, month)
 
 
 def visas_total(spark: SparkSession, root: str, year: int = 2016, month: int = 4) -> DataFrame:
@@ -86,8 +104,8 @@ def busiest_port(spark: SparkSession, root: str, week: int = 14,
 def arrivals_by_state(spark: SparkSession, root: str, start: str = "2016-01-01",
                       end: str = "2016-12-31") -> DataFrame:
     src = _src(spark, root)
-    return reports.arrivals_by_state(star.fact_arrivals(src), star.state_names(src.state_codes),
-                                     start, end)
+    fact = star.fact_arrivals(src, (date.fromisoformat(start), date.fromisoformat(end)))
+    return reports.arrivals_by_state(fact, star.state_names(src.state_codes), start, end)
 
 
 def occupations_by_visa(spark: SparkSession, root: str, visatype: str = "F1") -> DataFrame:
@@ -103,14 +121,11 @@ def arrivals_by_age_band(spark: SparkSession, root: str, width: int = 10) -> Dat
 
 
 def arrivals_by_period(spark: SparkSession, root: str, grain: str = "month") -> DataFrame:
-    src = _src(spark, root)
-    return reports.arrivals_by_period(star.fact_arrivals(src), star.dim_date(src.arrivals),
-                                      grain)
+    return reports.arrivals_by_period(star.fact_arrivals(_src(spark, root)), grain)
 
 
 def arrivals_by_week(spark: SparkSession, root: str) -> DataFrame:
-    src = _src(spark, root)
-    return reports.arrivals_by_week(star.fact_arrivals(src), star.dim_date(src.arrivals))
+    return reports.arrivals_by_week(star.fact_arrivals(_src(spark, root)))
 
 
 def arrivals_stay_by_visa(spark: SparkSession, root: str) -> DataFrame:

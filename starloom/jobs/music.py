@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
+from starloom.jobs.storage import stored_by_month, stored_clustered
 from starloom.plans import catalogue as catalogue_reports
 from starloom.plans import history, listening, music
 from starloom.session import prepare
@@ -47,7 +48,8 @@ def dim_users_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_time_lake(spark: SparkSession, root: str) -> DataFrame:
-    return music.dim_time_lake(_events(spark, root))
+    """The time dimension, stored by year and month."""
+    return stored_by_month(music.dim_time_lake(_events(spark, root)), "time")
 
 
 def dim_time_relational(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +66,9 @@ def dim_time_scheduled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_plays_lake(spark: SparkSession, root: str) -> DataFrame:
-    return music.fact_plays_lake(_events(spark, root), _catalogue(spark, root))
+    """The lake's fact, stored by year and month."""
+    fact = music.fact_plays_lake(_events(spark, root), _catalogue(spark, root))
+    return stored_by_month(fact, "songplays")
 
 
 def fact_plays_relational(spark: SparkSession, root: str) -> DataFrame:
@@ -90,29 +94,37 @@ def _extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.session_history(_extract(spark, root))
+    """What was played at each place of a session, stored by session."""
+    return stored_clustered(history.session_history(_extract(spark, root)), "session_history",
+                            ["session_id"], ["item_in_session"])
 
 
 def user_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.user_history(_extract(spark, root))
+    """Each user's plays, stored by user and session."""
+    return stored_clustered(history.user_history(_extract(spark, root)), "user_history",
+                            ["user_id", "session_id"], ["item_in_session"])
 
 
 def listen_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.listen_history(_extract(spark, root))
+    """Each song's listeners, stored by song."""
+    return stored_clustered(history.listen_history(_extract(spark, root)), "listen_history",
+                            ["song"], ["user_id"])
 
 
 def session_item_lookup(spark: SparkSession, root: str, session_id: int | None = None,
                         item: int = 4) -> DataFrame:
-    return history.session_item_lookup(session_history(spark, root), session_id, item)
+    return history.session_item_lookup(history.session_history(_extract(spark, root)),
+                                       session_id, item)
 
 
 def user_session_playlist(spark: SparkSession, root: str, user_id: int | None = None,
                           session_id: int | None = None) -> DataFrame:
-    return history.user_session_playlist(user_history(spark, root), user_id, session_id)
+    return history.user_session_playlist(history.user_history(_extract(spark, root)),
+                                         user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    return history.song_listeners(listen_history(spark, root), title)
+    return history.song_listeners(history.listen_history(_extract(spark, root)), title)
 
 
 # ---- listening reports ----

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import tables
 from starloom.plans import arrivals as star
 from starloom.plans import music, quality
-from starloom.session import prepare, unique_name
+from starloom.session import prepare, scratch_path, unique_name
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -35,8 +35,20 @@ def _scheduled(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Declared keys, not-null and references of the scheduled star as violation counts."""
-    return quality.constraint_checks(_scheduled(spark, root))
+    """Declared keys, not-null and references of the scheduled star as violation counts. The five
+    tables are stored first, so that each is built once and the checks read what was stored."""
+    folder = scratch_path(spark, "scheduled")
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    star_tables = _scheduled(spark, root)
+    star_tables["songplays"] = stored("songplays", star_tables["songplays"])
+    star_tables["time"] = music.dim_time_scheduled(star_tables["songplays"])
+    for name in ("users", "songs", "artists", "time"):
+        star_tables[name] = stored(name, star_tables[name])
+    return quality.constraint_checks(star_tables)
 
 
 def check_sql_expectation(spark: SparkSession, root: str) -> DataFrame:

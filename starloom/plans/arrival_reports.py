@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import date_parts
 from starloom.operators import rank_bounded
 from starloom.plans.arrivals import bounded
 
@@ -22,18 +23,16 @@ PERIOD_GRAINS = {
 }
 
 
-def visas_by_category(fact: DataFrame, visa_dim: DataFrame, date_dim: DataFrame,
-                      year: int = 2016, month: int = 4) -> DataFrame:
-    """Arrivals per visa category in one month, limited to known visas and known dates.
+def visas_by_category(fact: DataFrame, visa_dim: DataFrame, year: int = 2016, month: int = 4
+                      ) -> DataFrame:
+    """Arrivals per visa category in one month, limited to known visas.
 
     ``visa_dim`` needs only its ``code`` column (``arrivals.visa_codes`` gives it without
     scanning the records).
     """
     rows = fact.where((F.col("year") == year) & (F.col("month") == month))
     visas = bounded(visa_dim.select(F.col("code").alias("_visa")).distinct())
-    dates = date_dim.select(F.col("date").alias("_date")).distinct()
-    rows = (rows.join(visas, rows["visa_code"] == visas["_visa"], "left_semi")
-            .join(dates, rows["arr_date"] == dates["_date"], "left_semi"))
+    rows = rows.join(visas, rows["visa_code"] == visas["_visa"], "left_semi")
     return rows.groupBy("visa_code").agg(F.count(F.lit(1)).alias("arrivals"))
 
 
@@ -116,21 +115,23 @@ def arrivals_by_age_band(fact: DataFrame, traveller_dim: DataFrame, width: int =
         F.sum("_n").cast("long").alias("arrivals"))
 
 
-def arrivals_by_period(fact: DataFrame, date_dim: DataFrame, grain: str = "month") -> DataFrame:
-    """Arrivals per calendar period of the date dimension (year, quarter, month or week)."""
-    counts = _counts(fact, "arr_date")
-    joined = counts.join(date_dim, counts["arr_date"] == date_dim["date"])
-    return joined.groupBy(*PERIOD_GRAINS[grain]).agg(F.sum("_n").cast("long").alias("arrivals"))
+def _counts_by_date(fact: DataFrame) -> DataFrame:
+    """Arrivals per date with its calendar parts. The date dimension has every arrival date, so
+    they are computed from the few dates rather than looked up there."""
+    counts = _counts(fact.where(F.col("arr_date").isNotNull()), "arr_date")
+    return counts.select("_n", F.col("arr_date").alias("date"), *date_parts("arr_date"))
 
 
-def arrivals_by_week(fact: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """Arrivals per ISO week through the date dimension, keyed by the ISO week-year (the year
-    of the week's Thursday), so the first days of January can belong to the previous year's
-    last week."""
-    counts = _counts(fact, "arr_date")
-    joined = counts.join(date_dim, counts["arr_date"] == date_dim["date"])
+def arrivals_by_period(fact: DataFrame, grain: str = "month") -> DataFrame:
+    """Arrivals per calendar period (year, quarter, month or week)."""
+    return _counts_by_date(fact).groupBy(*PERIOD_GRAINS[grain]).agg(F.sum("_n").cast("long").alias("arrivals"))
+
+
+def arrivals_by_week(fact: DataFrame) -> DataFrame:
+    """Arrivals per ISO week, keyed by the ISO week-year (the year of the week's Thursday), so
+    the first days of January can belong to the previous year's last week."""
     thursday = F.date_add(F.date_trunc("week", F.col("date")).cast("date"), 3)
-    return joined.groupBy(F.year(thursday).alias("iso_year"),
+    return _counts_by_date(fact).groupBy(F.year(thursday).alias("iso_year"),
                           F.col("week_of_year").alias("iso_week")).agg(
         F.sum("_n").cast("long").alias("arrivals"))
 

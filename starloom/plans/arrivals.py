@@ -13,6 +13,7 @@ equals the code list's, and the fact never has to rescan the records to build th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from starloom.functions import (
     OPEN_END_DATE, code_to_int, contains_none_of, date_parts, parse_date,
     register_days_to_date, split_coordinates, strip_leading_zeros, unpad_code, whole_number,
 )
+from starloom.functions.time import REGISTER_EPOCH
 from starloom.operators import flag_known, keep_known
 from starloom.operators.joins import maybe_broadcast
 
@@ -191,10 +193,31 @@ def _key_checks(src: ArrivalSources):
             ("state", "arr_state_code", states)]
 
 
-def fact_arrivals(src: ArrivalSources) -> DataFrame:
-    """Clean arrivals whose mode, origin country, port, visa category and state are known."""
+def arrived_between(arrivals: DataFrame, first: date, last: date) -> DataFrame:
+    """Raw records that arrived from ``first`` to ``last``.
+
+    The range of the raw day count lets the scan skip other files and row groups; as fractions of
+    days are dropped towards zero, the dates themselves decide.
+    """
+    from_day, to_day = ((day - date.fromisoformat(REGISTER_EPOCH)).days for day in (first, last))
+    return arrivals.where((F.col("arrdate") > float(from_day - 1))
+                          & (F.col("arrdate") < float(to_day + 1))
+                          & register_days_to_date("arrdate").between(first, last))
+
+
+def arrival_months(arrivals: DataFrame) -> DataFrame:
+    """Every ``year`` and ``month`` with an arrival."""
+    day = register_days_to_date("arrdate")
+    return (arrivals.select(F.year(day).alias("year"), F.month(day).alias("month"))
+            .where("year is not null").distinct())
+
+
+def fact_arrivals(src: ArrivalSources, arrived: tuple[date, date] | None = None) -> DataFrame:
+    """Clean arrivals whose mode, origin country, port, visa category and state are known; if
+    ``arrived`` is given, only those between its two dates."""
+    arrivals = arrived_between(src.arrivals, *arrived) if arrived else src.arrivals
     checks = [(col, keys, "_k", True) for _, col, keys in _key_checks(src)]
-    known = keep_known(clean_arrivals(src.arrivals), checks)
+    known = keep_known(clean_arrivals(arrivals), checks)
     return known.distinct().select(*FACT_COLUMNS)
 
 

@@ -16,8 +16,8 @@ from starloom.functions import digits_to_int, epoch_millis_to_ts, whole_seconds
 from starloom.operators import top_k, top_k_per_group
 from starloom.plans.music import plays
 
-# Relative standard deviation of the distinct-listener sketch (HyperLogLog++).
-LISTENER_SKETCH_RSD = 0.02
+# Log2 of the distinct-listener sketch's size; small groups are counted almost exactly.
+LISTENER_SKETCH_BITS = 12
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
@@ -127,12 +127,12 @@ def level_periods(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFr
 
 
 def approx_distinct_listeners_per_song(events: DataFrame,
-                                       rsd: float = LISTENER_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct listeners per (song, artist) with a HyperLogLog++ sketch."""
+                                       bits: int = LISTENER_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct listeners per (song, artist) with a HyperLogLog sketch."""
     p = plays(events).where(F.col("song").isNotNull())
+    listeners = F.hll_sketch_estimate(F.hll_sketch_agg(digits_to_int("userId"), bits))
     return p.groupBy("song", "artist").agg(
-        F.approx_count_distinct(digits_to_int("userId"), rsd).cast("double")
-        .alias("approx_listeners"))
+        F.coalesce(listeners, F.lit(0)).cast("double").alias("approx_listeners"))
 
 
 def approx_play_length_quantiles(events: DataFrame,

@@ -24,6 +24,8 @@ of skewed partitions, since a few songs and one user dominate the log). Dimensio
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -247,8 +249,10 @@ def songs_played_in_year(events: DataFrame, catalogue: DataFrame, year: int = 20
 
     A match requires title = song, so the catalogue title of the matched id is the play's song.
     """
-    rows = matched_plays_relational(events, catalogue)
-    rows = rows.where(F.col("song_id").isNotNull() & (F.year("start_time") == year))
+    first, after = (int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp()) * 1000
+                    for y in (year, year + 1))
+    in_year = events.where((F.col("ts") >= first) & (F.col("ts") < after))
+    rows = matched_plays_relational(in_year, catalogue).where(F.col("song_id").isNotNull())
     return rows.select("start_time", "session_id", "user_id", F.col("song").alias("title"))
 
 

@@ -42,10 +42,14 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
     df.write.mode(mode).partitionBy(*columns).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; every other partition keeps its files."""
-    (df.hint("rebalance", *columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+def replace_partition(df: DataFrame, path: str, partition: dict[str, int]) -> None:
+    """Replace one partition by the rows of ``df``, also when there are none.
+
+    ``partition`` gives the value of each partition column, outermost first. Every other partition
+    keeps its files.
+    """
+    folder = "/".join(f"{column}={value}" for column, value in partition.items())
+    df.drop(*partition).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def write_quoted_csv(df: DataFrame, path: str, files: int = 1) -> None:

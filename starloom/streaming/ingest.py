@@ -12,7 +12,10 @@ after the last committed batch. Each micro-batch is applied with ``foreachBatch`
   own folder. Earlier batches are read only within the batch's time range (Parquet statistics
   skip the rest), so each batch costs its own size, not the table's.
 - songplays: written to the batch's own folder with overwrite, so a replayed batch replaces
-  its earlier attempt instead of appending twice.
+  its earlier attempt instead of appending twice. Ids go on from those of earlier batches.
+
+A batch's plays are stored first, below ``plays``, and all three tables are built from there, so a
+first batch that holds the whole log needs no executor memory for it.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from starloom.operators import dense_ids, pick_row
 from starloom.plans import music
 from starloom.sources import catalog
 
-_POSITION_BITS = 33
 # Day files below the log root: YYYY/MM/YYYY-MM-DD-events.json
 LOG_FILE_PATTERN = "*/*/*.json"
 
@@ -62,11 +64,16 @@ def user_candidates(events: DataFrame) -> DataFrame:
 def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored user state plus a batch's candidates: earliest profile, latest level."""
     both = stored.unionByName(batch)
-    profile = F.min(F.struct("_first", "first_name", "last_name", "gender"))
-    latest = F.max(F.struct("_last", "level"))
-    merged = both.groupBy("user_id").agg(profile.alias("_p"), latest.alias("_l"))
-    return merged.select("user_id", "_p.first_name", "_p.last_name", "_p.gender", "_l.level",
-                         "_p._first", "_l._last")
+
+    def first(c):
+        # Ties of the first play are settled column by column, known values before NULL, as in
+        # a batch: how the log is divided into batches must not matter.
+        return F.min(F.struct("_first", F.col(c).isNull().alias("n"), F.col(c).alias("v")))["v"]
+
+    return both.groupBy("user_id").agg(
+        *(first(c).alias(c) for c in ("first_name", "last_name", "gender")),
+        F.max(F.struct("_last", "level"))["level"].alias("level"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
 
 
 class LogIngest:
@@ -103,7 +110,9 @@ class LogIngest:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of log rows; safe to replay."""
         spark = self.spark
-        batch = batch.persist()
+        stored_plays = f"{self.root}/plays/batch_id={batch_id}"
+        music.plays(batch).write.mode("overwrite").parquet(stored_plays)
+        batch = spark.read.schema(batch.schema).parquet(stored_plays)
         stored = spark.table(self.table("users_state"))
         catalog.replace_contents(spark, self.table("users_state"),
                                  merge_users(stored, user_candidates(batch)),
@@ -115,13 +124,18 @@ class LogIngest:
                 & (plays["length"] == lookup["duration"]))
         matched = plays.join(lookup, cond, "left").select(
             *music.play_columns(), lookup["song_id"], lookup["artist_id"])
-        rows = dense_ids(matched, "songplay_id", (batch_id << _POSITION_BITS) + 1)
+        rows = dense_ids(matched, "songplay_id", self._plays_before(batch_id) + 1)
         (rows.select(*music.FACT_COLUMNS).write.mode("overwrite")
          .parquet(f"{self.root}/songplays/batch_id={batch_id}"))
-        batch.unpersist()
+
+    def _plays_before(self, batch_id: int) -> int:
+        """Songplays that earlier batches stored; they have the ids from 1 to this number."""
+        if not catalog.path_exists(self.spark, f"{self.root}/songplays"):
+            return 0
+        return self.songplays().where(F.col("batch_id") < batch_id).count()
 
     def _store_new_times(self, batch: DataFrame, batch_id: int) -> None:
-        times = music.dim_time_relational(batch).persist()
+        times = music.dim_time_relational(batch)
         low, high = times.agg(F.min("start_time"), F.max("start_time")).first()
         new = times
         if low is not None and catalog.path_exists(self.spark, f"{self.root}/time"):
@@ -131,7 +145,6 @@ class LogIngest:
                        .select("start_time"))
             new = times.join(earlier, "start_time", "left_anti")
         new.write.mode("overwrite").parquet(f"{self.root}/time/batch_id={batch_id}")
-        times.unpersist()
 
     def times(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/time").drop("batch_id")

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from rowcheck import assert_same_rows, duck
 from starloom.jobs import arrivals, loads, music, pipelines, quality
 from starloom.plans import (
@@ -110,10 +111,15 @@ def test_fact_rows_and_ids(spark, small_root, job, sql, dense):
         assert (low, high) == (1, n)
 
 
-def test_approx_listeners_within_ten_percent(spark, mid_root):
+@pytest.fixture(scope="session")
+def large_root() -> str:
+    return data_dir("sf0.1")
+
+
+def test_approx_listeners_within_ten_percent(spark, large_root):
     got = {(r.song, r.artist): r.approx_listeners
-           for r in music.approx_distinct_listeners_per_song(spark, mid_root).collect()}
-    exact = duck(mid_root).execute(f"""
+           for r in music.approx_distinct_listeners_per_song(spark, large_root).collect()}
+    exact = duck(large_root).execute(f"""
         SELECT song, artist, count(DISTINCT {music_sql.UID}) FROM listen_events
         WHERE page = 'NextSong' AND song IS NOT NULL GROUP BY ALL""").fetchall()
     assert len(got) == len(exact)

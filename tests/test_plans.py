@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from starloom import tables
 from starloom.jobs import arrivals, loads, music, quality
+from starloom.plans import arrivals as star
 
 
 def formatted(df) -> str:
@@ -18,11 +20,15 @@ def formatted(df) -> str:
     return out.getvalue()
 
 
-JOBS = [arrivals.fact_arrivals, arrivals.arrivals_by_mode, arrivals.busiest_port,
+def lazy_fact(spark, root):
+    return star.fact_arrivals(tables.arrival_sources(spark, root))
+
+
+JOBS = [lazy_fact, arrivals.arrivals_by_mode, arrivals.busiest_port,
         arrivals.occupations_by_visa, arrivals.arrivals_by_age_band, arrivals.arrivals_by_week,
         music.level_changes_by_month, music.user_activity_summary, music.late_rows_by_lag,
-        music.fact_plays_lake, music.fact_plays_scheduled,
-        music.dim_users_current, music.session_history, music.user_level_history,
+        music.fact_plays_warehouse, music.fact_plays_scheduled,
+        music.dim_users_current, music.session_item_lookup, music.user_level_history,
         music.top_artists_by_month, music.log_file_health, music.unmatched_plays_report,
         loads.upsert_user_level, quality.check_foreign_keys, quality.check_constraints]
 
@@ -36,7 +42,7 @@ def test_no_python_evaluation_or_cartesian_product(spark, small_root, job):
 
 
 def test_play_filter_reaches_the_scan(spark, small_root):
-    text = formatted(music.dim_time_lake(spark, small_root))
+    text = formatted(music.dim_time_relational(spark, small_root))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in text
 
 
@@ -48,7 +54,7 @@ def test_scan_reads_only_needed_columns(spark, small_root):
 
 
 def test_code_lists_are_broadcast_into_the_fact(spark, small_root):
-    text = formatted(arrivals.fact_arrivals(spark, small_root))
+    text = formatted(lazy_fact(spark, small_root))
     assert text.count("BroadcastHashJoin LeftSemi") == 5
     assert "SortMergeJoin" not in text
 
@@ -58,3 +64,32 @@ def test_reports_aggregate_before_joining_dimensions(spark, small_root):
     tree = text.split("\n\n")[0]
     join_at = tree.index("BroadcastHashJoin Inner")
     assert "HashAggregate" in tree[join_at:]
+
+
+def test_periods_reach_the_scan(spark, small_root):
+    for job, column in ((arrivals.visas_by_category, "arrdate"),
+                        (arrivals.arrivals_by_state, "arrdate"),
+                        (music.songs_played_in_year, "ts")):
+        pushed = [line for line in formatted(job(spark, small_root)).splitlines()
+                  if line.startswith("PushedFilters") and f"LessThan({column}," in line]
+        assert pushed, job.__name__
+
+
+@pytest.mark.parametrize("job,table,most", [
+    (arrivals.visas_by_category, "arrival_records", 1),
+    (arrivals.arrivals_by_period, "arrival_records", 1),
+    (arrivals.arrivals_by_week, "arrival_records", 1),
+    (quality.check_constraints, "listen_events", 0),
+])
+def test_number_of_scans(spark, small_root, job, table, most):
+    scans = [line for line in formatted(job(spark, small_root)).splitlines()
+             if line.startswith("Location") and table in line]
+    assert len(scans) == most
+
+
+def test_stored_layouts(spark, small_root):
+    for job in (arrivals.fact_arrivals, music.fact_plays_lake, music.dim_time_lake):
+        files = job(spark, small_root).inputFiles()
+        assert files and all("/year=" in file and "/month=" in file for file in files)
+    by_session = music.session_history(spark, small_root).groupBy("session_id").count()
+    assert "Exchange" not in formatted(by_session)

@@ -121,14 +121,20 @@ def test_guarded_write_refuses_existing_path(spark, folder):
     assert spark.read.parquet(f"{folder}/t").count() == 3
 
 
-def test_replace_partitions_leaves_others(spark, folder):
-    df = spark.createDataFrame([(2016, 1, "a"), (2016, 2, "b")], "year int, month int, v string")
-    sinks.replace_partitions(df, f"{folder}/f", ["year", "month"])
-    sinks.replace_partitions(spark.createDataFrame([(2016, 2, "c"), (2016, 2, "d")],
-                                                   "year int, month int, v string"),
-                             f"{folder}/f", ["year", "month"])
-    back = sorted(map(tuple, spark.read.parquet(f"{folder}/f").select("v", "month").collect()))
-    assert back == [("a", 1), ("c", 2), ("d", 2)]
+def test_replace_partition_leaves_others(spark, folder):
+    schema = "year int, month int, v string"
+
+    def stored():
+        return sorted(map(tuple, spark.read.parquet(f"{folder}/f").select("v", "month").collect()))
+
+    df = spark.createDataFrame([(2016, 1, "a"), (2016, 2, "b")], schema)
+    sinks.write_partitioned(df, f"{folder}/f", ["year", "month"])
+    february = {"year": 2016, "month": 2}
+    new = spark.createDataFrame([(2016, 2, "c"), (2016, 2, "d")], schema)
+    sinks.replace_partition(new, f"{folder}/f", february)
+    assert stored() == [("a", 1), ("c", 2), ("d", 2)]
+    sinks.replace_partition(new.limit(0), f"{folder}/f", february)
+    assert stored() == [("a", 1)]
 
 
 def test_stage_appends_or_truncates(spark, folder):

@@ -13,7 +13,7 @@ from starloom import schemas, tables
 from starloom.plans.music_sql import TS_MS, UID
 from starloom.session import unique_name
 from starloom.streaming.hourly import HourlyPlays
-from starloom.streaming.ingest import LogIngest
+from starloom.streaming.ingest import LogIngest, merge_users, user_candidates
 
 
 def _write_files(con, root, where):
@@ -45,6 +45,9 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small_root, waves):
     first = {r.table_name: r.row_count for r in ingest.counts().collect()}
     ingest.run()
     assert {r.table_name: r.row_count for r in ingest.counts().collect()} == first
+    ids = ingest.songplays().selectExpr("min(songplay_id)", "max(songplay_id)",
+                                        "count(distinct songplay_id)").first()
+    assert tuple(ids) == (1, first["songplays"], first["songplays"])
     want = con.execute(f"""
         SELECT (SELECT count(*) FROM listen_events WHERE page = 'NextSong'),
                (SELECT count(DISTINCT {UID}) FROM listen_events WHERE page = 'NextSong'),
@@ -57,6 +60,18 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small_root, waves):
     assert_same_rows(users, DIM_USERS_CURRENT_SQL, small_root)
 
 
+def test_users_do_not_depend_on_batches(spark):
+    """Invented users: two rows of one first play, each with a part of the profile."""
+    rows = [{"page": "NextSong", "userId": "1", "ts": 5, "sessionId": 1, "itemInSession": 0,
+             "firstName": first, "gender": gender, "level": "free"}
+            for first, gender in (("Ada", None), ("Bea", "F"))]
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LISTEN_EVENTS)
+    parts = [user_candidates(spark.createDataFrame([row], columns)) for row in rows]
+    whole = user_candidates(spark.createDataFrame(rows, columns))
+    for merged in (merge_users(*parts), merge_users(*reversed(parts)), merge_users(whole, whole)):
+        assert [(r.first_name, r.gender) for r in merged.collect()] == [("Ada", "F")]
+
+
 def test_ingest_batch_replay_changes_nothing(spark, small_root, waves):
     con, root, _ = waves
     _write_files(con, f"{root}/in", "true")
