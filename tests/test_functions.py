@@ -16,11 +16,11 @@ def one(spark, expr, data, schema):
 
 
 def test_epoch_millis_keep_and_cut(spark):
-    row = spark.createDataFrame([(1541106106796,)], "ts long").select(
+    row = spark.createDataFrame([(1551766028912,)], "ts long").select(
         sf.epoch_millis_to_ts("ts").alias("ms"), sf.epoch_millis_to_second("ts").alias("s")
     ).first()
-    assert row.ms == dt.datetime(2018, 11, 1, 21, 1, 46, 796000)
-    assert row.s == dt.datetime(2018, 11, 1, 21, 1, 46)
+    assert row.ms == dt.datetime(2019, 3, 5, 6, 7, 8, 912000)
+    assert row.s == dt.datetime(2019, 3, 5, 6, 7, 8)
 
 
 def test_truncating_div_rounds_toward_zero(spark):
@@ -64,7 +64,7 @@ def test_split_coordinates(spark):
 
 
 def test_play_hash_key(spark):
-    df = spark.createDataFrame([(139, dt.datetime(2018, 11, 1, 21, 1, 46)), (None, None)],
+    df = spark.createDataFrame([(139, dt.datetime(2019, 3, 5, 6, 7, 8)), (None, None)],
                                "s long, t timestamp")
     got = [r[0] for r in df.select(sf.play_hash_key("s", "t")).collect()]
     assert got == ["e30eb65b5ce5534fed9764a7996916ec", None]
@@ -79,8 +79,8 @@ def test_whole_decimal_truncates_or_rounds(spark):
 
 
 def test_time_of_day(spark):
-    got = one(spark, sf.time_of_day(sf.epoch_millis_to_ts("ts")), [(1541106106796,)], "ts long")
-    assert got == ["21:01:46.796"]
+    got = one(spark, sf.time_of_day(sf.epoch_millis_to_ts("ts")), [(1551766028912,)], "ts long")
+    assert got == ["06:07:08.912"]
 
 
 def test_digits_to_int(spark):

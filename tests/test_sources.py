@@ -28,7 +28,7 @@ def write(path: str, text: str) -> None:
 # A catalogue record made up for the test: quotes, commas, a trailing space and accents.
 SONG = {"num_songs": 1, "artist_id": "AR1", "artist_latitude": None, "artist_longitude": 2.5,
         "artist_location": "", "artist_name": 'The "Quoted", Band ', "song_id": "SO1",
-        "title": "Café — Night", "duration": 218.93179, "year": 0}
+        "title": "Café — Night", "duration": 201.50625, "year": 0}
 
 
 def test_song_json_tree_reads_every_record(spark, folder):
@@ -61,7 +61,7 @@ def test_stage_by_paths_rejects_bad_lines(spark, folder):
     good = {"artist": None, "auth": "Logged In", "firstName": "A", "gender": "F",
             "itemInSession": 0, "lastName": "B", "length": None, "level": "free",
             "location": "X, Y", "method": "GET", "page": "Home", "registration": 1.5e12,
-            "sessionId": 7, "song": None, "status": 200, "ts": 1541106106796,
+            "sessionId": 7, "song": None, "status": 200, "ts": 1551766028912,
             "userAgent": '"Mozilla"', "userId": "12"}
     lines = [json.dumps(good), json.dumps(dict(good, userId="")),
              json.dumps(dict(good, userId="x")), json.dumps(good)[:30], "[1, 2]"]
@@ -69,7 +69,7 @@ def test_stage_by_paths_rejects_bad_lines(spark, folder):
     staged, rejected = staging.stage_json_by_paths(spark, folder, "log_data")
     ok = staged.collect()
     assert sorted([r.userid for r in ok], key=str) == sorted([12, None], key=str)
-    assert ok[0].ts.isoformat().startswith("2018-11-01T21:01:46.796")
+    assert ok[0].ts.isoformat().startswith("2019-03-05T06:07:08.912")
     bad = rejected.collect()
     assert {r.source_file for r in bad} == {"log_data/2018/11/2018-11-01-events.json"}
     assert sorted((r.column_name, r.raw_value) for r in bad if r.column_name != "*") == [
