@@ -1,72 +1,46 @@
-"""Nearest neighbours by inner product, with an adaptive scan of the vectors' dimensions.
-
-Vectors are put into lists around centroids, and a query scans the lists that are nearest to it.
-One further component makes all vectors equally long, so that the largest inner product is the
-smallest distance, and a random rotation spreads every difference evenly over the dimensions. A
-list is then scanned in blocks of columns: the distance over the columns so far predicts the whole
-one, and a candidate that a hypothesis test finds farther than the query's k-th best so far is
-dropped early. What remains is scored in double precision on the original vectors.
+"""Nearest neighbours by inner product, exactly: every query is compared with every vector.
+
+Vectors and queries are dealt out in parts, and a task takes one part of each. It computes whole
+inner products for many queries at once, as a product of matrices, and keeps each query's best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-VECTOR_SCHEMA = "part long, vec_id long, vector array<double>"
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
+LEAST_PARTS = 16  # so that small tables are searched in parallel too
+AT_ONCE = 64  # queries in one product of matrices
 
 
-@dataclass(frozen=True)
-class Index:
-    """``sample``: vectors that centroids are fitted to at most. A query scans ``probed`` of the
-    ``lists``, and one task ``part_rows`` rows at once. ``columns``: width of a block. ``doubt``: width of the test in
-    units of its standard error; larger values drop fewer near neighbours."""
-
-    sample: int = 20_000
-    lists: int = 32
-    part_rows: int = 50_000
-    probed: int = 22
-    columns: int = 16
-    doubt: float = 0.5
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int, index: Index = Index(),
+def nearest(vectors: DataFrame, is_query: Column, k: int, part_rows: int = 50_000,
             id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id``, ``score``: each query's ``k`` nearest vectors.
 
     Queries are the rows for which ``is_query`` holds; a query isn't its own candidate. Of equal
     scores, the smaller id comes first. Vectors that are null or zero, that hold null or
-    non-finite components, or that are shorter than the longest ones take no part.
+    non-finite components, or that are shorter than the longest ones take no part. One task
+    compares about ``part_rows`` vectors with as many queries at most.
     """
     usable = _usable(vectors, id_column, vector_column, is_query)
-    squares = F.expr("aggregate(vector, 0D, (sum, x) -> sum + x * x)")
-    longest = usable.agg(F.max(squares)).first()[0]
-    if longest is None:
-        return vectors.sparkSession.createDataFrame(
-            [], "query_id long, rank int, vec_id long, score double")
-    chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(index.sample).select("vector")
-    sample = np.array(chosen.toArrow()["vector"].to_pylist())
-    space = _Space(sample, float(np.sqrt(longest)), index.lists)
-
-    listed = usable.select("vec_id", "vector").mapInArrow(_lister(space, None), VECTOR_SCHEMA)
-    sizes = listed.groupBy("part").count().collect()  # one row for each centroid
-    parts = {row.part: -(-row["count"] // index.part_rows) for row in sizes}
-    spread = F.create_map(*(F.lit(x) for item in parts.items() for x in item))
-    # A list that holds very many rows is scanned in several parts.
-    candidates = listed.withColumn(
-        "part", F.col("part") * 2**32 + F.pmod(F.xxhash64("vec_id"), spread[F.col("part")]))
-    queries = (usable.where("is_query").select("vec_id", "vector")
-               .mapInArrow(_lister(space, index.probed), VECTOR_SCHEMA).where(spread[F.col("part")].isNotNull())
-               .withColumn("sub", F.explode(F.sequence(F.lit(0), spread[F.col("part")] - 1)))
-               .select((F.col("part") * 2**32 + F.col("sub")).alias("part"), "vec_id", "vector"))
-    found = (candidates.groupBy("part").cogroup(queries.groupBy("part"))
-             .applyInArrow(_scanner(space, k, index), FOUND_SCHEMA))
+    rows, asked = usable.agg(F.count("*"), F.count_if("is_query")).first()
+    parts, query_parts = max(LEAST_PARTS, -(-rows // part_rows)), max(1, -(-asked // part_rows))
+
+    def dealt(table: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+        """Each row in its own part, once for each part of the other side."""
+        every = F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))
+        return table.select(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(own),
+                            F.explode(every).alias(other), "vec_id", "vector")
+
+    candidates = dealt(usable, "part", parts, "query_part", query_parts)
+    queries = dealt(usable.where("is_query"), "query_part", query_parts, "part", parts)
+    found = (candidates.groupBy("part", "query_part").cogroup(queries.groupBy("part", "query_part"))
+             .applyInArrow(_scanner(k), FOUND_SCHEMA))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -84,99 +58,35 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str, is_query: Co
     return rows.where(F.size("vector") == F.lit(size))
 
 
-class _Space:
-    """Where all vectors have the same length, with a rotation and centroids."""
-
-    def __init__(self, sample: np.ndarray, longest: float, lists: int):
-        dice = np.random.default_rng(0)
-        self.longest = longest
-        self.rotation = np.linalg.qr(dice.normal(size=(sample.shape[1] + 1,) * 2))[0]
-        points = self.place(sample)
-        self.centroids = points[dice.permutation(len(points))[:lists]]
-        for _ in range(10):
-            nearest_one = self.order(points, 1)[:, 0]
-            sums = np.zeros_like(self.centroids)
-            np.add.at(sums, nearest_one, points)
-            counts = np.bincount(nearest_one, minlength=len(sums))
-            self.centroids[counts > 0] = sums[counts > 0] / counts[counts > 0, None]
-
-    def place(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
-        """Rotated points. A query's last component is zero: it doesn't matter how long it is."""
-        rest = self.longest ** 2 - np.square(vectors).sum(1)
-        last = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, rest))
-        return np.column_stack([vectors, last]) @ self.rotation
-
-    def order(self, points: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` nearest centroids of each point, in any order."""
-        far = np.square(self.centroids).sum(1) - 2 * points @ self.centroids.T
-        return np.argpartition(far, min(count, far.shape[1]) - 1, 1)[:, :count]
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _lister(space: _Space, probes: int | None) -> Callable:
-    """Rows with the list of each vector or, for queries, one row for each list to scan."""
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, 1_000) for whole in batches for i in range(0, whole.num_rows, 1_000)):
-            points = space.place(_matrix(batch.column("vector")), query=probes is not None)
-            lists = space.order(points, probes or 1)
-            rows = batch.take(pa.array(np.repeat(np.arange(len(points)), lists.shape[1])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lists.reshape(-1), pa.int64()), *rows.columns],
-                names=["part", "vec_id", "vector"])
-    return assign
-
-
-def _scanner(space: _Space, k: int, index: Index) -> Callable:
-    """The best ``k`` of one part of a list for each query that scans it."""
+def _scanner(k: int) -> Callable:
+    """The best ``k`` of one part of the vectors for each query."""
     def scan(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, np.ndarray, np.ndarray]] = []
         if candidates.num_rows and queries.num_rows:
             ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
-            points, wanted = space.place(vectors), _matrix(queries["vector"])
-            placed, begin = space.place(wanted, query=True), slice(0, index.columns)
-            lengths = np.square(points[:, begin]).sum(1)
-            for row, (query_id, vector, point) in enumerate(
-                    zip(queries["vec_id"].to_pylist(), wanted, placed, strict=True)):
-                if row % 64 == 0:  # the first block of columns, for many queries at once
-                    some = placed[row:row + 64, begin]
-                    firsts = lengths + np.square(some).sum(1)[:, None] - 2 * some @ points[:, begin].T
-                near = near_rows(points, point, firsts[row % 64], k + 1, index)
-                near = near[ids[near] != query_id]
-                scores = vectors[near] @ vector
-                best = np.lexsort((ids[near], -scores))[:k]
-                found.append((query_id, ids[near][best], scores[best]))
+            query_ids, wanted = queries["vec_id"].to_pylist(), _matrix(queries["vector"])
+            kept = min(k + 1, len(ids))  # the query may be among them
+            # Products of matrices round differently from row to row; this is more than they can differ.
+            rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.sqrt(np.square(vectors).sum(1).max())
+            for begin in range(0, len(wanted), AT_ONCE):
+                some = wanted[begin:begin + AT_ONCE]
+                products = some @ vectors.T
+                least = np.partition(products, -kept, axis=1)[:, -kept]
+                least -= rounding * np.sqrt(np.square(some).sum(1))
+                for query_id, vector, own, bound in zip(query_ids[begin:], some, products, least):
+                    near = np.flatnonzero(own >= bound)
+                    near = near[ids[near] != query_id]
+                    scores = (vectors[near] * vector).sum(1)  # equal for equal vectors
+                    best = np.lexsort((ids[near], -scores))[:k]
+                    found.append((query_id, ids[near][best], scores[best]))
         return pa.table({
             "query_id": pa.array([q for q, own, _ in found for _ in own], pa.int64()),
             "vec_id": pa.array(np.concatenate([x[1] for x in found]) if found else [], pa.int64()),
             "score": pa.array(np.concatenate([x[2] for x in found]) if found else [], pa.float64())})
     return scan
-
-
-def near_rows(points: np.ndarray, query: np.ndarray, partial: np.ndarray, k: int,
-              index: Index) -> np.ndarray:
-    """Rows that may be among the ``k`` nearest to the query, given their distance over the first
-    block of columns.
-
-    Whole distances of the rows that look nearest so far give the bound to beat. For the others,
-    the distance over d of D columns, times D / d, is an estimate of the whole one whose relative
-    error falls with the root of d; rows whose estimate is above the bound by more than that are
-    dropped.
-    """
-    if len(points) <= 2 * k:
-        return np.arange(len(points))
-    likely = np.argpartition(partial, 2 * k)[:2 * k]
-    bound = np.partition(np.square(points[likely] - query).sum(1), k - 1)[k - 1]
-    rows, size, end = np.arange(len(points)), points.shape[1], min(index.columns, points.shape[1])
-    while True:
-        slack = 1 + 1e-9 if end == size else (1 + index.doubt / np.sqrt(end)) ** 2
-        stays = partial * size / end <= bound * slack + 1e-9
-        rows, partial = rows[stays], partial[stays]
-        if end == size:
-            return rows
-        start, end = end, min(size, end + index.columns)
-        partial = partial + np.square(points[rows, start:end] - query[start:end]).sum(1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.vector_search import Index, nearest
+from starloom.llm.vector_search import nearest
 
 
 def _exact(vectors: dict[int, np.ndarray], k: int, every: int) -> dict[int, list[int]]:
@@ -42,18 +42,15 @@ def _table(spark, vectors):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>, part int").repartition(3)
 
 
-def test_recall(spark, vectors):
+def test_equals_all_products(spark, vectors):
     found = _found(nearest(_table(spark, vectors), F.col("vec_id") % 20 == 0, 20))
-    exact = _exact(vectors, 20, 20)
-    assert found.keys() == exact.keys() and all(len(x) == 20 for x in found.values())
-    hits = sum(len({*found[q]} & {*exact[q]}) for q in exact)
-    assert hits >= 0.9 * 20 * len(exact)
+    assert found == _exact(vectors, 20, 20)
 
 
-def test_all_lists_without_early_drops_are_exact(spark, vectors):
+def test_parts_of_vectors_and_queries(spark, vectors):
     few = {i: vectors[i] for i in range(400, 700)}
-    index = Index(part_rows=30, probed=99, doubt=1e9)
-    assert _found(nearest(_table(spark, few), F.col("vec_id") % 50 == 0, 7, index)) == _exact(few, 7, 50)
+    found = nearest(_table(spark, few), F.col("vec_id") % 5 == 0, 7, part_rows=9)
+    assert _found(found) == _exact(few, 7, 5)
 
 
 def test_unusable_vectors(spark):
