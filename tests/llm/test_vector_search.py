@@ -47,6 +47,13 @@ def test_equals_all_products(spark, vectors):
     assert found == _exact(vectors, 20, 20)
 
 
+def test_one_vector_much_longer_than_the_rest(spark):
+    uneven = dict(enumerate(np.random.default_rng(5).normal(size=(3000, 50)).astype(np.float32)))
+    uneven[7] *= 100
+    found = _found(nearest(_table(spark, uneven), F.col("vec_id") % 20 == 0, 20))
+    assert found == _exact(uneven, 20, 20)
+
+
 def test_parts_of_vectors_and_queries(spark, vectors):
     few = {i: vectors[i] for i in range(400, 700)}
     found = nearest(_table(spark, few), F.col("vec_id") % 5 == 0, 7, part_rows=9)
