@@ -2,10 +2,10 @@
 
 The network (see ``recurrent``) predicts frequent words one by one, and of the others the group
 that their last letters put them in; within a group, a word's probability is its share of the
-words counted there. Words are counted over all training documents. Every training document also
-gives a part of its text to the network: tasks learn side by side from a common start, and the
-mean of their weights, weighted by what they have read, is the model. In scoring, the network's
-state is carried through the whole text.
+words counted there. Words are counted over all training documents, and the network learns from
+every word of them: tasks learn side by side from a common start, and the mean of their weights,
+weighted by what they have read, is the model. In scoring, the network's state is carried through
+the whole text.
 """
 
 from __future__ import annotations
@@ -38,13 +38,11 @@ SCORE_SCHEMA = ("doc_id long, n_tokens long, n_known long, base double, score do
 @dataclass(frozen=True)
 class Settings:
     """``common``: words whose counts go to every task. ``start_documents``: documents that the
-    common start is learned from at most. ``share``: every document gives one in so many of its
-    words to the learning of all tasks, in one run."""
+    common start is learned from at most."""
 
     shape: Shape = field(default_factory=Shape)
     common: int = 50_000
     start_documents: int = 1_500
-    share: int = 8
 
 
 @dataclass(frozen=True)
@@ -154,24 +152,18 @@ def _vocabulary(counts: DataFrame, settings: Settings) -> Vocabulary:
 def _learn(training: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Parameters:
     """A start from few documents, then all tasks' mean."""
     first = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.start_documents)
-    start = _mean(first.repartition(1).mapInArrow(_learner(vocabulary, None, 1), WEIGHT_SCHEMA), None)
-    learned = training.mapInArrow(_learner(vocabulary, start, settings.share), WEIGHT_SCHEMA)
+    start = _mean(first.repartition(1).mapInArrow(_learner(vocabulary, None), WEIGHT_SCHEMA), None)
+    learned = training.mapInArrow(_learner(vocabulary, start), WEIGHT_SCHEMA)
     return _mean(learned, start) or Network(settings.shape, 0).parameters
 
 
-def _learner(vocabulary: Vocabulary, start: Parameters | None, share: int) -> Callable:
+def _learner(vocabulary: Vocabulary, start: Parameters | None) -> Callable:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {name: x.copy() for name, x in start.items()} if start else None
         network, tokens = Network(vocabulary.shape, 0, own), 0
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
-            hashes, endings, codes, ends = _words(batch.column("text"), vocabulary.shape.single)
-            symbols = vocabulary.look_up(hashes, endings)[0][codes]
-            texts = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), np.split(symbols, ends[:-1]),
-                                    strict=True):
-                part = zlib.crc32(str(doc_id).encode()) % share
-                texts += [text[len(text) * part // share:len(text) * (part + 1) // share], [0]]
-            stream = np.concatenate([[0], *texts]).astype(np.int64)
+            hashes, endings, codes, _ = _words(batch.column("text"), vocabulary.shape.single)
+            stream = np.concatenate([[0], vocabulary.look_up(hashes, endings)[0][codes]])
             for _ in range(1 if start else 3):
                 network.learn(stream)
             tokens += len(stream)

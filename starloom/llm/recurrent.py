@@ -82,45 +82,52 @@ class Network:
     def learn(self, stream: np.ndarray, lanes: int = 128, window: int = 32, rate: float = 0.1) -> None:
         """One pass over a stream of sequences that each end with ``start``, by backpropagation
         within windows; the state is carried from one to the next."""
-        steps = len(stream) // lanes
-        if steps < 2:
-            lanes, steps = 1, len(stream)
-        lanes_of = stream[:lanes * steps].reshape(lanes, steps)
+        if len(stream) < 2 * lanes:
+            lanes = 1
+        # Lanes overlap by a few symbols where needed, so that each symbol is predicted in one.
+        steps = -(-(len(stream) - 1) // lanes)
+        starts = np.arange(lanes) * (len(stream) - 1 - steps) // max(1, lanes - 1)
+        lanes_of = stream[starts[:, None] + np.arange(steps + 1)]
         state = np.zeros((lanes, self.shape.hidden), np.float32)
-        for begin in range(0, steps - 1, window):
-            given = lanes_of[:, begin:begin + window]
+        for begin in range(0, steps, window):
             wanted = lanes_of[:, begin + 1:begin + window + 1]
-            state = self._learn_window(state, given[:, :wanted.shape[1]], wanted, rate)
+            given = lanes_of[:, begin:begin + wanted.shape[1]]
+            state = self._learn_window(state, given, wanted, rate)
 
     def _learn_window(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray,
                       rate: float) -> np.ndarray:
-        h, p, kept = self.shape.hidden, self.parameters, []
+        h, p, kept, states = self.shape.hidden, self.parameters, [], []
         for place in range(given.shape[1]):
             state = state * (given[:, place] != self.start)[:, None]
             after, *inner = self.step(state, given[:, place])
             kept.append((state, *inner))
+            states.append(after)
             state = after
-        states = np.concatenate([x[0] for x in kept[1:]] + [state])
-        # States are zeroed where a sequence starts, so take them as they came out of each step.
-        states = np.concatenate([proposal + keep * (old - proposal) for old, keep, _, proposal, _ in kept])
-        slopes = {name: np.zeros_like(x) for name, x in p.items()}
-        from_output = self._output(states, wanted.T.reshape(-1), slopes).reshape(len(kept), -1, h)
-        back = np.zeros_like(state)
+        slopes = {name: np.zeros_like(x) for name, x in p.items() if name != "input"}
+        from_output = self._output(np.concatenate(states), wanted.T.reshape(-1), slopes).reshape(len(kept), -1, h)
+        back, to_inputs, to_states = np.zeros_like(state), [], []
         for place in reversed(range(len(kept))):
             old, keep, reset, proposal, recalled = kept[place]
             back = back + from_output[place]
             to_proposal = back * (1 - keep) * (1 - proposal * proposal)
             to_keep = back * (old - proposal) * keep * (1 - keep)
             to_reset = to_proposal * recalled * reset * (1 - reset)
-            to_input = np.concatenate([to_keep, to_reset, to_proposal], 1)
-            to_state = np.concatenate([to_keep, to_reset, to_proposal * reset], 1)
-            np.add.at(slopes["input"], given[:, place], to_input)
-            slopes["state"] += old.T @ to_state
-            back = (back * keep + to_state @ p["state"].T) * (given[:, place] != self.start)[:, None]
+            to_inputs.append(np.concatenate([to_keep, to_reset, to_proposal], 1))
+            to_states.append(np.concatenate([to_keep, to_reset, to_proposal * reset], 1))
+            back = (back * keep + to_states[-1] @ p["state"].T) * (given[:, place] != self.start)[:, None]
+        slopes["state"] = np.concatenate([x[0] for x in reversed(kept)]).T @ np.concatenate(to_states)
         for name, slope in slopes.items():
             slope /= wanted.shape[0]
             self._squares[name] += slope * slope
             p[name] -= rate * slope / np.sqrt(self._squares[name])
+        # Only the rows of symbols that were read have a slope.
+        symbols = given[:, ::-1].T.reshape(-1)
+        order = np.argsort(symbols, kind="stable")
+        firsts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
+        slope = np.add.reduceat(np.concatenate(to_inputs)[order], firsts) / wanted.shape[0]
+        rows = symbols[order[firsts]]
+        self._squares["input"][rows] += slope * slope
+        p["input"][rows] -= rate * slope / np.sqrt(self._squares["input"][rows])
         return state
 
     def _output(self, states: np.ndarray, targets: np.ndarray, slopes: Parameters | None = None) -> np.ndarray:

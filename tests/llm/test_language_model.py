@@ -7,9 +7,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from starloom.llm.language_model import Settings, score_documents
+from starloom.llm.language_model import Settings, Vocabulary, _learner, score_documents
 from starloom.llm.recurrent import Network, Shape
 
 SMALL = Shape(hidden=5, classes=3, class_size=4, single=2)
@@ -42,6 +43,25 @@ def test_learns_a_pattern():
     assert network.log_likelihood([stream[1:6]])[0] > before / 5
 
 
+def test_learns_from_the_last_symbols_of_a_stream():
+    network = Network(SMALL, 0)
+    before = network.parameters["input"].copy()
+    network.learn(np.array([0] + [3, 9] * 20 + [12, 5]), lanes=16)
+    changed = (network.parameters["input"] != before).any(1)
+    assert set(np.flatnonzero(changed)) == {0, 3, 9, 12}  # nothing follows the last one
+
+
+def test_network_reads_every_training_word(monkeypatch):
+    streams = []
+    monkeypatch.setattr(Network, "learn", lambda self, stream: streams.append(stream))
+    texts = ["a bb ccc " * 50, "", "one two"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": texts})
+    nothing = np.empty(0, np.int64)
+    vocabulary = Vocabulary(nothing, nothing, nothing, np.ones(SMALL.single, np.int64), 1, 1, SMALL)
+    list(_learner(vocabulary, Network(SMALL, 0).parameters)(iter([batch])))
+    assert sum(len(stream) - 1 for stream in streams) == 150 + 2 + len(texts)  # each text has an end
+
+
 def _texts() -> dict[int, str | None]:
     """Invented texts of two vocabularies that never mix."""
     pick = random.Random(6)
