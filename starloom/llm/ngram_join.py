@@ -332,14 +332,18 @@ def _links(rows: DataFrame, distinct: DataFrame, pairs: DataFrame,
            similarity: Similarity) -> DataFrame:
     """Those of the pairs (``a``, ``b``) that are similar, by comparing their whole sets.
 
-    Half of each hash tells how much two sets share, give or take a collision. Pairs that more
-    than two collisions would have to change are decided by that, the others by whole hashes.
+    Half of each hash tells how much two sets share, give or take some collisions, of which large
+    sets have more. Pairs that collisions can't change are decided by that, the others by whole
+    hashes.
     """
     folder = scratch_path(rows.sparkSession, "compared")
     _shared(rows, distinct, pairs, similarity, "int").write.parquet(folder)
     compared = rows.sparkSession.read.schema(
         "a long, b long, a_size long, b_size long, shared int").parquet(folder)
-    surely, maybe = similarity.enough("shared - 2"), similarity.enough("shared + 2")
+    expected = "(1D * a_size * b_size / 4294967296)"  # at most, among 2**32 halves
+    collisions = f"floor(2 + {expected} + 10 * sqrt({expected}))"
+    surely = similarity.enough(f"shared - {collisions}")
+    maybe = similarity.enough(f"shared + {collisions}")
     close = compared.where(f"{maybe} and not {surely}").select("a", "b")
     exact = _shared(rows, distinct, close, similarity, "long").where(similarity.enough())
     return compared.where(surely).select("a", "b").union(exact.select("a", "b"))

@@ -59,6 +59,14 @@ def test_odd_texts(spark, texts):
     assert _groups(spark, odd) == _slow_groups(odd)
 
 
+def test_very_long_texts_that_are_just_similar_enough(spark):
+    """500,000 n-grams, of which the other text has 400,000: so many that half hashes collide."""
+    words = [f"w{i}" for i in range(500_004)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:400_004]))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(x.doc_id, x.n_shingles, x.component_id) for x in found} == {(1, 500_000, 1), (2, 400_000, 1)}
+
+
 def test_no_documents(spark, docs):
     assert similar_groups(docs.limit(0)).count() == 0
 
