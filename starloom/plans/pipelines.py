@@ -9,7 +9,7 @@ written, counted from what was stored (read back), not from the plans that produ
 - ``music_warehouse_etl``: reset, stage raw JSON (by key name and through ordered paths, with
   a load-error table), then insert the five star tables from staging.
 - ``music_scheduled_refresh``: one repeatable full refresh ending in a quality gate.
-- ``listening_history_load``: daily CSVs to one quoted extract and three keyed tables.
+- ``listening_history_load``: daily CSVs to a quoted extract and three keyed tables.
 - ``arrivals_star_etl``: eight dimensions and the partitioned fact, then twenty checks.
 """
 
@@ -298,14 +298,16 @@ def music_scheduled_refresh(spark: SparkSession, events: DataFrame, catalogue: D
 
 def listening_history_load(spark: SparkSession, csv_folder: str, out: str,
                            buckets: int | None = None) -> DataFrame:
-    """Daily event CSVs to one quoted extract file, then three keyed, clustered tables.
+    """Daily event CSVs to a quoted extract, then three keyed, clustered tables.
 
-    The bucket count defaults to the session's shuffle parallelism.
+    The extract has as many files as the session has shuffle partitions, and so many buckets are
+    the default.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or files
     events = read_csv_folder(spark, csv_folder, schema=_history_csv_schema(), with_file=True)
     extract = history.event_extract(events, keep_origin=True)
-    sinks.write_quoted_csv(history.extract_file_rows(extract), f"{out}/event_extract")
+    sinks.write_quoted_csv(history.extract_file_rows(extract), f"{out}/event_extract", files)
     db = catalog.create_database(spark, unique_name("history"), out)
     layouts = {
         "session_history": (history.session_history(extract), ["session_id"],

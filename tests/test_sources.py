@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.plans.pipelines import listening_history_load
 from starloom.sources import catalog, files, jobs, sinks, staging
 from starloom.sources.files import read_code_list, read_csv_folder
 
@@ -113,6 +114,17 @@ def test_quoted_csv_writer_quotes_every_field(spark, folder):
     assert text == '"p","q","r"\n"a,b",""," x""y "\n'
 
 
+def test_extracts_are_written_in_parallel(spark, folder):
+    # Daily event files made up for the test.
+    names = jobs.EVENT_CSV_SCHEMA.fieldNames()
+    rows = [",".join(str(i) for _ in names) for i in range(1, 41)]
+    write(f"{folder}/in/2018-11-01-events.csv", "\n".join([",".join(names), *rows]) + "\n")
+    extract = jobs.event_extract(spark, f"{folder}/in")
+    assert extract.count() == 40 and len(extract.inputFiles()) > 1
+    listening_history_load(spark, f"{folder}/in", f"{folder}/history")
+    assert sum(f.endswith(".csv") for f in os.listdir(f"{folder}/history/event_extract")) > 1
+
+
 def test_guarded_write_refuses_existing_path(spark, folder):
     df = spark.range(3)
     sinks.write_parquet_guarded(df, f"{folder}/t")
