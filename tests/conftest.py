@@ -6,14 +6,10 @@ import os
 
 import pytest
 
+from rowcheck import data_dir
 from starloom.session import build_session, checkpoint_root
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the input tables, below $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "starloom-tests", shuffle_partitions=4)

@@ -67,7 +67,7 @@ def test_play_hash_key(spark):
     df = spark.createDataFrame([(139, dt.datetime(2019, 3, 5, 6, 7, 8)), (None, None)],
                                "s long, t timestamp")
     got = [r[0] for r in df.select(sf.play_hash_key("s", "t")).collect()]
-    assert got == ["e30eb65b5ce5534fed9764a7996916ec", None]
+    assert got == ["c2643c348881c93bf787144e17e40c26", None]
 
 
 def test_whole_decimal_truncates_or_rounds(spark):

@@ -7,8 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from rowcheck import assert_same_rows, duck
+from rowcheck import assert_same_rows, data_dir, duck
 from starloom.jobs import arrivals, loads, music, pipelines, quality
 from starloom.plans import (
     arrivals_sql, catalogue_sql, history_sql, listening_sql, loads_sql, music_sql,
