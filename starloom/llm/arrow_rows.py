@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -27,3 +28,12 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.R
         held += size
     if first < batch.num_rows:
         yield batch.slice(first)
+
+
+def filled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' words between ASCII white space in one array, and where each text's words end."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten()
+    filled = pc.not_equal(pc.binary_length(words), 0)  # white space at an edge gives empty words
+    before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+    return words.filter(filled), before[lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()]

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_pairs, chat_format, language_model, ngram_join, packing, quality_classifier, quality_rules,
-    token_counts, token_files, vector_search,
+    byte_pairs, chat_format, fingerprints, language_model, lexical_search, ngram_join, packing,
+    quality_classifier, quality_rules, token_counts, token_files, vector_search, whitening,
 )
 from starloom.llm.vocabulary import vocabulary_file
 from starloom.session import scratch_path
@@ -87,3 +87,31 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def item_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = lexical_search.build_index(read_table(spark, root, "documents"), scratch_path(spark, "index"))
+    return lexical_search.search(index, read_table(spark, root, "benchmark"), 10)
+
+
+def similar_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id of its group of similar fingerprints."""
+    found = fingerprints.similar_fingerprints(read_table(spark, root, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.withColumn("fingerprint", digits)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors on the 32 axes of most variance, scaled to variance 1."""
+    usable = whitening.usable_vectors(read_table(spark, root, "embeddings"), steps=64)
+    fitted = whitening.fit(usable, steps=64, most=32)
+    if fitted is None:
+        empty = spark.createDataFrame([], whitening.WHITENED_SCHEMA)
+        return _with_error(empty, 0.0)
+    return _with_error(whitening.whiten(usable, fitted), whitening.identity_error(usable, fitted))
+
+
+def _with_error(whitened: DataFrame, error: float) -> DataFrame:
+    return whitened.withColumn("deviation", F.col("deviation").cast("long")).withColumn(
+        "identity_error", F.lit(error))
