@@ -7,6 +7,8 @@ pins to UTC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -105,3 +107,11 @@ def date_parts(c: Column | str) -> list[Column]:
         F.dayofweek(c).alias("day_of_week"),
         F.weekofyear(c).alias("week_of_year"),
     ]
+
+
+def in_months(months: Sequence[tuple[int, int]]) -> Column:
+    """Whether ``year`` and ``month`` are among the given ones; readers skip other partitions."""
+    found = F.lit(False)
+    for year, month in months:
+        found |= (F.col("year") == year) & (F.col("month") == month)
+    return found

@@ -12,6 +12,7 @@ from starloom import tables
 from starloom.jobs.storage import stored_by_month
 from starloom.plans import arrival_reports as reports
 from starloom.plans import arrivals as star
+from starloom.plans import register
 from starloom.session import prepare, run_concurrently, scratch_path
 from starloom.sources import sinks
 
@@ -141,3 +142,25 @@ def arrivals_by_country_month(spark: SparkSession, root: str) -> DataFrame:
 def port_traffic_by_mode(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     return reports.port_traffic_by_mode(star.fact_arrivals(src), star.dim_mode(src.travel_modes))
+
+
+def visitors_present_by_day(spark: SparkSession, root: str, first: date = date(2016, 1, 1),
+                            last: date = date(2016, 12, 31)) -> DataFrame:
+    """Visitors in the country on each day of a period, by state of their address."""
+    return reports.visitors_present_by_day(star.fact_arrivals(_src(spark, root)), first, last)
+
+
+def arrivals_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The summary cube of the arrivals fact, stored as a table."""
+    cube = reports.arrivals_cube(star.fact_arrivals(_src(spark, root)))
+    path = scratch_path(spark, "arrivals_cube")
+    sinks.write_parquet_guarded(cube, path)
+    return spark.read.schema(cube.schema).parquet(path)
+
+
+def arrivals_register_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every monthly register file loaded by itself into a new star; what each one added."""
+    src = _src(spark, root)
+    star_tables = register.ArrivalsRegister(spark, src, scratch_path(spark, "register_star"))
+    receipts = register.load_register(star_tables, register.register_files(src.arrivals))
+    return spark.createDataFrame(receipts, register.RECEIPT_SCHEMA)

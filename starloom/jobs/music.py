@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
 from starloom.jobs.storage import stored_by_month, stored_clustered
 from starloom.plans import catalogue as catalogue_reports
-from starloom.plans import history, listening, music
-from starloom.session import prepare
+from starloom.plans import erasure, history, listening, music, pipelines, recommendations
+from starloom.session import prepare, scratch_path
+
+log = logging.getLogger(__name__)
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -189,3 +194,30 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def level_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
     return listening.level_changes_by_month(_events(spark, root))
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    return listening.listener_retention(_events(spark, root))
+
+
+# ---- listeners ----
+
+def song_recommendations(spark: SparkSession, root: str, cutoff: datetime = datetime(2023, 12, 1),
+                         k: int = 10) -> DataFrame:
+    """Songs for each listener, learned from plays before the cutoff. Logs how many of them the
+    listeners play later, beside the same share for the most popular songs."""
+    events, path = _events(spark, root), scratch_path(spark, "recommendations")
+    found = recommendations.recommend_songs(events, cutoff, k)
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    popular = recommendations.recommend_popular(events, cutoff, k)
+    for row in recommendations.hit_rates(events, cutoff, learned=found, popular=popular).collect():
+        log.info("recommendations: %s", row.asDict())
+    return found
+
+
+def erase_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the lake star, then erases everyone who cancelled from it; what was removed."""
+    events, lake = _events(spark, root), scratch_path(spark, "lake")
+    pipelines.music_lake_etl(spark, events, _catalogue(spark, root), lake)
+    return erasure.erase_listeners(spark, lake, erasure.cancelled_listeners(events))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
+from starloom.operators.checks import union_all
 from starloom.plans import arrivals as star
 from starloom.plans import music, quality
 from starloom.session import prepare, scratch_path, unique_name
@@ -59,3 +60,12 @@ def check_sql_expectation(spark: SparkSession, root: str) -> DataFrame:
         df.createOrReplaceTempView(view)
         names[name] = view
     return quality.run_sql_checks(spark, quality.SCHEDULED_CHECKS, names)
+
+
+def check_text_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Text values that are too long for the warehouse's staging tables, by column."""
+    prepare(spark)
+    inputs = {"staging_events": tables.listen_events, "staging_songs": tables.song_catalogue}
+    return union_all([quality.text_limits(inputs[name](spark, root), name, columns,
+                                          quality.STAGED_TEXT_BYTES)
+                      for name, columns in quality.STAGED_TEXT.items()])

@@ -8,10 +8,13 @@ is as large as the records and is joined with a shuffle on the record number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+from itertools import combinations
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import date_parts
+from starloom.functions import OPEN_END_DATE, date_parts
 from starloom.operators import rank_bounded
 from starloom.plans.arrivals import bounded
 
@@ -168,3 +171,69 @@ def port_traffic_by_mode(fact: DataFrame, mode_dim: DataFrame) -> DataFrame:
     return (per.join(port_total, per["arr_port"] == port_total["_port"])
             .select("arr_port", "mode", "arrivals",
                     (F.col("arrivals") / F.col("_total")).cast("double").alias("share")))
+
+
+def visitors_present_by_day(fact: DataFrame, first: date, last: date) -> DataFrame:
+    """Visitors by day and state of their address: ``arrived``, ``departed`` and ``present``, from
+    ``first`` to ``last`` without gaps. The day of departure counts as present; visitors who arrived
+    before ``first`` count while they stay.
+
+    The fact is reduced to arrivals and departures per state and day, with all earlier days as one,
+    so the running sums go over one row for each day of the period.
+    """
+    before = first - timedelta(days=1)
+    stays = fact.where("dep_date >= arr_date")
+    moves = stays.select("arr_state_code", F.explode(F.array(
+        F.struct(F.col("arr_date").alias("day"), F.lit(1).alias("came"), F.lit(0).alias("left")),
+        F.struct(F.col("dep_date").alias("day"), F.lit(0).alias("came"), F.lit(1).alias("left"))))
+        .alias("move"))
+    daily = moves.groupBy("arr_state_code", F.greatest("move.day", F.lit(before)).alias("day")).agg(
+        F.sum("move.came").alias("came"), F.sum("move.left").alias("left"))
+    daily = daily.where(F.col("day") <= last).union(_calendar(stays, before, last))
+    daily = daily.groupBy("arr_state_code", "day").agg(F.sum("came").alias("arrived"),
+                                                      F.sum("left").alias("departed"))
+    so_far = Window.partitionBy("arr_state_code").orderBy("day")
+    present = F.sum("arrived").over(so_far) - F.sum("departed").over(so_far) + F.col("departed")
+    return (daily.withColumn("present", present).where(F.col("day") >= first)
+            .select("day", "arr_state_code", "arrived", "departed", "present"))
+
+
+def _calendar(stays: DataFrame, first: date, last: date) -> DataFrame:
+    """Every day for every state, without movements."""
+    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
+    return stays.select("arr_state_code").distinct().select(
+        "arr_state_code", days, F.lit(0).alias("came"), F.lit(0).alias("left"))
+
+
+# Dimensions of the cube by name, with the fact columns of each.
+CUBE_DIMENSIONS = {"month": ["year", "month"], "visa": ["visa_code"], "mode": ["arr_mode_code"],
+                   "state": ["arr_state_code"], "country": ["country_of_origin"]}
+
+
+def arrivals_cube(fact: DataFrame) -> DataFrame:
+    """Arrivals, distinct ports and average days of stay for every combination of the dimensions'
+    values, under every subset of the dimensions (``grouped_by``).
+
+    The fact is read once, into one row for each combination and port. Grouping these by port in
+    every subset first leaves distinct ports to be counted as rows.
+    """
+    stay = F.when((F.col("dep_date") >= F.col("arr_date"))
+                  & (F.col("dep_date") != F.lit(OPEN_END_DATE).cast("date")),
+                  F.date_diff("dep_date", "arr_date"))
+    columns = [c for group in CUBE_DIMENSIONS.values() for c in group]
+    cells = fact.groupBy(*columns, "arr_port").agg(
+        F.count("*").alias("arrivals"), F.sum(stay).alias("days"), F.count(stay).alias("stays"))
+    cells = cells.select(*(F.struct(*group).alias(f"_{name}") for name, group in CUBE_DIMENSIONS.items()),
+                         F.struct("arr_port").alias("_port"), "arrivals", "days", "stays")
+    names = [f"_{name}" for name in CUBE_DIMENSIONS]
+    subsets = [["_port", *some] for n in range(len(names) + 1) for some in combinations(names, n)]
+    by_port = cells.groupingSets(subsets, "_port", *names).agg(
+        F.grouping_id().alias("subset"), *(F.sum(c).alias(c) for c in ("arrivals", "days", "stays")))
+    totals = by_port.groupBy("subset", *names).agg(
+        F.sum("arrivals").alias("arrivals"), F.count("_port.arr_port").alias("ports"),
+        (F.sum("days") / F.sum("stays")).alias("avg_stay_days"))
+    grouped_by = F.concat_ws(",", *(F.when(F.col(f"_{name}").isNotNull(), name) for name in CUBE_DIMENSIONS))
+    return totals.select(
+        grouped_by.alias("grouped_by"),
+        *(F.col(f"_{name}.{c}").alias(c) for name, group in CUBE_DIMENSIONS.items() for c in group),
+        "arrivals", "ports", "avg_stay_days")

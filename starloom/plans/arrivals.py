@@ -221,14 +221,20 @@ def fact_arrivals(src: ArrivalSources, arrived: tuple[date, date] | None = None)
     return known.distinct().select(*FACT_COLUMNS)
 
 
-def rejected_arrivals(src: ArrivalSources) -> DataFrame:
-    """Clean arrivals the fact drops, with the failed key checks in a fixed order."""
+def checked_arrivals(src: ArrivalSources) -> DataFrame:
+    """Clean arrivals with the key checks that they fail (``failed``), in a fixed order; those that
+    fail none make up the fact."""
     key_checks = _key_checks(src)
     checks = [(f"_ok_{name}", col, keys, "_k", True) for name, col, keys in key_checks]
     flagged = flag_known(stage_arrivals(src.arrivals), checks)
     failed = F.array_compact(F.array(*[
         F.when(~F.col(f"_ok_{name}"), F.lit(name)) for name, _, _ in key_checks]))
-    return (flagged.withColumn("failed", failed).where(F.size("failed") > 0)
+    return flagged.select(*FACT_COLUMNS, failed.alias("failed"))
+
+
+def rejected_arrivals(src: ArrivalSources) -> DataFrame:
+    """Clean arrivals the fact drops, with the failed key checks."""
+    return (checked_arrivals(src).where(F.size("failed") > 0)
             .select("cic_id", "adm_num", "arr_date", "failed"))
 
 

@@ -257,3 +257,26 @@ SELECT 'not_empty' AS "check", table_name, '*' AS column_name, observed, 1 AS ex
   UNION ALL SELECT 'dim_visa', count(*) FROM visa_dim
   UNION ALL SELECT 'dim_traveller', count(*) FROM traveller_dim
 ) t"""
+
+VISITORS_PRESENT_BY_DAY_SQL = _WITH + """,
+stays AS (SELECT * FROM fact WHERE dep_date >= arr_date),
+days AS (SELECT CAST(range AS DATE) AS day
+         FROM range(TIMESTAMP '2016-01-01', TIMESTAMP '2017-01-01', INTERVAL 1 DAY))
+SELECT day, s.arr_state_code, count(*) FILTER (arr_date = day) AS arrived,
+       count(*) FILTER (dep_date = day) AS departed, count(arr_date) AS present
+FROM days CROSS JOIN (SELECT DISTINCT arr_state_code FROM stays) s
+LEFT JOIN stays f ON f.arr_state_code = s.arr_state_code AND day BETWEEN arr_date AND dep_date
+GROUP BY 1, 2"""
+
+ARRIVALS_CUBE_SQL = _WITH + """
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                 CASE WHEN grouping(visa_code) = 0 THEN 'visa' END,
+                 CASE WHEN grouping(arr_mode_code) = 0 THEN 'mode' END,
+                 CASE WHEN grouping(arr_state_code) = 0 THEN 'state' END,
+                 CASE WHEN grouping(country_of_origin) = 0 THEN 'country' END) AS grouped_by,
+       year, month, visa_code, arr_mode_code, arr_state_code, country_of_origin,
+       count(*) AS arrivals, count(DISTINCT arr_port) AS ports,
+       avg(dep_date - arr_date) FILTER (dep_date <> DATE '9999-12-31' AND dep_date >= arr_date)
+         AS avg_stay_days
+FROM fact
+GROUP BY CUBE ((year, month), visa_code, arr_mode_code, arr_state_code, country_of_origin)"""

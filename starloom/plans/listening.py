@@ -101,10 +101,11 @@ def level_periods(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFr
     buckets = rows.groupBy("user_id", "_bucket").agg(F.max(packed)["level"].alias("_last"))
     by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
     buckets = buckets.select("user_id", "_bucket",
-                             F.lag("_last").over(by_bucket).alias("_prev_bucket"))
+                             F.lag("_last").over(by_bucket).alias("_prev_bucket"),
+                             (F.row_number().over(by_bucket) == 1).alias("_first_bucket"))
     rows = rows.join(buckets, ["user_id", "_bucket"])
     previous = F.when(F.col("_first"), F.col("_prev_bucket")).otherwise(F.col("_prev"))
-    starts = rows.where(F.col("_first") & F.col("_prev_bucket").isNull()
+    starts = rows.where(F.col("_first") & F.col("_first_bucket")
                         | ~previous.eqNullSafe(F.col("level")))
     starts = starts.select("user_id", "level", *order[:3], "_bucket",
                            epoch_millis_to_ts("ts").alias("valid_from"),
@@ -208,3 +209,19 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
         F.count_distinct(_day()).alias("active_days"),
         epoch_millis_to_ts(F.min("ts")).alias("first_play"),
         epoch_millis_to_ts(F.max("ts")).alias("last_play"))
+
+
+def listener_retention(events: DataFrame) -> DataFrame:
+    """Of the listeners whose first play was in a week (``cohort_week``, its Monday), how many play
+    ``weeks_since`` weeks later, and their share of that week's starters.
+
+    A listener's distinct weeks are gathered in one shuffle; there are only as many as the log has.
+    """
+    week = F.date_trunc("week", epoch_millis_to_ts("ts")).cast("date")
+    weeks = (plays(events).select(digits_to_int("userId").alias("user_id"), week.alias("week"))
+             .where("user_id is not null").groupBy("user_id").agg(F.collect_set("week").alias("weeks")))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    since = (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    counts = active.groupBy("cohort_week", since).agg(F.count("*").alias("listeners"))
+    starters = F.first("listeners").over(Window.partitionBy("cohort_week").orderBy("weeks_since"))
+    return counts.withColumn("share", F.col("listeners") / starters)

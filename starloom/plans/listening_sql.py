@@ -92,3 +92,12 @@ FROM (SELECT *, lag(level) OVER (PARTITION BY user_id
             FROM (SELECT DISTINCT * FROM plays) d) p
       WHERE user_id IS NOT NULL) q
 WHERE prev IS NOT NULL AND prev <> level GROUP BY 1, 2, 3, 4"""
+
+LISTENER_RETENTION_SQL = _PLAYS + f"""
+, active AS (SELECT DISTINCT {UID} AS user_id, CAST(date_trunc('week', {TS_MS}) AS DATE) AS week
+             FROM plays WHERE {UID} IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY 1),
+starters AS (SELECT cohort_week, count(*) AS n FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since,
+       count(*) AS listeners, count(*) / any_value(n) AS share
+FROM active JOIN cohorts USING (user_id) JOIN starters USING (cohort_week) GROUP BY 1, 2"""

@@ -118,3 +118,16 @@ SELECT {TS_MS} AS start_time, {UID} AS user_id, p.level, s.song_id, s.artist_id,
 FROM (SELECT * FROM staged WHERE page = 'NextSong') p
 JOIN song_catalogue s
   ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration"""
+
+ERASE_LISTENERS_SQL = _BASE + f"""
+, erased AS (SELECT DISTINCT {UID} AS user_id FROM listen_events
+             WHERE auth = 'Cancelled' AND {UID} IS NOT NULL),
+profiles AS (SELECT DISTINCT {UID} AS user_id, firstName, lastName, gender, level FROM plays),
+stored AS (SELECT {UID} AS user_id FROM plays p
+           JOIN (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue) s
+             ON p.song = s.title AND p.length = s.duration
+           JOIN (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,
+                        artist_longitude FROM song_catalogue) a ON p.artist = a.artist_name)
+SELECT user_id, (SELECT count(*) FROM profiles p WHERE p.user_id = e.user_id) AS profile_rows,
+       (SELECT count(*) FROM stored s WHERE s.user_id = e.user_id) AS plays
+FROM erased e"""

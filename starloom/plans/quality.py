@@ -170,15 +170,25 @@ def constraint_checks(star_tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def length_checks(df: DataFrame, table: str, limits: dict[str, int]) -> DataFrame:
-    """Declared text length limits as violation counts: rows whose value is longer than the
-    column's limit (NULL passes). One aggregate for all columns of the table."""
-    agg = df.agg(*[F.count_if(F.length(F.col(c)) > n).alias(f"_n{i}")
-                   for i, (c, n) in enumerate(limits.items())])
-    return union_all([agg.select(F.lit("max_length").alias("constraint_type"),
-                                 F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                 F.col(f"_n{i}").cast("long").alias("violations"))
-                      for i, c in enumerate(limits)])
+# Text columns of the warehouse's staging tables, by the input they are staged from.
+STAGED_TEXT = {
+    "staging_events": ["artist", "auth", "firstName", "gender", "lastName", "level", "location",
+                       "method", "page", "song", "userAgent"],
+    "staging_songs": ["artist_id", "artist_name", "artist_location", "song_id", "title"],
+}
+STAGED_TEXT_BYTES = 256
+
+
+def text_limits(rows: DataFrame, table: str, columns: Sequence[str], max_bytes: int) -> DataFrame:
+    """One row per text column: the bytes of its longest value, and how many rows are longer than
+    ``max_bytes``. A missing value never is. One aggregate covers all columns."""
+    size = {c: F.octet_length(F.col(c)) for c in columns}
+    measured = F.array(*(F.struct(
+        F.lit(table).alias("table_name"), F.lit(c.lower()).alias("column_name"),
+        F.lit(max_bytes).alias("max_bytes"),
+        F.coalesce(F.max(size[c]), F.lit(0)).alias("longest_bytes"),
+        F.count_if(size[c] > max_bytes).alias("violations")) for c in columns))
+    return rows.agg(measured.alias("measured")).select(F.inline("measured"))
 
 
 # Checks of the scheduled refresh: (name, SQL over the star's tables, expected first cell).

@@ -50,3 +50,19 @@ UNION ALL
 SELECT 'songplays_null_time', count(*), 0, count(*) = 0 FROM scheduled_fact
 WHERE start_time IS NULL
 HAVING (SELECT count(*) FROM users WHERE user_id IS NULL) = 0"""
+
+
+def _text_limit(table: str, source: str, column: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column.lower()}' AS column_name, 256 AS max_bytes,
+       coalesce(max(strlen({column})), 0) AS longest_bytes,
+       count(*) FILTER (strlen({column}) > 256) AS violations
+FROM {source}"""
+
+
+CHECK_TEXT_LIMITS_SQL = " UNION ALL ".join(
+    [_text_limit("staging_events", "listen_events", c) for c in (
+        "artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page",
+        "song", "userAgent")]
+    + [_text_limit("staging_songs", "song_catalogue", c) for c in (
+        "artist_id", "artist_name", "artist_location", "song_id", "title")])

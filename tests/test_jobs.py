@@ -66,6 +66,11 @@ CASES = [
     (music.plays_by_level_month, listening_sql.PLAYS_BY_LEVEL_MONTH_SQL),
     (music.user_activity_summary, listening_sql.USER_ACTIVITY_SUMMARY_SQL),
     (music.level_changes_by_month, listening_sql.LEVEL_CHANGES_BY_MONTH_SQL),
+    (music.listener_retention, listening_sql.LISTENER_RETENTION_SQL),
+    (music.erase_listeners, music_sql.ERASE_LISTENERS_SQL),
+    (arrivals.visitors_present_by_day, arrivals_sql.VISITORS_PRESENT_BY_DAY_SQL),
+    (arrivals.arrivals_cube, arrivals_sql.ARRIVALS_CUBE_SQL),
+    (quality.check_text_limits, quality_sql.CHECK_TEXT_LIMITS_SQL),
     (music.late_rows_by_lag, catalogue_sql.LATE_ROWS_BY_LAG_SQL),
     (music.artist_variants, catalogue_sql.ARTIST_VARIANTS_SQL),
     (music.song_twins, catalogue_sql.SONG_TWINS_SQL),
@@ -156,7 +161,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "fact_arrivals", "rejected_arrivals", "arrivals_by_mode", "busiest_port", "dim_users_current",
     "fact_plays_scheduled", "session_history", "user_history", "user_level_history",
     "log_file_health", "upsert_user_level", "upsert_replace_latest", "check_foreign_keys",
-    "check_constraints", "artist_variants", "song_twins", "dim_airports", "dim_states"}]
+    "check_constraints", "artist_variants", "song_twins", "dim_airports", "dim_states", "listener_retention",
+    "erase_listeners", "visitors_present_by_day", "arrivals_cube", "check_text_limits"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])

@@ -11,7 +11,7 @@ from starloom.operators import (
     top_k_per_group, upsert_columns, upsert_replace,
 )
 from starloom.operators.checks import missing_keys
-from starloom.plans.quality import constraint_checks, length_checks
+from starloom.plans.quality import constraint_checks, text_limits
 
 
 def rows(df, *cols):
@@ -135,8 +135,9 @@ def test_constraints_null_foreign_key_passes(spark):
 
 
 def test_length_limits_count_longer_values(spark):
-    df = spark.createDataFrame([("abc", "x"), ("abcdef", None), (None, "yy")],
-                               "a string, b string")
-    checks = length_checks(df, "t", {"a": 3, "b": 1})
-    got = {r.column_name: r.violations for r in checks.collect()}
-    assert got == {"a": 1, "b": 1}
+    df = spark.createDataFrame([("abc", "é", None), ("abcdef", None, None), (None, "y ", None)],
+                               "a string, B string, c string")
+    checks = text_limits(df, "t", ["a", "B", "c"], 3)
+    assert {tuple(r) for r in checks.collect()} == {
+        ("t", "a", 3, 6, 1), ("t", "b", 3, 2, 0), ("t", "c", 3, 0, 0)}
+    assert [r.violations for r in text_limits(df, "t", ["B"], 1).collect()] == [2]
