@@ -8,8 +8,9 @@ work small without losing a link:
   leader, a set with which it shares most of a small sketch. Sets that this links are one group,
   whose members' links with each other follow from the leader's and are never computed; after
   that, only index lists that hold sets of different groups are searched.
-- These lists are divided into blocks by the number of n-grams that a set has from that position
-  on. A set looks only into blocks whose sets can still share enough with it.
+- Each list is divided by the position that the n-gram has in a set, and by the set's size. A set
+  looks only for smaller ones, and similar smaller sets share one of their very first n-grams. So it
+  skips the entries at later positions, which are most of a list that many copies share.
 
 Equal sets are one set throughout. N-grams that are frequent in the corpus come last in the
 order, so that passages which many documents share don't fill the index. N-grams and sets are
@@ -39,7 +40,7 @@ SLICE_BYTES = 3_000_000
 SET_SCHEMA = f"doc_id long, set_id long, n_shingles long, sketch array<long>, {slot_counts.BLOCK_SCHEMA}"
 HEAD_SCHEMA = "set_id long, size long, head array<long>"
 PACKED_SCHEMA = "part long, grams array<long>, groups array<long>"
-ENTRY_SCHEMA = "gram long, set_id long, size long, room long"
+ENTRY_SCHEMA = "gram long, set_id long, size long, room long, early boolean"
 SKETCH_BITS = 4  # a sketch has 2^4 n-grams
 PART_GRAMS = 400_000
 PACKED_SETS = 2_000
@@ -58,6 +59,11 @@ class Similarity:
         """How many n-grams of a set must be in the index."""
         return size - -(-size * self.percent // 100) + 1
 
+    def first_of_smaller(self, size: np.ndarray) -> np.ndarray:
+        """How many of these must be there to be found by sets that are at least as large: both then
+        share at least ``2 * percent`` of ``100 + percent`` parts of the smaller one."""
+        return size - -(-2 * size * self.percent // (100 + self.percent)) + 1
+
     def enough(self, shared: str = "shared") -> str:
         """SQL: whether so many shared n-grams link sets of ``a_size`` and ``b_size``."""
         return f"100 * ({shared}) >= {self.percent} * (a_size + b_size - ({shared}))"
@@ -293,12 +299,13 @@ def _other_pairs(index: DataFrame, mixed: DataFrame, groups: DataFrame,
     its own size and, for smaller sets, the one below.
     """
     ratio = similarity.percent / 100
-    entries = index.mapInArrow(_entries_in(slot_counts.count_values(mixed) > 0), ENTRY_SCHEMA)
+    entries = index.mapInArrow(
+        _entries_in(slot_counts.count_values(mixed) > 0, similarity), ENTRY_SCHEMA)
     entries = (entries.join(mixed, "gram").dropDuplicates(["gram", "set_id"])
                .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("group", F.coalesce("component", "set_id")))
     block = F.floor(F.log(F.col("size")) / -float(np.log(ratio)))
-    listed = entries.withColumn("block", block)
+    listed = entries.where("early").withColumn("block", block)
     looking = entries.withColumn("block", F.explode(F.array(block, block - 1)))
     a, b = looking.alias("a"), listed.alias("b")
     room = "least(a.room, b.room)"
@@ -311,9 +318,9 @@ def _other_pairs(index: DataFrame, mixed: DataFrame, groups: DataFrame,
         F.first("b.size").alias("b_size")).where(similarity.enough()).select("a", "b")
 
 
-def _entries_in(present: np.ndarray) -> Callable:
+def _entries_in(present: np.ndarray, similarity: Similarity) -> Callable:
     """Index entries of n-grams whose slots are present. ``room``: n-grams that the set has from
-    this one on."""
+    this one on; ``early``: whether larger sets must look for it."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heads = batch.column("head")
@@ -323,8 +330,9 @@ def _entries_in(present: np.ndarray) -> Callable:
             chosen = np.flatnonzero(present[slot_counts.slot(grams)])
             sets, sizes = (batch.column(x).to_numpy()[row[chosen]] for x in ("set_id", "size"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (grams[chosen], sets, sizes, sizes - place[chosen])],
-                names=["gram", "set_id", "size", "room"])
+                [pa.array(x) for x in (grams[chosen], sets, sizes, sizes - place[chosen],
+                                       place[chosen] < similarity.first_of_smaller(sizes))],
+                names=["gram", "set_id", "size", "room", "early"])
     return select
 
 

@@ -38,6 +38,7 @@ SEEK_ENTRY = np.dtype([("packed", "<u4"), ("raw", "<u4"), ("checksum", "<u4")])
 SEEK_FOOTER = struct.Struct("<IBI")
 HAS_CHECKSUMS = 0x80
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("tokens", "<i8")])
+NO_ID = np.iinfo(np.int64).min  # stands for a missing id
 FILE_SCHEMA = "part long, path string, documents long, tokens long"
 
 
@@ -49,7 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: bytes, end_i
     Documents are in ascending id order within and across the returned files (rows of ``path``,
     ``documents``, ``tokens``, and ``start``: tokens in the files before). Null and empty texts
     are the end id alone. ``files`` defaults to the session's number of shuffle partitions;
-    parts without documents write none. ``folder`` must be one that all executors share.
+    parts without documents write none. Rows may repeat; those without an id come first. ``folder`` must be one that all executors share.
     """
     rows = id_and_text(docs, id_column, text_column)
     files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -105,7 +106,7 @@ def read_documents(path: str, wanted: set[int] | None = None) -> Iterator[tuple[
                 ids = np.split(np.frombuffer(raw, "<u4"), np.cumsum(docs["tokens"])[:-1])
                 for doc_id, own in zip(docs["doc_id"].tolist(), ids, strict=True):
                     if wanted is None or doc_id in wanted:
-                        yield doc_id, own
+                        yield None if doc_id == NO_ID else doc_id, own
             first = last
 
 
@@ -120,20 +121,29 @@ class TokenFile:
         self._frame_tokens = frame_tokens
         self._waiting: list[np.ndarray] = []
         self._held, self._frames = 0, []
-        self._index: list[tuple[int, int]] = []
-
-    def add(self, doc_id: int, ids: np.ndarray) -> None:
-        self._waiting.append(ids)
-        self._index.append((doc_id, len(ids)))
-        self._held += len(ids)
-        if self._held >= self._frame_tokens:
-            self._end_frame()
+        self._index: list[np.ndarray] = [np.empty(0, INDEX_ENTRY)]
+
+    def add(self, doc_ids: np.ndarray, ids: np.ndarray, tokens: np.ndarray) -> None:
+        """Adds documents, whose tokens follow each other in ``ids``. A frame ends with the document
+        that fills it."""
+        index = np.empty(len(doc_ids), INDEX_ENTRY)
+        index["doc_id"], index["tokens"] = doc_ids, tokens
+        self._index.append(index)
+        ends, begin = np.cumsum(tokens), 0
+        while begin < len(ids):
+            last = np.searchsorted(ends, begin + self._frame_tokens - self._held)
+            end = int(ends[min(last, len(ends) - 1)])
+            self._waiting.append(ids[begin:end])
+            self._held += end - begin
+            if self._held >= self._frame_tokens:
+                self._end_frame()
+            begin = end
 
     def close(self) -> tuple[int, int]:
         """Writes the tables; the numbers of documents and tokens."""
         if self._held:
             self._end_frame()
-        index = np.array(self._index, INDEX_ENTRY)
+        index = np.concatenate(self._index)
         self._skippable(INDEX_FRAME, zstandard.ZstdCompressor().compress(index.tobytes()))
         frames = np.array(self._frames, SEEK_ENTRY)
         footer = SEEK_FOOTER.pack(len(frames), HAS_CHECKSUMS, SEEK_MAGIC)
@@ -186,9 +196,9 @@ def _writer(folder: str, tokenizer_file: bytes, end_id: int) -> Callable:
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             file = file or TokenFile(path)
             ids, ends = words.encode(batch.column("text"))
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), np.split(ids, ends[:-1]),
-                                   strict=True):
-                file.add(doc_id, np.append(own, np.uint32(end_id)))
+            ids = np.insert(ids, ends, end_id)
+            file.add(batch.column("doc_id").fill_null(NO_ID).to_numpy(),
+                     ids, np.diff(ends, prepend=0) + 1)
         if file:
             documents, tokens = file.close()
             yield pa.RecordBatch.from_pylist([

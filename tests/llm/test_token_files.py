@@ -30,6 +30,16 @@ def test_files_hold_all_documents_in_order(spark, docs, texts, vocabulary, tmp_p
     assert stored == list(texts)
 
 
+def test_repeated_rows_and_missing_ids(spark, vocabulary, tmp_path):
+    rows = [(None, "one"), (3, "one two"), (3, "one two"), (None, None)]
+    files = write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path),
+                              vocabulary, end_id=2, files=2)
+    found = read_token_counts(spark, files).orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None, None, 3, 3]
+    assert sum(row.n_tokens for row in found[:3]) == found[3].start
+    assert found[2][2:] == found[3][2:]
+
+
 def test_no_documents(spark, docs, vocabulary, tmp_path):
     files = write_token_files(docs.limit(0), str(tmp_path), vocabulary, end_id=2)
     assert files == [] and read_token_counts(spark, files).count() == 0
@@ -39,8 +49,8 @@ def test_reads_only_wanted_frames(tmp_path):
     path = str(tmp_path / "one.tokens")
     file = TokenFile(path, frame_tokens=10)
     own = {i: np.arange(i, 2 * i + 1, dtype=np.uint32) for i in range(20)}
-    for doc_id, ids in own.items():
-        file.add(doc_id, ids)
+    for some in (range(7), range(7, 20)):
+        file.add(np.array(some), np.concatenate([own[i] for i in some]), np.array([i + 1 for i in some]))
     assert file.close() == (20, sum(map(len, own.values())))
     found = dict(read_documents(path, {3, 17}))
     assert {i: ids.tolist() for i, ids in found.items()} == {i: own[i].tolist() for i in (3, 17)}
