@@ -118,18 +118,22 @@ def listen_history(spark: SparkSession, root: str) -> DataFrame:
 
 def session_item_lookup(spark: SparkSession, root: str, session_id: int | None = None,
                         item: int = 4) -> DataFrame:
-    return history.session_item_lookup(history.session_history(_extract(spark, root)),
-                                       session_id, item)
+    """One place of a session, looked up in the table stored by session."""
+    return history.session_item_lookup(session_history(spark, root), session_id, item)
 
 
 def user_session_playlist(spark: SparkSession, root: str, user_id: int | None = None,
                           session_id: int | None = None) -> DataFrame:
-    return history.user_session_playlist(history.user_history(_extract(spark, root)),
-                                         user_id, session_id)
+    """One user's session, looked up in a table stored by session only: readers find the files of a
+    key with a single column."""
+    plays = stored_clustered(history.user_history(_extract(spark, root)), "user_sessions",
+                             ["session_id"], ["user_id", "item_in_session"])
+    return history.user_session_playlist(plays, user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    return history.song_listeners(history.listen_history(_extract(spark, root)), title)
+    """One song's listeners, looked up in the table stored by song."""
+    return history.song_listeners(listen_history(spark, root), title)
 
 
 # ---- listening reports ----

@@ -93,3 +93,11 @@ def test_stored_layouts(spark, small_root):
         assert files and all("/year=" in file and "/month=" in file for file in files)
     by_session = music.session_history(spark, small_root).groupBy("session_id").count()
     assert "Exchange" not in formatted(by_session)
+
+
+def test_lookups_open_only_the_files_of_their_key(spark, small_root):
+    """Without this setting, plans don't tell how many buckets they read."""
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    for lookup in (music.session_item_lookup, music.user_session_playlist, music.song_listeners):
+        assert "SelectedBucketsCount: 1 out of 4" in formatted(lookup(spark, small_root))
+    spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
