@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
-    byte_pairs, chat_format, fingerprints, language_model, lexical_search, ngram_join, packing,
-    quality_classifier, quality_rules, token_counts, token_files, vector_search, whitening,
+    adaptive_scan, byte_pairs, chat_format, fingerprints, language_model, lexical_search, ngram_join, packing,
+    quality_classifier, quality_rules, token_counts, token_files, whitening,
 )
 from starloom.llm.vocabulary import vocabulary_file
 from starloom.session import scratch_path
@@ -70,8 +70,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 nearest vectors of every twentieth one, by inner product."""
-    return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+    """The 20 nearest vectors found for every twentieth one, by inner product."""
+    return adaptive_scan.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
 
 
 def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:

@@ -24,10 +24,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, part_rows: int = 50_00
 
     Queries are the rows for which ``is_query`` holds; a query isn't its own candidate. Of equal
     scores, the smaller id comes first. Vectors that are null or zero, that hold null or
-    non-finite components, or that are shorter than the longest ones take no part. One task
-    compares about ``part_rows`` vectors with as many queries at most.
+    non-finite components, that are shorter than the longest ones or that lack an id take no part.
+    Repeated rows are candidates each, but one query. One task compares about ``part_rows`` vectors
+    with as many queries at most.
     """
-    usable = _usable(vectors, id_column, vector_column, is_query)
+    usable = usable_vectors(vectors, id_column, vector_column, is_query)
     rows, asked = usable.agg(F.count("*"), F.count_if("is_query")).first()
     parts, query_parts = max(LEAST_PARTS, -(-rows // part_rows)), max(1, -(-asked // part_rows))
 
@@ -38,7 +39,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, part_rows: int = 50_00
                             F.explode(every).alias(other), "vec_id", "vector")
 
     candidates = dealt(usable, "part", parts, "query_part", query_parts)
-    queries = dealt(usable.where("is_query"), "query_part", query_parts, "part", parts)
+    queries = dealt(distinct_queries(usable), "query_part", query_parts, "part", parts)
     found = (candidates.groupBy("part", "query_part").cogroup(queries.groupBy("part", "query_part"))
              .applyInArrow(_scanner(k), FOUND_SCHEMA))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -46,19 +47,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, part_rows: int = 50_00
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _usable(vectors: DataFrame, id_column: str, vector_column: str, is_query: Column) -> DataFrame:
+def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str, is_query: Column) -> DataFrame:
     """Vectors that take part, as ``vec_id``, ``is_query`` and ``vector`` of doubles."""
     rows = vectors.select(vectors[id_column].cast("long").alias("vec_id"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query"),
                           vectors[vector_column].cast("array<double>").alias("vector"))
     finite = ("exists(vector, x -> x != 0) and forall(vector, x -> x is not null and not isnan(x)"
               " and abs(x) < double('infinity'))")
-    rows = rows.where(finite)
+    rows = rows.where(finite).where("vec_id is not null")
     size = rows.agg(F.max(F.size("vector"))).first()[0]
     return rows.where(F.size("vector") == F.lit(size))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def distinct_queries(usable: DataFrame) -> DataFrame:
+    """The queries, each id once."""
+    return usable.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
@@ -69,8 +75,8 @@ def _scanner(k: int) -> Callable:
     def scan(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, np.ndarray, np.ndarray]] = []
         if candidates.num_rows and queries.num_rows:
-            ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
-            query_ids, wanted = queries["vec_id"].to_pylist(), _matrix(queries["vector"])
+            ids, vectors = candidates["vec_id"].to_numpy(), as_matrix(candidates["vector"])
+            query_ids, wanted = queries["vec_id"].to_pylist(), as_matrix(queries["vector"])
             kept = min(k + 1, len(ids))  # the query may be among them
             # Products of matrices round differently from row to row; this is more than they can differ.
             rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.sqrt(np.square(vectors).sum(1).max())
