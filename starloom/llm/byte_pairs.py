@@ -21,7 +21,7 @@ from starloom.llm.arrow_rows import id_and_text
 from starloom.llm.vocabulary import SPLIT_PATTERN, rank_encoding
 
 Batches = Iterator[pa.RecordBatch]
-CHUNK_SCHEMA = "doc_id long, chunk long, text string"
+CHUNK_SCHEMA = "row long, doc_id long, chunk long, text string"
 SEAM_SCHEMA = f"{CHUNK_SCHEMA}, head array<long>, tail array<long>"
 IDS_SCHEMA = "doc_id long, ids binary"
 PRE_TOKEN = regex.compile(SPLIT_PATTERN)
@@ -33,19 +33,19 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id
                      overlap_chars: int = 1_024) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``ids`` (little-endian unsigned 32-bit).
 
-    One row for each input row; null and empty texts have no ids. ``doc_id`` must be unique for
-    texts longer than ``chunk_chars``, whose pieces meet again by it.
+    One row for each input row; null and empty texts have no ids. Rows may repeat and lack ids: the
+    pieces of a long text meet again by the row's place in the table.
     """
     rows = id_and_text(docs, id_column, text_column)
     in_one_chunk = F.length("text") <= chunk_chars
     short = rows.where(in_one_chunk).mapInArrow(_encoder(rank_file), IDS_SCHEMA)
-    chunks = (rows.where(~in_one_chunk)
+    chunks = (rows.select(F.monotonically_increasing_id().alias("row"), "*").where(~in_one_chunk)
               .mapInArrow(_cutter(chunk_chars, overlap_chars), CHUNK_SCHEMA)
-              .repartition("doc_id", "chunk"))
+              .repartition("row", "chunk"))
     pieces = (stitched_pieces(chunks, chunk_chars, overlap_chars)
-              .repartition("doc_id", "piece")
-              .mapInArrow(_encoder(rank_file), "doc_id long, piece long, ids binary"))
-    return short.union(pieces.groupBy("doc_id").applyInArrow(_joined_ids, IDS_SCHEMA))
+              .repartition("row", "piece")
+              .mapInArrow(_encoder(rank_file), "row long, doc_id long, piece long, ids binary"))
+    return short.union(pieces.groupBy("row").applyInArrow(_joined_ids, IDS_SCHEMA))
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -69,13 +69,13 @@ def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
 
 
 def stitched_pieces(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """Texts' pieces (``doc_id``, ``piece``, ``text``) cut where neighbouring chunks agree.
+    """Texts' pieces (``row``, ``doc_id``, ``piece``, ``text``) cut where neighbouring chunks agree.
 
     Where two chunks never agree within their overlap (a word or run of symbols longer than
     that), the rest of the text stays one piece.
     """
     seams = chunks.mapInArrow(_pre_tokeniser(chunk_chars, overlap_chars), SEAM_SCHEMA)
-    in_order = Window.partitionBy("doc_id").orderBy("chunk")
+    in_order = Window.partitionBy("row").orderBy("chunk")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     agreed = F.array_min(F.array_intersect(F.lag("tail").over(in_order), "head"))
     starts = (seams
@@ -89,8 +89,8 @@ def stitched_pieces(chunks: DataFrame, chunk_chars: int, overlap_chars: int) ->
     text = F.expr(f"substring(text, cast(begin - chunk * {chunk_chars} + 1 as int),"
                   " cast(coalesce(end - begin, length(text)) as int))")
     parts = F.sort_array(F.collect_list(F.struct("chunk", text.alias("text"))))
-    return (spans.groupBy("doc_id", "piece").agg(parts.alias("parts"))
-            .select("doc_id", "piece", F.concat_ws("", "parts.text").alias("text")))
+    return (spans.groupBy("row", "doc_id", "piece").agg(parts.alias("parts"))
+            .select("row", "doc_id", "piece", F.concat_ws("", "parts.text").alias("text")))
 
 
 def boundaries(text: str, at_end: bool) -> list[int]:
@@ -107,13 +107,13 @@ def boundaries(text: str, at_end: bool) -> list[int]:
 def _cutter(chunk_chars: int, overlap_chars: int) -> Callable[[Batches], Batches]:
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 starts = range(0, len(text), chunk_chars)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([doc_id] * len(starts), pa.int64()),
+                    *(pa.array([x] * len(starts), pa.int64()) for x in (row, doc_id)),
                     pa.array(range(len(starts)), pa.int64()),
                     pa.array([text[s:s + chunk_chars + overlap_chars] for s in starts])],
-                    names=["doc_id", "chunk", "text"])
+                    names=["row", "doc_id", "chunk", "text"])
     return cut
 
 
@@ -132,7 +132,7 @@ def _pre_tokeniser(chunk_chars: int, overlap_chars: int) -> Callable[[Batches],
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(heads, kind), pa.array(tails, kind)],
-                names=["doc_id", "chunk", "text", "head", "tail"])
+                names=["row", "doc_id", "chunk", "text", "head", "tail"])
     return find
 
 

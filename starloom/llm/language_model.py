@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ SLICE_BYTES = 8_000_000
 END = 1  # the hash that stands for the end of a text
 COUNT_SCHEMA = "word long, ending int, n long"
 WEIGHT_SCHEMA = "weights binary, tokens long"
-SCORE_SCHEMA = ("doc_id long, n_tokens long, n_known long, base double, score double,"
+SCORE_SCHEMA = ("row long, doc_id long, n_tokens long, n_known long, base double, score double,"
                 " rare array<long>")
 
 
@@ -76,7 +77,7 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Se
 
     Words lie between ASCII white space, with A-Z lowered; an end follows, also in null and empty
     texts. The model learns from documents for which ``learn_from`` (over ``doc_id``) holds.
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
+    Each row is scored by itself, so rows may repeat and lack ids. Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (by counts plus one alone) and ``score`` (by the network).
     """
     spark, rows = docs.sparkSession, id_and_text(docs, id_column, text_column)
@@ -89,11 +90,11 @@ def score_documents(docs: DataFrame, learn_from: Column, settings: Settings = Se
 
     rows.mapInArrow(_scorer(vocabulary, weights), SCORE_SCHEMA).write.parquet(f"{folder}/scores")
     scored = spark.read.schema(SCORE_SCHEMA).parquet(f"{folder}/scores")
-    rare = scored.select("doc_id", F.explode("rare").alias("word"))
-    outside = (rare.join(counts.select("word", "n"), "word").groupBy("doc_id")
+    rare = scored.select("row", F.explode("rare").alias("word"))
+    outside = (rare.join(counts.select("word", "n"), "word").groupBy("row")
                .agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("*").alias("seen")))
     logs, seen = F.coalesce("logs", F.lit(0.0)), F.coalesce("seen", F.lit(0))
-    return scored.join(outside, "doc_id", "left").select(
+    return scored.join(outside, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + seen).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + logs).alias("base_score"), (F.col("score") + logs).alias("score"))
@@ -152,9 +153,10 @@ def _vocabulary(counts: DataFrame, settings: Settings) -> Vocabulary:
 def _learn(training: DataFrame, vocabulary: Vocabulary, settings: Settings) -> Parameters:
     """A start from few documents, then all tasks' mean."""
     first = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.start_documents)
-    start = _mean(first.repartition(1).mapInArrow(_learner(vocabulary, None), WEIGHT_SCHEMA), None)
+    start = _mean(first.repartition(1).mapInArrow(_learner(vocabulary, None), WEIGHT_SCHEMA), None,
+                  settings.shape)
     learned = training.mapInArrow(_learner(vocabulary, start), WEIGHT_SCHEMA)
-    return _mean(learned, start) or Network(settings.shape, 0).parameters
+    return _mean(learned, start, settings.shape) or Network(settings.shape, 0).parameters
 
 
 def _learner(vocabulary: Vocabulary, start: Parameters | None) -> Callable:
@@ -174,7 +176,7 @@ def _learner(vocabulary: Vocabulary, start: Parameters | None) -> Callable:
     return learn
 
 
-def _mean(learned: DataFrame, start: Parameters | None) -> Parameters | None:
+def _mean(learned: DataFrame, start: Parameters | None, shape: Shape) -> Parameters | None:
     """The mean of networks, weighted by their tokens; summed in a few tasks first."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = 0.0, 0
@@ -193,7 +195,7 @@ def _mean(learned: DataFrame, start: Parameters | None) -> Parameters | None:
     tokens = sum(row.tokens for row in rows)
     flat = sum(np.frombuffer(bytes(row.weights), np.float32) * (row.tokens / tokens) for row in rows)
     found, place = {}, 0
-    for name, x in Network(Settings().shape, 0).parameters.items():
+    for name, x in Network(shape, 0).parameters.items():
         found[name] = flat[place:place + x.size].reshape(x.shape).astype(np.float32)
         place += x.size
     return found
@@ -206,6 +208,7 @@ def _scorer(vocabulary: Vocabulary, weights: Parameters) -> Callable:
         outside = shape.classes * shape.class_size
         of_all = math.log10(vocabulary.tokens + vocabulary.distinct + 1)
         of_group = np.log10(vocabulary.group_sizes + 1)
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             hashes, endings, codes, ends = _words(batch.column("text"), shape.single)
             symbols, counts = vocabulary.look_up(hashes, endings)
@@ -220,8 +223,9 @@ def _scorer(vocabulary: Vocabulary, weights: Parameters) -> Callable:
             rare = counts[codes] < 0
             rare_ends = np.concatenate([[0], np.cumsum(rare)[ends - 1]]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(by_text((counts > 0).astype(np.int64))),
+                [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), pa.array(sizes), pa.array(by_text((counts > 0).astype(np.int64))),
                  pa.array(by_text(logs) - sizes * of_all), pa.array(by_text(by_count) + likelihood),
                  pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[codes[rare]]))],
-                names=["doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+                names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "rare"])
+            row += batch.num_rows
     return score

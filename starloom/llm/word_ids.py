@@ -122,7 +122,6 @@ class WordIds:
         self._kept = _joined(self._kept, take(encoded, np.arange(len(room))))
 
         ids, sizes = take(known, place[codes])
-        # Arrow keeps freed memory for itself, which a worker's next tasks may need elsewhere.
         pa.default_memory_pool().release_unused()
         return ids, np.concatenate([[0], np.cumsum(sizes)])[ends]
 

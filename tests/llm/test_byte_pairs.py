@@ -44,6 +44,15 @@ def test_decoding_returns_the_text(docs, texts, ranks):
     assert decoded == {i: (text or "").encode() for i, text in texts.items()}
 
 
+def test_repeated_long_rows_and_missing_ids(spark, ranks):
+    rows = [(1, "long text " * 40), (1, "long text " * 40), (1, "other text " * 50), (None, "no id " * 60)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = encode_documents(docs, ranks, chunk_chars=100, overlap_chars=30).collect()
+    encoding = rank_encoding(ranks)
+    assert sorted((row.doc_id or 0, np.frombuffer(row.ids, "<u4").tolist()) for row in found) == sorted(
+        (i or 0, encoding.encode_ordinary(text)) for i, text in rows)
+
+
 def test_digests(docs, texts, ranks):
     encoding = rank_encoding(ranks)
     for row in token_digests(docs, ranks).collect():

@@ -90,6 +90,20 @@ def test_counts(spark):
         assert row.score < 0
 
 
+def test_repeated_rows_and_missing_ids_score_like_others(spark):
+    """With few common words, so that most are counted apart; and with a network of another shape."""
+    rows = [(i, "a b c d " * 3 + f"w{i}") for i in range(50)]
+    rows += [(7, rows[7][1]), (None, rows[7][1]), (None, "a e"), (8, "b f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    settings = Settings(common=3, shape=SMALL)
+    found: dict = {}
+    for row in score_documents(docs, F.lit(True), settings).collect():
+        found.setdefault((row.doc_id, row.n_tokens), []).append((row.n_known, round(row.base_score, 9)))
+    assert sum(map(len, found.values())) == len(rows)
+    assert len(found[7, 14]) == 2 and {*found[7, 14], *found[None, 14]} == {found[7, 14][0]}
+    assert all(known == tokens for (_, tokens), own in found.items() for known, _ in own)
+
+
 def test_held_out_texts_are_likelier_than_by_counts(spark, mid_root):
     docs, held_out = spark.read.parquet(f"{mid_root}/documents.parquet"), F.col("doc_id") % 7 == 2
     scored = score_documents(docs, ~held_out).where(held_out)
