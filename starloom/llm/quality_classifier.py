@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrow_rows import id_and_text, slices
 from starloom.llm.word_ids import plain_words
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 1_000_000
 PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
 FEATURE_SCHEMA = "doc_id long, features array<int>, values array<float>"
 # Odd multipliers that mix a token's hash with that of the token before it.
