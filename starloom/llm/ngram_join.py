@@ -36,9 +36,9 @@ from starloom.llm.components import connected_components
 from starloom.llm.word_ids import plain_words
 from starloom.session import scratch_path
 
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 SET_SCHEMA = f"doc_id long, set_id long, n_shingles long, sketch array<long>, {slot_counts.BLOCK_SCHEMA}"
-HEAD_SCHEMA = "set_id long, size long, head array<long>"
+HEAD_SCHEMA = "set_id long, size long, may_be_led boolean, head array<long>"
 PACKED_SCHEMA = "part long, grams array<long>, groups array<long>"
 ENTRY_SCHEMA = "gram long, set_id long, size long, room long, early boolean"
 SKETCH_BITS = 4  # a sketch has 2^4 n-grams
@@ -94,7 +94,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(),
     connected_components(led).write.parquet(f"{folder}/groups")
     groups = spark.read.schema("node long, component long").parquet(f"{folder}/groups")
 
-    rows.mapInArrow(_indexer(similarity, _frequent(counts)), HEAD_SCHEMA).write.parquet(
+    may_be_led = slot_counts.count_values(groups.select("node")) > 0
+    rows.mapInArrow(_indexer(similarity, _frequent(counts), may_be_led), HEAD_SCHEMA).write.parquet(
         f"{folder}/index")
     index = spark.read.schema(HEAD_SCHEMA).parquet(f"{folder}/index")
     parts = 8 + int(counts.sum(dtype=np.int64)) * (100 - similarity.percent) // (100 * PART_GRAMS)
@@ -165,7 +166,7 @@ def _describer(similarity: Similarity) -> Callable:
         counts = np.zeros(1 << slot_counts.SLOT_BITS, np.int64)
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             sets = [*shingle_sets(batch.column("text"), similarity.words)]
-            counts += np.bincount(slot_counts.slot(np.concatenate(sets)), minlength=len(counts))
+            np.add.at(counts, slot_counts.slot(np.concatenate(sets)), 1)
             firsts = [np.unique(np.searchsorted(grams, ranges)) for grams in sets]
             sketches = [grams[at[at < len(grams)]].view(np.int64)
                         for grams, at in zip(sets, firsts, strict=True)]
@@ -197,8 +198,9 @@ def _frequent(counts: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(1, counts / usual)).astype(np.uint8)
 
 
-def _indexer(similarity: Similarity, frequent: np.ndarray) -> Callable:
-    """Each document's n-grams for the index, in order."""
+def _indexer(similarity: Similarity, frequent: np.ndarray, may_be_led: np.ndarray) -> Callable:
+    """Each document's n-grams for the index, in order. The slots of sets that are in a group tell
+    for most others that they aren't."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             sets = [x for x in shingle_sets(batch.column("text"), similarity.words) if len(x)]
@@ -209,7 +211,8 @@ def _indexer(similarity: Similarity, frequent: np.ndarray) -> Callable:
             hashes = np.array([_set_hash(x) for x in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array(heads, pa.list_(pa.int64()))], names=["set_id", "size", "head"])
+                 pa.array(may_be_led[slot_counts.slot(hashes)]), pa.array(heads, pa.list_(pa.int64()))],
+                names=["set_id", "size", "may_be_led", "head"])
     return index
 
 
@@ -240,9 +243,8 @@ def _mixed_grams(index: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
     Many n-grams travel in one row, and a task keeps two groups for each different n-gram, so long
     lists need no more memory than short ones.
     """
-    may_be_led = _may_be_in(groups.select("node"))
-    alone = index.where(~may_be_led("set_id")).select(F.col("set_id").alias("group"), "head")
-    led = index.where(may_be_led("set_id")).join(groups, index["set_id"] == groups["node"], "left")
+    alone = index.where("not may_be_led").select(F.col("set_id").alias("group"), "head")
+    led = index.where("may_be_led").join(groups, index["set_id"] == groups["node"], "left")
     led = led.select(F.coalesce("component", "set_id").alias("group"), "head")
     return (alone.union(led).mapInArrow(_packer(parts), PACKED_SCHEMA)
             .repartition(parts, "part").mapInArrow(_find_mixed, "gram long"))
@@ -367,9 +369,10 @@ def _shared(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity:
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
     # Most documents are in no pair; the slots tell for most of these, before any shuffle.
-    may_be_wanted = _may_be_in(distinct.join(wanted, "set_id").select("doc_id"))
+    may_be_wanted = slot_counts.count_values(
+        distinct.join(wanted, "set_id").select(F.coalesce("doc_id", F.lit(0)))) > 0
     schema = f"set_id long, size long, grams array<{kind}>"
-    (rows.where(may_be_wanted("doc_id")).mapInArrow(_set_maker(similarity, kind), schema)
+    (rows.mapInArrow(_set_maker(similarity, kind, may_be_wanted), schema)
      .write.parquet(f"{folder}/grams"))
     grams = spark.read.schema(schema).parquet(f"{folder}/grams")
     return (pairs.join(grams.toDF("a", "a_size", "a_grams"), "a")
@@ -378,10 +381,14 @@ def _shared(rows: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity:
                     F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")))
 
 
-def _set_maker(similarity: Similarity, kind: str) -> Callable:
-    """Each document's set: its hash, its size and its n-grams' hashes or their upper halves."""
+def _set_maker(similarity: Similarity, kind: str, wanted: np.ndarray) -> Callable:
+    """The sets of documents in wanted slots: hash, size, and n-grams' hashes or their upper halves."""
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column("doc_id").fill_null(0).to_numpy()
+        return batch.filter(pa.array(wanted[slot_counts.slot(ids)]))
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
+        for batch in (run for whole in batches for run in slices(choose(whole), "text", SLICE_BYTES)):
             sets = [*shingle_sets(batch.column("text"), similarity.words)]
             hashes = np.array([_set_hash(x) for x in sets], np.uint64).view(np.int64)
             grams = [(x >> np.uint64(32)).astype(np.uint32).view(np.int32) if kind == "int"
