@@ -52,6 +52,13 @@ def replace_partition(df: DataFrame, path: str, partition: dict[str, int]) -> No
     df.drop(*partition).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
+def replace_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Replace the partitions that ``df`` has rows for, once all new files are written. Every other
+    partition keeps its files."""
+    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
 def write_quoted_csv(df: DataFrame, path: str, files: int = 1) -> None:
     """Fully quoted UTF-8 CSV with a header, NULL written as an empty quoted field.
 
