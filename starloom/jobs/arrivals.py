@@ -3,19 +3,22 @@ records are stored and read back; the dimensions and reports are lazy."""
 
 from __future__ import annotations
 
+import logging
 from calendar import monthrange
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
-from starloom.jobs.storage import stored_by_month
+from starloom.jobs.storage import stored, stored_by_month
 from starloom.plans import arrival_reports as reports
 from starloom.plans import arrivals as star
-from starloom.plans import register
+from starloom.plans import anonymity, forecast, register
 from starloom.session import prepare, run_concurrently, scratch_path
 from starloom.sources import sinks
 
+log = logging.getLogger(__name__)
+
 
 def _src(spark: SparkSession, root: str) -> star.ArrivalSources:
     prepare(spark)
@@ -164,3 +167,28 @@ def arrivals_register_load(spark: SparkSession, root: str) -> DataFrame:
     star_tables = register.ArrivalsRegister(spark, src, scratch_path(spark, "register_star"))
     receipts = register.load_register(star_tables, register.register_files(src.arrivals))
     return spark.createDataFrame(receipts, register.RECEIPT_SCHEMA)
+
+
+def forecast_port_arrivals(spark: SparkSession, root: str, first: date = date(2016, 12, 1),
+                           last: date = date(2016, 12, 31)) -> DataFrame:
+    """Each port's expected arrivals on every day of a period, learned from those before it. Logs the
+    error beside that of repeating the last week."""
+    src = _src(spark, root)
+    before = star.fact_arrivals(src, (date.min, first - timedelta(days=1)))
+    found = stored(forecast.forecast_arrivals(before, first, last), "forecast")
+    arrived = star.fact_arrivals(src, (first, last))
+    repeated = forecast.forecast_arrivals(before, first, last, weeks=1, pull=0)
+    for name, rows in (("forecast", found), ("last week repeated", repeated)):
+        log.info("%s: %s", name, forecast.forecast_error(rows, arrived).first().asDict())
+    return found
+
+
+def anonymise_arrivals(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Arrivals in groups of at least ``k``, published as a table once every group's size is checked."""
+    src = _src(spark, root)
+    groups = stored(anonymity.anonymous_groups(star.fact_arrivals(src), star.dim_traveller(src.arrivals), k),
+                    "arrival_groups")
+    small = groups.where(groups["arrivals"] < k).count()
+    if small:
+        raise ValueError(f"{small} groups have fewer than {k} arrivals")
+    return stored(groups, "published_arrivals")

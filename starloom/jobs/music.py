@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import tables
-from starloom.jobs.storage import stored_by_month, stored_clustered
+from starloom.jobs.storage import stored, stored_by_month, stored_clustered
 from starloom.plans import catalogue as catalogue_reports
-from starloom.plans import erasure, history, listening, music, pipelines, recommendations
+from starloom.plans import (
+    erasure, history, listening, matching, music, pipelines, playback, recommendations, royalties,
+)
 from starloom.session import prepare, scratch_path
 
 log = logging.getLogger(__name__)
@@ -174,6 +177,35 @@ def top_songs_overall(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return listening.top_songs_overall(_events(spark, root), k)
 
 
+def peak_streams_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return playback.peak_streams_by_day(_events(spark, root))
+
+
+# ---- royalties and matching ----
+
+def royalty_statement(spark: SparkSession, root: str, pool: Decimal = Decimal("1000000.00")) -> DataFrame:
+    """Every month's pool shared among the artists; stored, and returned only if each month adds up."""
+    counts = stored(royalties.artist_plays(_events(spark, root), _catalogue(spark, root)), "artist_plays")
+    statement = stored(royalties.royalty_statement(counts, pool), "royalties")
+    wrong = royalties.wrong_totals(statement, pool).first()
+    if wrong:
+        raise ValueError(f"royalties of {wrong.year}-{wrong.month} add up to {wrong.paid}, not {pool}")
+    return statement
+
+
+def compare_music_stars(spark: SparkSession, root: str) -> DataFrame:
+    return matching.compare_music_stars(_events(spark, root), _catalogue(spark, root))
+
+
+def recover_unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the relational fact with recovered songs filled in; what was recovered."""
+    catalogue = _catalogue(spark, root)
+    matched = music.with_song(_events(spark, root), catalogue)
+    recovered = stored(matching.recoverable_plays(matched, catalogue), "recovered_plays")
+    stored(matching.repaired_plays(matched, recovered), "songplays")
+    return recovered
+
+
 # ---- input health ----
 
 def late_rows_by_lag(spark: SparkSession, root: str) -> DataFrame:

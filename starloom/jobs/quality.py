@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import tables
 from starloom.operators.checks import union_all
 from starloom.plans import arrivals as star
-from starloom.plans import music, quality
+from starloom.plans import music, profiles, quality
 from starloom.session import prepare, scratch_path, unique_name
 
 
@@ -69,3 +69,10 @@ def check_text_limits(spark: SparkSession, root: str) -> DataFrame:
     return union_all([quality.text_limits(inputs[name](spark, root), name, columns,
                                           quality.STAGED_TEXT_BYTES)
                       for name, columns in quality.STAGED_TEXT.items()])
+
+
+def profile_sources(spark: SparkSession, root: str) -> DataFrame:
+    """What each column of the ten raw tables holds, before a load."""
+    prepare(spark)
+    return profiles.profile_tables({name: tables.read_table(spark, root, name)
+                                    for name in tables.INPUT_SCHEMAS})

@@ -101,3 +101,16 @@ starters AS (SELECT cohort_week, count(*) AS n FROM cohorts GROUP BY 1)
 SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since,
        count(*) AS listeners, count(*) / any_value(n) AS share
 FROM active JOIN cohorts USING (user_id) JOIN starters USING (cohort_week) GROUP BY 1, 2"""
+
+PEAK_STREAMS_BY_DAY_SQL = _PLAYS + """
+, runs AS (SELECT ts AS s, ts + CAST(trunc(length) AS BIGINT) * 1000 AS e
+           FROM (SELECT DISTINCT * FROM plays) p WHERE trunc(length) >= 1),
+days AS (SELECT s, e, unnest(generate_series(s // 86400000, (e - 1) // 86400000)) AS d FROM runs),
+changes AS (SELECT d, greatest(s, d * 86400000) AS instant, 1 AS change FROM days
+            UNION ALL SELECT d, e, -1 FROM days),
+moments AS (SELECT d, instant, sum(sum(change)) OVER (PARTITION BY d ORDER BY instant) AS running
+            FROM changes GROUP BY d, instant)
+SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, CAST(running AS BIGINT) AS peak,
+       make_timestamp(instant * 1000) AS peak_at
+FROM (SELECT *, row_number() OVER (PARTITION BY d ORDER BY running DESC, instant) AS place FROM moments) m
+WHERE place = 1"""

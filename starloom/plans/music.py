@@ -201,14 +201,17 @@ def fact_plays_lake(events: DataFrame, catalogue: DataFrame) -> DataFrame:
                        F.month("start_time").alias("month"))
 
 
+def with_song(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The log rows of plays, each with the smallest matching song id and its artist, or NULLs."""
+    lookup = catalogue.select("title", "artist_name", "duration", "song_id", "artist_id")
+    return lookup_first(plays(events), lookup, [("song", "title"), ("artist", "artist_name"),
+                                                ("length", "duration")],
+                        ["song_id"], ["song_id", "artist_id"])
+
+
 def matched_plays_relational(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Exactly one row per play, with the smallest matching song id (and its artist) or NULLs."""
-    p = plays(events)
-    lookup = catalogue.select("title", "artist_name", "duration", "song_id", "artist_id")
-    joined = lookup_first(p, lookup, [("song", "title"), ("artist", "artist_name"),
-                                      ("length", "duration")],
-                          ["song_id"], ["song_id", "artist_id"])
-    return joined.select(*play_columns(), "song_id", "artist_id", "song")
+    return with_song(events, catalogue).select(*play_columns(), "song_id", "artist_id", "song")
 
 
 def fact_plays_relational(events: DataFrame, catalogue: DataFrame) -> DataFrame:

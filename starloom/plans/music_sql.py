@@ -131,3 +131,50 @@ stored AS (SELECT {UID} AS user_id FROM plays p
 SELECT user_id, (SELECT count(*) FROM profiles p WHERE p.user_id = e.user_id) AS profile_rows,
        (SELECT count(*) FROM stored s WHERE s.user_id = e.user_id) AS plays
 FROM erased e"""
+
+ROYALTY_STATEMENT_SQL = _BASE + f"""
+, songs AS (SELECT title, artist_name, duration, arg_min(artist_id, song_id) AS artist_id
+            FROM song_catalogue GROUP BY 1, 2, 3),
+counts AS (SELECT year({TS_MS}) AS year, month({TS_MS}) AS month, artist_id, count(*) AS plays
+           FROM (SELECT DISTINCT * FROM plays) p
+           LEFT JOIN songs s ON song = title AND artist = artist_name AND length = duration
+           GROUP BY 1, 2, 3),
+shares AS (SELECT *, CAST(100000000 AS HUGEINT) * plays AS due,
+                  CAST(sum(plays) OVER (PARTITION BY year, month) AS HUGEINT) AS total FROM counts),
+ranked AS (SELECT *, due // total AS cents,
+                  row_number() OVER (PARTITION BY year, month ORDER BY due % total DESC,
+                                     artist_id NULLS LAST) AS place FROM shares)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, artist_id, plays,
+       CAST((cents + CASE WHEN place <= 100000000 - sum(cents) OVER (PARTITION BY year, month)
+                          THEN 1 ELSE 0 END) AS DECIMAL(18, 2)) / 100 AS amount
+FROM ranked"""
+
+COMPARE_MUSIC_STARS_SQL = """
+WITH plays AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM listen_events WHERE page = 'NextSong'),
+staged AS (SELECT * FROM plays WHERE userId = '' OR regexp_full_match(userId, '[0-9]+')),
+lake AS (SELECT id, count(*) AS n FROM plays
+         JOIN (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue) s
+           ON song = title AND length = duration
+         JOIN (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude,
+                      artist_longitude FROM song_catalogue) a ON artist = a.artist_name GROUP BY id),
+warehouse AS (SELECT id, count(*) AS n FROM staged
+              JOIN song_catalogue ON song = title AND artist = artist_name AND length = duration GROUP BY id),
+scheduled AS (SELECT id, count(*) AS n FROM staged
+              LEFT JOIN song_catalogue ON song = title AND artist = artist_name
+                AND CAST(trunc(length) AS BIGINT) = CAST(trunc(duration) AS BIGINT) GROUP BY id)
+SELECT coalesce(l.n, 0) AS lake_rows, 1 AS relational_rows, coalesce(w.n, 0) AS warehouse_rows,
+       coalesce(s.n, 0) AS scheduled_rows, count(*) AS plays
+FROM plays p LEFT JOIN lake l USING (id) LEFT JOIN warehouse w USING (id) LEFT JOIN scheduled s USING (id)
+GROUP BY 1, 2, 3, 4"""
+
+RECOVER_UNMATCHED_PLAYS_SQL = _BASE + """
+, missed AS (SELECT song, artist, length, count(*) AS plays FROM plays p
+             WHERE NOT EXISTS (SELECT 1 FROM song_catalogue s WHERE s.title = p.song
+                               AND s.artist_name = p.artist AND s.duration = p.length)
+             GROUP BY 1, 2, 3)
+SELECT song, artist, length, min(song_id) AS song_id, arg_min(artist_id, song_id) AS artist_id,
+       any_value(plays) AS plays
+FROM missed JOIN song_catalogue
+  ON lower(trim(song)) = lower(trim(title)) AND lower(trim(artist)) = lower(trim(artist_name))
+ AND CAST(trunc(length) AS BIGINT) = CAST(trunc(duration) AS BIGINT)
+GROUP BY 1, 2, 3"""

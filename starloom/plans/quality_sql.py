@@ -4,6 +4,7 @@ The arrivals checks' statements live with the arrivals star's (``arrivals_sql``)
 """
 
 from starloom.plans.music_sql import UID, _BASE
+from starloom.tables import INPUT_SCHEMAS
 
 _SCHEDULED_STAR = _BASE + f""",
 users AS (SELECT DISTINCT {UID} AS user_id, firstName AS first_name, lastName AS last_name,
@@ -66,3 +67,20 @@ CHECK_TEXT_LIMITS_SQL = " UNION ALL ".join(
         "song", "userAgent")]
     + [_text_limit("staging_songs", "song_catalogue", c) for c in (
         "artist_id", "artist_name", "artist_location", "song_id", "title")])
+
+
+def _profile(table: str, column: str, text: bool) -> str:
+    blanks = f"count(*) FILTER (WHERE trim({column}) = '')" if text else "0"
+    least, most = ("NULL", "NULL") if text else (f"min({column})", f"max({column})")
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count({column}) AS nulls, {blanks} AS blanks, count(DISTINCT {column}) AS distinct_values,
+       coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM {table} WHERE {column} IS NOT NULL
+                                     GROUP BY {column}) g), 0) AS top_count,
+       CAST({least} AS DOUBLE) AS min_value, CAST({most} AS DOUBLE) AS max_value
+FROM {table}"""
+
+
+PROFILE_SOURCES_SQL = "\nUNION ALL".join(
+    _profile(table, field.name, field.dataType.simpleString() == "string")
+    for table, schema in INPUT_SCHEMAS.items() for field in schema)

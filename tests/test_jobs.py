@@ -68,6 +68,11 @@ CASES = [
     (music.level_changes_by_month, listening_sql.LEVEL_CHANGES_BY_MONTH_SQL),
     (music.listener_retention, listening_sql.LISTENER_RETENTION_SQL),
     (music.erase_listeners, music_sql.ERASE_LISTENERS_SQL),
+    (music.peak_streams_by_day, listening_sql.PEAK_STREAMS_BY_DAY_SQL),
+    (music.royalty_statement, music_sql.ROYALTY_STATEMENT_SQL),
+    (music.compare_music_stars, music_sql.COMPARE_MUSIC_STARS_SQL),
+    (music.recover_unmatched_plays, music_sql.RECOVER_UNMATCHED_PLAYS_SQL),
+    (quality.profile_sources, quality_sql.PROFILE_SOURCES_SQL),
     (arrivals.visitors_present_by_day, arrivals_sql.VISITORS_PRESENT_BY_DAY_SQL),
     (arrivals.arrivals_cube, arrivals_sql.ARRIVALS_CUBE_SQL),
     (quality.check_text_limits, quality_sql.CHECK_TEXT_LIMITS_SQL),
@@ -162,7 +167,9 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "fact_plays_scheduled", "session_history", "user_history", "user_level_history",
     "log_file_health", "upsert_user_level", "upsert_replace_latest", "check_foreign_keys",
     "check_constraints", "artist_variants", "song_twins", "dim_airports", "dim_states", "listener_retention",
-    "erase_listeners", "visitors_present_by_day", "arrivals_cube", "check_text_limits"}]
+    "erase_listeners", "visitors_present_by_day", "arrivals_cube", "check_text_limits",
+    "peak_streams_by_day", "royalty_statement", "compare_music_stars", "recover_unmatched_plays",
+    "profile_sources"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
