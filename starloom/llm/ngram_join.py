@@ -38,7 +38,7 @@ from starloom.session import scratch_path
 
 SLICE_BYTES = 1_500_000
 SET_SCHEMA = f"doc_id long, set_id long, n_shingles long, sketch array<long>, {slot_counts.BLOCK_SCHEMA}"
-HEAD_SCHEMA = "set_id long, size long, may_be_led boolean, head array<long>"
+HEAD_SCHEMA = "set_id long, size long, common double, head array<long>"
 PACKED_SCHEMA = "part long, grams array<long>, groups array<long>"
 ENTRY_SCHEMA = "gram long, set_id long, size long, room long, early boolean"
 SKETCH_BITS = 4  # a sketch has 2^4 n-grams
@@ -89,15 +89,13 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(),
     distinct = spark.read.schema(
         "set_id long, doc_id long, size long, sketch array<long>").parquet(f"{folder}/distinct")
 
-    _links(rows, distinct, _led_pairs(distinct), similarity).write.parquet(f"{folder}/led")
+    rows.mapInArrow(_indexer(similarity, _frequent(counts)), HEAD_SCHEMA).write.parquet(f"{folder}/index")
+    index = spark.read.schema(HEAD_SCHEMA).parquet(f"{folder}/index")
+
+    _links(rows, distinct, _led_pairs(distinct, index), similarity).write.parquet(f"{folder}/led")
     led = spark.read.schema("a long, b long").parquet(f"{folder}/led")
     connected_components(led).write.parquet(f"{folder}/groups")
     groups = spark.read.schema("node long, component long").parquet(f"{folder}/groups")
-
-    may_be_led = slot_counts.count_values(groups.select("node")) > 0
-    rows.mapInArrow(_indexer(similarity, _frequent(counts), may_be_led), HEAD_SCHEMA).write.parquet(
-        f"{folder}/index")
-    index = spark.read.schema(HEAD_SCHEMA).parquet(f"{folder}/index")
     parts = 8 + int(counts.sum(dtype=np.int64)) * (100 - similarity.percent) // (100 * PART_GRAMS)
     _mixed_grams(index, groups, parts).write.parquet(f"{folder}/mixed")
     mixed = spark.read.schema("gram long").parquet(f"{folder}/mixed")
@@ -193,47 +191,51 @@ def _described(ids: pa.Array, hashes: np.ndarray, sizes: list[int],
 
 
 def _frequent(counts: np.ndarray) -> np.ndarray:
-    """How frequent a slot's n-grams are: 0 for the usual, and one more for each doubling."""
-    usual = 8 + 2 * counts.mean()
-    return np.log2(np.maximum(1, counts / usual)).astype(np.uint8)
+    """How frequent a slot's n-grams are: 0 up to the mean, and four more for each doubling.
+
+    Steps are small, so that what even a few dozen copies share comes after each copy's own n-grams.
+    """
+    return (4 * np.log2(np.maximum(1, counts / (1 + counts.mean())))).astype(np.uint8)
 
 
-def _indexer(similarity: Similarity, frequent: np.ndarray, may_be_led: np.ndarray) -> Callable:
-    """Each document's n-grams for the index, in order. The slots of sets that are in a group tell
-    for most others that they aren't."""
+def _indexer(similarity: Similarity, frequent: np.ndarray) -> Callable:
+    """Each document's n-grams for the index, in order, and how frequent all of them are on
+    average (``common``)."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             sets = [x for x in shingle_sets(batch.column("text"), similarity.words) if len(x)]
-            heads = []
+            heads, common = [], []
             for grams in sets:
-                order = np.argsort(frequent[slot_counts.slot(grams)], kind="stable")
+                levels = frequent[slot_counts.slot(grams)]
+                common.append(levels.mean())
+                order = np.argsort(levels, kind="stable")
                 heads.append(grams[order[:similarity.first(len(grams))]].view(np.int64))
             hashes = np.array([_set_hash(x) for x in sets], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array(may_be_led[slot_counts.slot(hashes)]), pa.array(heads, pa.list_(pa.int64()))],
-                names=["set_id", "size", "may_be_led", "head"])
+                 pa.array(common, pa.float64()), pa.array(heads, pa.list_(pa.int64()))],
+                names=["set_id", "size", "common", "head"])
     return index
 
 
-def _led_pairs(distinct: DataFrame) -> DataFrame:
+def _led_pairs(distinct: DataFrame, index: DataFrame) -> DataFrame:
     """Every set with the leader that it shares most of its sketch with, if that is half of it.
     Other sets are left to the search by lists.
 
-    Of the sets with an n-gram, the leader is the one whose sketch has most in common with others.
-    Among near copies that is the text they come from, or close to it: they resemble it more than
-    each other.
+    Of the sets with an n-gram, the leader is the one whose n-grams are the most frequent. Among near
+    copies that is the text they come from, or close to it, as it has the fewest n-grams of its own:
+    they resemble it more than each other.
     """
     entries = distinct.select("set_id", F.size("sketch").alias("most"),
                               F.explode("sketch").alias("gram"))
     lists = entries.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
     shared = entries.join(lists, "gram")
-    in_common = shared.groupBy("set_id").agg(F.sum("sets").alias("in_common"))
-    leaders = shared.join(in_common, "set_id").groupBy("gram").agg(
-        F.max(F.struct("in_common", "set_id"))["set_id"].alias("leader"))
-    common = shared.join(leaders, "gram").where("set_id != leader").groupBy("set_id", "leader").agg(
+    common = index.groupBy("set_id").agg(F.first("common").alias("common"))
+    leaders = shared.join(common, "set_id").groupBy("gram").agg(
+        F.max(F.struct("common", "set_id"))["set_id"].alias("leader"))
+    led = shared.join(leaders, "gram").where("set_id != leader").groupBy("set_id", "leader").agg(
         F.count("*").alias("lists"), F.first("most").alias("most"))
-    return common.where("2 * lists >= most").groupBy(F.col("set_id").alias("a")).agg(
+    return led.where("2 * lists >= most").groupBy(F.col("set_id").alias("a")).agg(
         F.max_by("leader", F.struct("lists", "leader")).alias("b"))
 
 
@@ -243,8 +245,10 @@ def _mixed_grams(index: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
     Many n-grams travel in one row, and a task keeps two groups for each different n-gram, so long
     lists need no more memory than short ones.
     """
-    alone = index.where("not may_be_led").select(F.col("set_id").alias("group"), "head")
-    led = index.where("may_be_led").join(groups, index["set_id"] == groups["node"], "left")
+    # Most sets are in no group; the slots tell for most of these, before any shuffle.
+    may_be_led = _may_be_in(groups.select("node"))(F.col("set_id"))
+    alone = index.where(~may_be_led).select(F.col("set_id").alias("group"), "head")
+    led = index.where(may_be_led).join(groups, index["set_id"] == groups["node"], "left")
     led = led.select(F.coalesce("component", "set_id").alias("group"), "head")
     return (alone.union(led).mapInArrow(_packer(parts), PACKED_SCHEMA)
             .repartition(parts, "part").mapInArrow(_find_mixed, "gram long"))
