@@ -12,7 +12,8 @@ from starloom import tables
 from starloom.jobs.storage import stored, stored_by_month, stored_clustered
 from starloom.plans import catalogue as catalogue_reports
 from starloom.plans import (
-    erasure, history, listening, matching, music, pipelines, playback, recommendations, royalties,
+    erasure, history, listening, matching, music, pipelines, playback, recommendations, related,
+    royalties,
 )
 from starloom.session import prepare, scratch_path
 
@@ -181,6 +182,10 @@ def peak_streams_by_day(spark: SparkSession, root: str) -> DataFrame:
     return playback.peak_streams_by_day(_events(spark, root))
 
 
+def related_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return related.related_songs(_events(spark, root), k)
+
+
 # ---- royalties and matching ----
 
 def royalty_statement(spark: SparkSession, root: str, pool: Decimal = Decimal("1000000.00")) -> DataFrame:

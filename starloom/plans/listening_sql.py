@@ -114,3 +114,13 @@ SELECT DATE '1970-01-01' + CAST(d AS INTEGER) AS day, CAST(running AS BIGINT) AS
        make_timestamp(instant * 1000) AS peak_at
 FROM (SELECT *, row_number() OVER (PARTITION BY d ORDER BY running DESC, instant) AS place FROM moments) m
 WHERE place = 1"""
+
+RELATED_SONGS_SQL = _PLAYS + """
+, held AS (SELECT DISTINCT sessionId, song, artist FROM plays WHERE song IS NOT NULL),
+pairs AS (SELECT a.song, a.artist, b.song AS related_song, b.artist AS related_artist, count(*) AS sessions
+          FROM held a JOIN held b ON a.sessionId = b.sessionId
+               AND (a.song <> b.song OR a.artist IS DISTINCT FROM b.artist) GROUP BY 1, 2, 3, 4)
+SELECT song, artist, CAST(rank AS INTEGER) AS rank, related_song, related_artist, sessions
+FROM (SELECT *, row_number() OVER (PARTITION BY song, artist ORDER BY sessions DESC, related_song,
+                                   related_artist NULLS LAST) AS rank FROM pairs) r
+WHERE rank <= 10"""

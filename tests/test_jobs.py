@@ -69,6 +69,7 @@ CASES = [
     (music.listener_retention, listening_sql.LISTENER_RETENTION_SQL),
     (music.erase_listeners, music_sql.ERASE_LISTENERS_SQL),
     (music.peak_streams_by_day, listening_sql.PEAK_STREAMS_BY_DAY_SQL),
+    (music.related_songs, listening_sql.RELATED_SONGS_SQL),
     (music.royalty_statement, music_sql.ROYALTY_STATEMENT_SQL),
     (music.compare_music_stars, music_sql.COMPARE_MUSIC_STARS_SQL),
     (music.recover_unmatched_plays, music_sql.RECOVER_UNMATCHED_PLAYS_SQL),
@@ -169,7 +170,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "check_constraints", "artist_variants", "song_twins", "dim_airports", "dim_states", "listener_retention",
     "erase_listeners", "visitors_present_by_day", "arrivals_cube", "check_text_limits",
     "peak_streams_by_day", "royalty_statement", "compare_music_stars", "recover_unmatched_plays",
-    "profile_sources"}]
+    "profile_sources", "related_songs"}]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
