@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +68,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A fresh folder below ``parent`` that is removed, with what was written there, at the end."""
+    path = f"{parent}/tmp-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier, for per-run databases and tables."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

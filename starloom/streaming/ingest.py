@@ -4,18 +4,19 @@ A file stream with ``trigger(availableNow=True)`` picks up only files it has not
 checkpoint records them), so a run with no new files changes nothing and a restart resumes
 after the last committed batch. Each micro-batch is applied with ``foreachBatch``:
 
-- users: the stored rows keep the event-time position of each user's first and last play, so
-  merging a batch (even one holding late rows) still gives the profile of the earliest play
-  and the level of the latest play. The merge is a min/max aggregate, so replaying a batch
-  gives the same table.
+- users: a batch stores one row for each of its own users, with the event-time positions of
+  their first and last play, and leaves those of earlier batches alone. Reading merges a user's
+  rows by these positions, so late rows still give the profile of the earliest play and the
+  level of the latest.
 - time: the batch's distinct play times that no earlier batch stored, written to the batch's
   own folder. Earlier batches are read only within the batch's time range (Parquet statistics
   skip the rest), so each batch costs its own size, not the table's.
 - songplays: written to the batch's own folder with overwrite, so a replayed batch replaces
   its earlier attempt instead of appending twice. Ids go on from those of earlier batches.
 
-A batch's plays are stored first, below ``plays``, and all three tables are built from there, so a
-first batch that holds the whole log needs no executor memory for it.
+A batch's plays are stored first, in a folder of their own, and all three tables are built from
+there, so a first batch that holds the whole log needs no executor memory for it. The folder is
+removed when the batch ends.
 """
 
 from __future__ import annotations
@@ -27,19 +28,14 @@ from starloom import schemas
 from starloom.functions import digits_to_int
 from starloom.operators import dense_ids, pick_row
 from starloom.plans import music
+from starloom.session import temporary_folder
 from starloom.sources import catalog
 
 # Day files below the log root: YYYY/MM/YYYY-MM-DD-events.json
 LOG_FILE_PATTERN = "*/*/*.json"
 
-USER_STATE_SCHEMA = (
-    "user_id int, first_name string, last_name string, gender string, level string, "
-    "_first struct<ts:bigint,sessionId:bigint,itemInSession:bigint>, "
-    "_last struct<ts:bigint,sessionId:bigint,itemInSession:bigint>")
 LOOKUP_SCHEMA = ("title string, artist_name string, duration double, song_id string, "
                  "artist_id string")
-USER_STATE_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "_first",
-                      "_last"]
 
 
 def user_candidates(events: DataFrame) -> DataFrame:
@@ -61,16 +57,14 @@ def user_candidates(events: DataFrame) -> DataFrame:
         F.min("_k").alias("_first"), F.max("_k").alias("_last"))
 
 
-def merge_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored user state plus a batch's candidates: earliest profile, latest level."""
-    both = stored.unionByName(batch)
-
+def merge_users(candidates: DataFrame) -> DataFrame:
+    """One row per user from the candidates of any batches: earliest profile, latest level."""
     def first(c):
         # Ties of the first play are settled column by column, known values before NULL, as in
         # a batch: how the log is divided into batches must not matter.
         return F.min(F.struct("_first", F.col(c).isNull().alias("n"), F.col(c).alias("v")))["v"]
 
-    return both.groupBy("user_id").agg(
+    return candidates.groupBy("user_id").agg(
         *(first(c).alias(c) for c in ("first_name", "last_name", "gender")),
         F.max(F.struct("_last", "level"))["level"].alias("level"),
         F.min("_first").alias("_first"), F.max("_last").alias("_last"))
@@ -94,10 +88,9 @@ class LogIngest:
 
     def create(self) -> None:
         catalog.create_database(self.spark, self.db, self.root)
-        for name, ddl in (("users_state", USER_STATE_SCHEMA), ("song_lookup", LOOKUP_SCHEMA)):
-            if not self.spark.catalog.tableExists(self.table(name)):
-                self.spark.sql(f"CREATE TABLE {self.table(name)} ({ddl}) USING parquet "
-                               f"LOCATION '{self.root}/{name}/v-empty'")
+        if not self.spark.catalog.tableExists(self.table("song_lookup")):
+            self.spark.sql(f"CREATE TABLE {self.table('song_lookup')} ({LOOKUP_SCHEMA}) USING parquet "
+                           f"LOCATION '{self.root}/song_lookup/v-empty'")
 
     def load_catalogue(self, catalogue: DataFrame) -> None:
         """Store the song lookup (one row per title, artist name and duration: the smallest
@@ -109,17 +102,16 @@ class LogIngest:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of log rows; safe to replay."""
-        spark = self.spark
-        stored_plays = f"{self.root}/plays/batch_id={batch_id}"
-        music.plays(batch).write.mode("overwrite").parquet(stored_plays)
-        batch = spark.read.schema(batch.schema).parquet(stored_plays)
-        stored = spark.table(self.table("users_state"))
-        catalog.replace_contents(spark, self.table("users_state"),
-                                 merge_users(stored, user_candidates(batch)),
-                                 f"{self.root}/users_state")
-        self._store_new_times(batch, batch_id)
-        lookup = spark.table(self.table("song_lookup"))
-        plays = music.plays(batch)
+        with temporary_folder(self.spark, f"{self.root}/plays") as folder:
+            music.plays(batch).write.parquet(folder)
+            plays = self.spark.read.schema(batch.schema).parquet(folder)
+            (user_candidates(plays).write.mode("overwrite")
+             .parquet(f"{self.root}/users/batch_id={batch_id}"))
+            self._store_new_times(plays, batch_id)
+            self._store_songplays(plays, batch_id)
+
+    def _store_songplays(self, plays: DataFrame, batch_id: int) -> None:
+        lookup = self.spark.table(self.table("song_lookup"))
         cond = ((plays["song"] == lookup["title"]) & (plays["artist"] == lookup["artist_name"])
                 & (plays["length"] == lookup["duration"]))
         matched = plays.join(lookup, cond, "left").select(
@@ -146,6 +138,10 @@ class LogIngest:
             new = times.join(earlier, "start_time", "left_anti")
         new.write.mode("overwrite").parquet(f"{self.root}/time/batch_id={batch_id}")
 
+    def users(self) -> DataFrame:
+        """One row per user, as all batches so far give it."""
+        return merge_users(self.spark.read.parquet(f"{self.root}/users")).drop("_first", "_last")
+
     def times(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/time").drop("batch_id")
 
@@ -169,7 +165,7 @@ class LogIngest:
         """Rows of songplays, users and time as stored."""
         parts = []
         for name, df in (("songplays", self.songplays()),
-                         ("users", self.spark.table(self.table("users_state"))),
+                         ("users", self.users()),
                          ("time", self.times())):
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("table_name"), "row_count"))

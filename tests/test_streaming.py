@@ -54,10 +54,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small_root, waves):
                (SELECT count(DISTINCT {TS_MS}) FROM listen_events WHERE page = 'NextSong')
     """).fetchone()
     assert (first["songplays"], first["users"], first["time"]) == want
-    users = spark.table(ingest.table("users_state")).select("user_id", "first_name",
-                                                            "last_name", "gender", "level")
     from starloom.plans.music_sql import DIM_USERS_CURRENT_SQL
-    assert_same_rows(users, DIM_USERS_CURRENT_SQL, small_root)
+    assert_same_rows(ingest.users(), DIM_USERS_CURRENT_SQL, small_root)
 
 
 def test_users_do_not_depend_on_batches(spark):
@@ -68,8 +66,28 @@ def test_users_do_not_depend_on_batches(spark):
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LISTEN_EVENTS)
     parts = [user_candidates(spark.createDataFrame([row], columns)) for row in rows]
     whole = user_candidates(spark.createDataFrame(rows, columns))
-    for merged in (merge_users(*parts), merge_users(*reversed(parts)), merge_users(whole, whole)):
-        assert [(r.first_name, r.gender) for r in merged.collect()] == [("Ada", "F")]
+    for one, other in (parts, parts[::-1], (whole, whole)):
+        merged = merge_users(one.unionByName(other)).collect()
+        assert [(r.first_name, r.gender) for r in merged] == [("Ada", "F")]
+
+
+def test_a_batch_stores_its_own_users_only_and_keeps_no_copy_of_its_plays(spark, small_root):
+    root = tempfile.mkdtemp(prefix="run-")
+    ingest = LogIngest(spark, root, f"{root}/in", unique_name("ingest_b"))
+    ingest.create()
+    events = tables.listen_events(spark, small_root)
+    ingest.apply_batch(events, 0)
+
+    def files():
+        return {os.path.join(where, name): os.path.getmtime(os.path.join(where, name))
+                for where, _, names in os.walk(f"{root}/users") for name in names if name.endswith(".parquet")}
+
+    before, users = files(), ingest.users().count()
+    ingest.apply_batch(events.where("userId = '777'"), 1)
+    added = files().keys() - before.keys()
+    assert before.items() <= files().items() and all("batch_id=1/" in name for name in added)
+    assert spark.read.parquet(*added).count() == 1 and ingest.users().count() == users
+    assert os.listdir(f"{root}/plays") == []
 
 
 def test_ingest_batch_replay_changes_nothing(spark, small_root, waves):
