@@ -69,12 +69,15 @@ class FollowTheLeader:
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column, label_column: str = "quality",
           settings: Settings = Settings()) -> np.ndarray:
     """Weights learned from the labelled documents for which ``learn_from`` (over ``doc_id``)
-    holds. Null labels are left out; with no example at all, every weight is zero."""
+    holds. Null labels and ids are left out, and so are documents with both labels; a label that is
+    given several times counts once. With no example at all, every weight is zero."""
     rows = id_and_text(docs, "doc_id", "text")
     chosen = (labels.where(F.col(label_column).isNotNull())
               .select(F.col("doc_id").cast("long"), F.col(label_column).cast("int").alias("label"))
-              .where(learn_from)
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(settings.most_examples))
+              .where(learn_from).groupBy("doc_id")
+              .agg(F.min("label").alias("label"), F.max("label").alias("other"))
+              .where("doc_id is not null and label = other").drop("other")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.most_examples))
     # At most `most_examples` pairs of numbers, so the documents need no shuffle.
     examples = rows.join(F.broadcast(chosen), "doc_id")
     features = examples.select("doc_id", "text").mapInArrow(_featuriser(settings.bits),
