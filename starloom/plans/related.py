@@ -74,16 +74,18 @@ def _partners(k: int, block: int) -> Callable:
 def _best(shared: np.ndarray, a: int, b: int, k: int) -> Iterator[pa.RecordBatch]:
     if a == b:
         np.fill_diagonal(shared, 0)
-    size = len(shared)
-    for counts, own, other in [(shared, a, b), (shared.T, b, a)][:1 if a == b else 2]:
-        # More sessions first, then the smaller number.
-        order = np.where(counts > 0, counts * size + np.arange(size)[::-1], 0)
-        top = np.argpartition(order, -min(k, size), axis=1)[:, -min(k, size):]
-        song, place = np.nonzero(np.take_along_axis(order, top, 1))
-        partner = top[song, place]
+    size, (rows, columns) = len(shared), np.nonzero(shared)
+    counts = shared[rows, columns]
+    most = int(counts.max(initial=0)) + 1
+    for own, song, other, partner in [(a, rows, b, columns), (b, columns, a, rows)][:1 if a == b else 2]:
+        # One number for each pair, which sorts by song, then more sessions, then the partner.
+        order = np.sort((song * most + most - counts) * size + partner)
+        song = order // (most * size)
+        first = np.arange(len(song)) - np.searchsorted(song, song) < k
+        song, order = song[first], order[first]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(own * size + song), pa.array(other * size + partner),
-             pa.array(counts[song, partner])], names=["id", "other", "sessions"])
+            [pa.array(own * size + song), pa.array(other * size + order % size),
+             pa.array(most - order // size % most)], names=["id", "other", "sessions"])
 
 
 def _lists(column: pa.ListArray) -> list[np.ndarray]:
