@@ -200,6 +200,8 @@ def arrived_between(arrivals: DataFrame, first: date, last: date) -> DataFrame:
     days are dropped towards zero, the dates themselves decide.
     """
     from_day, to_day = ((day - date.fromisoformat(REGISTER_EPOCH)).days for day in (first, last))
+    # As text, since Spark doesn't take dates before the year 1000 from Python.
+    first, last = (F.lit(day.isoformat()).cast("date") for day in (first, last))
     return arrivals.where((F.col("arrdate") > float(from_day - 1))
                           & (F.col("arrdate") < float(to_day + 1))
                           & register_days_to_date("arrdate").between(first, last))

@@ -81,6 +81,13 @@ def test_forecast_beats_repeating_the_last_week(spark, mid_root):
     assert normalized(map(tuple, past.collect())) == normalized(map(tuple, found.collect()))
 
 
+def test_arrivals_since_the_first_date(spark):
+    """Made-up day counts; Python's first date is the open start of a period."""
+    rows = spark.createDataFrame([(-5.0,), (20_000.9,), (30_000.0,), (None,)], "arrdate double")
+    found = star.arrived_between(rows, date.min, date(2016, 1, 1)).collect()
+    assert sorted(row.arrdate for row in found) == [-5.0, 20_000.9]
+
+
 def _can_be_cut(places: list, k: int) -> bool:
     return any(sum(x <= cut for x in places) >= k <= sum(x > cut for x in places) for cut in set(places))
 
