@@ -81,6 +81,12 @@ def test_forecast_beats_repeating_the_last_week(spark, mid_root):
     assert normalized(map(tuple, past.collect())) == normalized(map(tuple, found.collect()))
 
 
+def test_forecast_job_covers_every_day(spark, small_root):
+    found = arrival_jobs.forecast_port_arrivals(spark, small_root)
+    ports = found.select("arr_port").distinct().count()
+    assert ports and found.count() == found.select("day", "arr_port").distinct().count() == 31 * ports
+
+
 def test_arrivals_since_the_first_date(spark):
     """Made-up day counts; Python's first date is the open start of a period."""
     rows = spark.createDataFrame([(-5.0,), (20_000.9,), (30_000.0,), (None,)], "arrdate double")
