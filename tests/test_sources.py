@@ -209,3 +209,13 @@ def test_paths_with_encoded_characters(spark, tmp_path):
     found = files.json_file_records(spark, str(root)).collect()
     assert [tuple(row) for row in found] == [("song_data/A/B/C/a b+c%.json", 2)]
     assert files.read_json_tree(spark, str(root)).count() == 2
+
+
+def test_multiplied_rows_are_written_where_they_are(spark, folder):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 60, 1, 2).selectExpr("id", "2023 year", "int(id % 3) month")
+    sinks.write_multiplied(rows, f"{folder}/multiplied", ["year", "month"])
+    back = spark.read.parquet(f"{folder}/multiplied")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    assert len(back.inputFiles()) == 2 * 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
