@@ -26,6 +26,17 @@ def _day(ts: str = "ts"):
     return F.to_date(epoch_millis_to_ts(ts))
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Log rows with equal ones together. Log files are many times as large in memory, so repeats are
+    looked for in these parts, not among all rows of a file first."""
+    return rows.repartition("sessionId", "ts")
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Log rows without repeats."""
+    return _placed(rows).distinct()
+
+
 def daily_listening_summary(events: DataFrame) -> DataFrame:
     """Per event date: plays (repeated rows once), distinct listeners and paid plays."""
     p = plays(events).distinct()
@@ -50,7 +61,7 @@ def top_artists_by_month(events: DataFrame, k: int = 5) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Per session: user, first and last event, events, plays and span in seconds."""
-    rows = events.distinct()
+    rows = _distinct(events)
     return rows.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(digits_to_int("userId")).alias("user_id"),
         epoch_millis_to_ts(F.min("ts")).alias("first_event"),

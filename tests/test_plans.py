@@ -101,3 +101,11 @@ def test_lookups_open_only_the_files_of_their_key(spark, small_root):
     for lookup in (music.session_item_lookup, music.user_session_playlist, music.song_listeners):
         assert "SelectedBucketsCount: 1 out of 4" in formatted(lookup(spark, small_root))
     spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+
+
+@pytest.mark.parametrize("job", [
+    music.session_summary])
+def test_repeats_are_looked_for_in_parts_of_the_log(spark, small_root, job):
+    """Rows are dealt out before any task gathers them; the plan lists what runs first last."""
+    tree = job(spark, small_root)._jdf.queryExecution().sparkPlan().toString()
+    assert tree.rindex("Exchange") > tree.rindex("Aggregate")
