@@ -159,7 +159,7 @@ def approx_play_length_quantiles(events: DataFrame,
 
 def log_file_health(events: DataFrame) -> DataFrame:
     """Per day file: rows, exact repeats, rows dated before the file's day, and plays."""
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = _placed(events).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
     file_day = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1))
     late = _day() < file_day
     return copies.groupBy("source_file").agg(
