@@ -49,7 +49,7 @@ def daily_listening_summary(events: DataFrame) -> DataFrame:
 
 def top_artists_by_month(events: DataFrame, k: int = 5) -> DataFrame:
     """The k most played artists of each month (repeated rows once, ties by artist)."""
-    p = plays(events).distinct().where(F.col("artist").isNotNull())
+    p = _distinct(plays(events)).where(F.col("artist").isNotNull())
     start = epoch_millis_to_ts("ts")
     counts = (p.select(F.year(start).alias("year"), F.month(start).alias("month"), "artist")
               .groupBy("year", "month", "artist").agg(F.count(F.lit(1)).alias("plays")))
