@@ -201,7 +201,7 @@ def top_songs_overall(events: DataFrame, k: int = 10) -> DataFrame:
 def plays_by_level_month(events: DataFrame) -> DataFrame:
     """Per (year, month) of event time and subscription level: plays (repeated rows once) and
     distinct listeners."""
-    p = plays(events).distinct()
+    p = _distinct(plays(events))
     start = epoch_millis_to_ts("ts")
     rows = p.select(F.year(start).alias("year"), F.month(start).alias("month"), "level",
                     digits_to_int("userId").alias("user_id"))
