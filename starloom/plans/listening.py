@@ -39,7 +39,7 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 def daily_listening_summary(events: DataFrame) -> DataFrame:
     """Per event date: plays (repeated rows once), distinct listeners and paid plays."""
-    p = plays(events).distinct()
+    p = _distinct(plays(events))
     rows = p.select(_day().alias("day"), digits_to_int("userId").alias("user_id"), "level")
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("plays"),
@@ -101,7 +101,7 @@ def level_periods(events: DataFrame, bucket_ms: int = LEVEL_BUCKET_MS) -> DataFr
     bucket, so even the busiest user's summary is small). Period ends are found the same way.
     """
     order = ["ts", "sessionId", "itemInSession", "level"]
-    rows = (plays(events).distinct()
+    rows = (_distinct(plays(events))
             .select(digits_to_int("userId").alias("user_id"), *order,
                     F.floor(F.col("ts") / bucket_ms).alias("_bucket"))
             .where(F.col("user_id").isNotNull()))
@@ -211,7 +211,7 @@ def plays_by_level_month(events: DataFrame) -> DataFrame:
 
 def user_activity_summary(events: DataFrame) -> DataFrame:
     """Per user (all-digit user id): sessions, plays, active days, first and last play."""
-    p = (plays(events).distinct()
+    p = (_distinct(plays(events))
          .select(digits_to_int("userId").alias("user_id"), "sessionId", "ts")
          .where(F.col("user_id").isNotNull()))
     return p.groupBy("user_id").agg(

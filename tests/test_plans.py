@@ -105,7 +105,7 @@ def test_lookups_open_only_the_files_of_their_key(spark, small_root):
 
 @pytest.mark.parametrize("job", [
     music.session_summary, music.log_file_health, music.top_artists_by_month,
-    music.plays_by_level_month])
+    music.plays_by_level_month, music.daily_listening_summary])
 def test_repeats_are_looked_for_in_parts_of_the_log(spark, small_root, job):
     """Rows are dealt out before any task gathers them; the plan lists what runs first last."""
     tree = job(spark, small_root)._jdf.queryExecution().sparkPlan().toString()
