@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom import schemas
 from starloom.plans.pipelines import listening_history_load
@@ -219,3 +220,21 @@ def test_multiplied_rows_are_written_where_they_are(spark, folder):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     assert len(back.inputFiles()) == 2 * 3
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
+def test_tree_is_read_some_folders_at_a_time(spark, tmp_path, monkeypatch):
+    lines = {"a/b/1.json": '{"n": 1}\r\n\n{"n": 2}', "a/b/2.json": "\n", "a/c/3.json": '\ufeff[{"n": 3}, {"n": 4}]\n',
+             "a/4.json": '{"n": "made up"}\n', "d/[e]*/5.json": '{"n": 5}\n' * 9}
+    for name, text in lines.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8", newline="")
+    lists = files.files_at_once(spark, str(tmp_path), most=2)
+    assert len(lists) == 3
+    monkeypatch.setattr(files, "files_at_once", lambda *_: lists)
+    for small in (100, 20):  # the last file is read whole, then by lines
+        monkeypatch.setattr(files, "SMALL_FILE", small)
+        counts = {row.file_path: row.records for row in files.json_file_records(spark, str(tmp_path)).collect()}
+        assert counts == {"a/b/1.json": 2, "a/b/2.json": 0, "a/c/3.json": 1, "a/4.json": 1, "d/[e]*/5.json": 9}
+        schema = StructType([StructField("n", LongType())])
+        found = files.stored_from_files(spark, str(tmp_path), "*", lambda x: files.json_records(x, schema))
+        assert sorted(str(row.n) for row in found.collect()) == sorted("1 2 3 4 None".split() + ["5"] * 9)
