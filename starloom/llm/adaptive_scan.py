@@ -22,7 +22,11 @@ from starloom.llm.vector_search import FOUND_SCHEMA, as_matrix, distinct_queries
 
 LISTED_SCHEMA = "part long, vec_id long, vector array<double>"
 PLACED_AT_ONCE = 1_000
-AT_ONCE = 64  # queries whose first columns are compared in one product of matrices
+AT_ONCE = 128  # queries that are compared in one product of matrices
+TILE_ROWS = 8_192  # vectors that are compared with them
+FIRST_BOUND = 1_024  # vectors whose scores give the first bound
+FEW = 8  # pairs are compared one by one when only one of so many is left
+PAIRS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ class Scan:
     lists: int = 32
     probed: int = 24
     sample: int = 20_000
-    columns: int = 16
+    columns: int = 32
     doubt: float = 2.1
     part_rows: int = 50_000
 
@@ -116,48 +120,89 @@ def _lister(space: Space, probed: int | None) -> Callable:
 def _scanner(space: Space, k: int, scan: Scan) -> Callable:
     """The best ``k`` of one part of a list for each query that scans it."""
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        found: list[tuple[int, np.ndarray, np.ndarray]] = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if candidates.num_rows and queries.num_rows:
-            ids, vectors = candidates["vec_id"].to_numpy(), as_matrix(candidates["vector"])
-            wanted, asked = as_matrix(queries["vector"]), queries["vec_id"].to_pylist()
-            points, placed = space.place(vectors), space.place(wanted, query=True)
-            first = slice(0, scan.columns)
-            lengths = np.square(points[:, first]).sum(1)
-            for begin in range(0, len(placed), AT_ONCE):
-                some = placed[begin:begin + AT_ONCE, first]
-                partial = lengths + np.square(some).sum(1)[:, None] - 2 * some @ points[:, first].T
-                for row, distances in enumerate(partial, begin):
-                    # One more than wanted, and all equal ones, as the query may be among them.
-                    near = near_rows(points, placed[row], distances, k + 1, scan)
-                    near = near[ids[near] != asked[row]]
-                    scores = (vectors[near] * wanted[row]).sum(1)  # equal for equal vectors
-                    best = np.lexsort((ids[near], -scores))[:k]
-                    found.append((asked[row], ids[near][best], scores[best]))
-        return pa.table({
-            "query_id": pa.array([q for q, own, _ in found for _ in own], pa.int64()),
-            "vec_id": pa.array(np.concatenate([x[1] for x in found]) if found else [], pa.int64()),
-            "score": pa.array(np.concatenate([x[2] for x in found]) if found else [], pa.float64())})
+            listed = Listed(space, candidates["vec_id"].to_numpy(), as_matrix(candidates["vector"]), scan)
+            asked, wanted = queries["vec_id"].to_numpy(), as_matrix(queries["vector"])
+            for begin in range(0, len(asked), AT_ONCE):
+                found.append(listed.nearest(asked[begin:begin + AT_ONCE], wanted[begin:begin + AT_ONCE], k))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
     return search
 
 
-def near_rows(points: np.ndarray, query: np.ndarray, partial: np.ndarray, k: int,
-              scan: Scan) -> np.ndarray:
-    """Rows that may be among the ``k`` nearest to the query, given their distances over the first
-    block of columns.
+class Listed:
+    """Vectors of one list, with their points cut into blocks of columns.
 
-    Whole distances of the rows that look nearest so far give the bound to beat. For the others, the
-    distance over d of D columns, times D / d, is an estimate of the whole one whose relative error
-    falls with the root of d; rows whose estimate is above the bound by more than that are dropped.
+    A further column of each block has half of the points' squared length there, negative, so that the
+    product with a query's block, which has a one there, tells the distance over these columns.
     """
-    if len(points) <= 2 * k:
-        return np.arange(len(points))
-    likely = np.argpartition(partial, 2 * k)[:2 * k]
-    whole = np.square(points[likely] - query).sum(1)
-    bound = np.partition(whole, k - 1)[k - 1] * (1 + 1e-9) + 1e-9
-    surely, rows = likely[whole <= bound], np.arange(len(points))
-    size, end = points.shape[1], min(scan.columns, points.shape[1])
-    while end < size:
-        stays = partial * size / end <= bound * (1 + scan.doubt / np.sqrt(end)) ** 2
-        rows, start, end = rows[stays], end, min(size, end + scan.columns)
-        partial = partial[stays] + np.square(points[rows, start:end] - query[start:end]).sum(1)
-    return np.union1d(surely, rows[partial <= bound])
+
+    def __init__(self, space: Space, ids: np.ndarray, vectors: np.ndarray, scan: Scan):
+        self.space, self.ids, self.vectors, self.scan = space, ids, vectors, scan
+        self.blocks = [np.column_stack([x, np.square(x).sum(1) / -2]).astype(np.float32)
+                       for x in self._cut(space.place(vectors))]
+
+    def _cut(self, points: np.ndarray) -> list[np.ndarray]:
+        return np.split(points, range(self.scan.columns, points.shape[1], self.scan.columns), axis=1)
+
+    def nearest(self, asked: np.ndarray, wanted: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The queries' ids, their ``k`` best vectors' ids and the scores."""
+        cut = self._cut(self.space.place(wanted, query=True))
+        places = [np.column_stack([x, np.ones(len(x))]).astype(np.float32) for x in cut]
+        lengths = np.cumsum([np.square(x).sum(1) for x in cut], axis=0)
+        both = self.space.longest ** 2 + lengths[-1]  # a whole distance is this less twice the score
+        bound = np.full(len(asked), np.inf)
+        some = self.vectors[:FIRST_BOUND]
+        if len(some) > k:  # one more than wanted, as the query may be among them
+            bound = both - 2 * np.partition(wanted @ some.T, -k - 1, axis=1)[:, -k - 1]
+        row, near, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        start, size = 0, TILE_ROWS // 4
+        while start < len(self.ids):
+            for rows, columns in self._may_be_near(slice(start, start + size), places, lengths, both, bound):
+                other = self.ids[columns] != asked[rows]
+                rows, columns = rows[other], columns[other]
+                exact = (self.vectors[columns] * wanted[rows]).sum(1)  # equal for equal vectors
+                row, near, scores = (np.concatenate(x) for x in ((row, rows), (near, columns), (scores, exact)))
+                order = np.lexsort((self.ids[near], -scores, row))
+                place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+                order, last = order[place < k], order[place == k - 1]
+                bound[row[last]] = np.minimum(bound[row[last]], both[row[last]] - 2 * scores[last])
+                row, near, scores = row[order], near[order], scores[order]
+            start, size = start + size, TILE_ROWS
+        return asked[row], self.ids[near], scores
+
+    def _may_be_near(self, tile: slice, places: list[np.ndarray], lengths: np.ndarray, both: np.ndarray,
+                     bound: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of queries and vectors that may be within the queries' bounds.
+
+        The distance over d of D columns, times D / d, is an estimate of the whole one; pairs whose
+        estimate is above the bound by more than it can err are dropped. Blocks are compared for all
+        pairs at once until few are left, then only for these.
+        """
+        least = self._least_products(lengths, both, bound)
+        products, done = np.zeros((len(bound), 1), np.float32), 0
+        while True:
+            products = products + places[done] @ self.blocks[done][tile].T
+            stays = products >= least[done][:, None]
+            done += 1
+            if done == len(places) or FEW * np.count_nonzero(stays) <= stays.size:
+                break
+        left = np.flatnonzero(stays)
+        for begin in range(0, len(left), PAIRS_AT_ONCE):
+            rows, columns = np.divmod(left[begin:begin + PAIRS_AT_ONCE], stays.shape[1])
+            partial = products[rows, columns]
+            columns += tile.start
+            for block in range(done, len(places)):
+                partial = partial + np.einsum("ij,ij->i", places[block][rows], self.blocks[block][columns])
+                near = partial >= least[block][rows]
+                rows, columns, partial = rows[near], columns[near], partial[near]
+            yield rows, columns
+
+    def _least_products(self, lengths: np.ndarray, both: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """For each block and query, the least sum of products so far that a near vector can have."""
+        size = self.space.rotation.shape[0]
+        ends = np.minimum(np.arange(1, len(lengths) + 1) * self.scan.columns, size)[:, None]
+        error = self.scan.doubt * np.sqrt(2 * (1 - ends / size) / ends)  # none over all columns
+        rounding = 4 * size * np.finfo(np.float32).eps * both
+        least = (lengths - bound * (1 + error) * ends / size - rounding) / 2
+        return np.maximum(least, np.finfo(np.float32).min).astype(np.float32)

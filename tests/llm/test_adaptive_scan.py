@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import adaptive_scan, vector_search
-from starloom.llm.adaptive_scan import Scan
+from starloom.llm.adaptive_scan import Listed, Scan, Space
 
 
 def _pairs(found) -> dict[tuple[int, int], float]:
@@ -46,6 +46,27 @@ def test_all_lists_without_early_drops_find_all(spark, vectors):
     assert found == exact
 
 
+def test_scattered_vectors_are_compared_in_bulk(monkeypatch):
+    """Vectors without any clusters: nearly all pairs must be dropped by products of matrices."""
+    singly, may_be_near = [], Listed._may_be_near
+
+    def counted(*args):
+        for rows, columns in may_be_near(*args):
+            singly.append(len(rows))
+            yield rows, columns
+
+    monkeypatch.setattr(Listed, "_may_be_near", counted)
+    vectors = np.random.default_rng(6).normal(size=(20_000, 64))
+    listed = Listed(Space(vectors[:2000], np.sqrt(np.square(vectors).sum(1).max()), 8),
+                    np.arange(len(vectors)), vectors, Scan())
+    asked, near, _ = listed.nearest(np.arange(128), vectors[:128], 20)
+    assert sum(singly) < 0.02 * 128 * len(vectors)
+    exact = vectors[:128] @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    best = {(a, b) for a, own in enumerate(np.argsort(-exact, axis=1)[:, :20]) for b in own}
+    assert len(near) == len(best) and len(best & set(zip(asked, near))) >= 0.95 * len(best)
+
+
 def test_one_vector_much_longer_than_the_rest(spark):
     uneven = np.random.default_rng(5).normal(size=(2000, 50))
     uneven[7] *= 100
