@@ -37,5 +37,14 @@ def test_any_block_size_finds_the_same_songs(spark, block):
     assert len(found) == len(set(found)) and {tuple(row) for row in found} == _slow(rows, 3)
 
 
+def test_many_songs_that_share_few_sessions(spark):
+    """Made-up plays of 200,000 songs: what a task does must depend on the pairs, not on all songs."""
+    plays = spark.range(200_000).selectExpr("id div 2 as sessionId", "string(id) as song",
+                                            "string(null) as artist", "'NextSong' as page")
+    found = related_songs(plays)
+    assert found.where("rank = 1 and sessions = 1 and int(song) div 2 = int(related_song) div 2"
+                       " and song != related_song").count() == found.count() == 200_000
+
+
 def test_no_plays(spark):
     assert related_songs(spark.createDataFrame([], EVENTS)).count() == 0
