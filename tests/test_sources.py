@@ -238,3 +238,11 @@ def test_tree_is_read_some_folders_at_a_time(spark, tmp_path, monkeypatch):
         schema = StructType([StructField("n", LongType())])
         found = files.stored_from_files(spark, str(tmp_path), "*", lambda x: files.json_records(x, schema))
         assert sorted(str(row.n) for row in found.collect()) == sorted("1 2 3 4 None".split() + ["5"] * 9)
+
+
+def test_quoted_csv_without_an_exchange_has_a_file_for_each_task(spark, tmp_path):
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "concat('a \"', id, '\", b') as text")
+    sinks.write_quoted_csv(rows, f"{tmp_path}/out", files=None)
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 3
+    read = spark.read.options(header="true", escape='"').csv(f"{tmp_path}/out")
+    assert {(int(x.id), x.text) for x in read.collect()} == {tuple(x) for x in rows.collect()}
