@@ -246,3 +246,13 @@ def test_quoted_csv_without_an_exchange_has_a_file_for_each_task(spark, tmp_path
     assert len(list((tmp_path / "out").glob("part-*.csv"))) == 3
     read = spark.read.options(header="true", escape='"').csv(f"{tmp_path}/out")
     assert {(int(x.id), x.text) for x in read.collect()} == {tuple(x) for x in rows.collect()}
+
+
+def test_few_folders_are_written_as_others(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(100).selectExpr("id", "int(id % 2) as year", "int(id % 6) as month")
+    sinks.write_few_folders(rows, f"{tmp_path}/out", ["year", "month"])
+    assert len(list((tmp_path / "out").glob("year=*/month=*"))) == 6 and spark.conf.get(setting) == before
+    read = spark.read.parquet(f"{tmp_path}/out").select("id", "year", "month")
+    assert sorted(map(tuple, read.collect())) == sorted(map(tuple, rows.collect()))
