@@ -246,19 +246,32 @@ def _mixed_grams(index: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
     lists need no more memory than short ones.
     """
     # Most sets are in no group; the slots tell for most of these, before any shuffle.
-    may_be_led = _may_be_in(groups.select("node"))(F.col("set_id"))
-    alone = index.where(~may_be_led).select(F.col("set_id").alias("group"), "head")
-    led = index.where(may_be_led).join(groups, index["set_id"] == groups["node"], "left")
-    led = led.select(F.coalesce("component", "set_id").alias("group"), "head")
-    return (alone.union(led).mapInArrow(_packer(parts), PACKED_SCHEMA)
+    grouped = slot_counts.presence(groups.select("node"))
+    heads = index.select(F.col("set_id").alias("group"), "head")
+    led = heads.mapInArrow(_in_group(grouped), heads.schema).join(
+        groups, F.col("group") == groups["node"], "left").select(
+        F.coalesce("component", "group").alias("group"), "head")
+    # The packer leaves the others out itself, as a second Python step would need workers of its own.
+    return (heads.mapInArrow(_packer(parts, grouped), PACKED_SCHEMA)
+            .union(led.mapInArrow(_packer(parts), PACKED_SCHEMA))
             .repartition(parts, "part").mapInArrow(_find_mixed, "gram long"))
 
 
-def _packer(parts: int) -> Callable:
+def _in_group(grouped: slot_counts.Presence) -> Callable:
+    """The sets that may be in a group."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(grouped.may_have(batch.column("group").to_numpy())))
+    return choose
+
+
+def _packer(parts: int, without: slot_counts.Presence | None = None) -> Callable:
     """The n-grams of many sets, with their groups, as one row for each part."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(i, PACKED_SETS) for whole in batches
                       for i in range(0, whole.num_rows, PACKED_SETS)):
+            if without:
+                batch = batch.filter(pa.array(~without.may_have(batch.column("group").to_numpy())))
             heads = batch.column("head")
             grams = heads.flatten().to_numpy()
             groups = np.repeat(batch.column("group").to_numpy(), heads.value_lengths().to_numpy())
@@ -306,7 +319,7 @@ def _other_pairs(index: DataFrame, mixed: DataFrame, groups: DataFrame,
     """
     ratio = similarity.percent / 100
     entries = index.mapInArrow(
-        _entries_in(slot_counts.count_values(mixed) > 0, similarity), ENTRY_SCHEMA)
+        _entries_in(slot_counts.presence(mixed), similarity), ENTRY_SCHEMA)
     entries = (entries.join(mixed, "gram").dropDuplicates(["gram", "set_id"])
                .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("group", F.coalesce("component", "set_id")))
@@ -324,8 +337,8 @@ def _other_pairs(index: DataFrame, mixed: DataFrame, groups: DataFrame,
         F.first("b.size").alias("b_size")).where(similarity.enough()).select("a", "b")
 
 
-def _entries_in(present: np.ndarray, similarity: Similarity) -> Callable:
-    """Index entries of n-grams whose slots are present. ``room``: n-grams that the set has from
+def _entries_in(present: slot_counts.Presence, similarity: Similarity) -> Callable:
+    """Index entries of n-grams that may be present. ``room``: n-grams that the set has from
     this one on; ``early``: whether larger sets must look for it."""
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -333,7 +346,7 @@ def _entries_in(present: np.ndarray, similarity: Similarity) -> Callable:
             grams, lengths = heads.flatten().to_numpy(), heads.value_lengths().to_numpy()
             row = np.repeat(np.arange(len(lengths)), lengths)
             place = np.arange(len(grams)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            chosen = np.flatnonzero(present[slot_counts.slot(grams)])
+            chosen = np.flatnonzero(present.may_have(grams))
             sets, sizes = (batch.column(x).to_numpy()[row[chosen]] for x in ("set_id", "size"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (grams[chosen], sets, sizes, sizes - place[chosen],

@@ -1,7 +1,8 @@
 """Counts of hashed values in a fixed number of slots.
 
 The counts take the same memory for any input, so they can go to every task. Values that share a
-slot can't be told apart: a count is never too small, but can be too large.
+slot can't be told apart: a count is never too small, but can be too large. ``Presence`` only tells
+whether a slot is taken, so it has 32 times as many slots in half of the memory that counts need.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 SLOT_BITS = 22
+PRESENCE_BITS = 27
 BLOCK_SCHEMA = "block int, counts binary"
 _BLOCKS = 64
 
@@ -65,3 +67,60 @@ def count_values(values: DataFrame) -> np.ndarray:
         if counts.any():
             yield as_blocks(counts)
     return total(values.mapInArrow(count, BLOCK_SCHEMA))
+
+
+class Presence:
+    """Tells for 64-bit integers whether they may be in a set; only false is certain."""
+
+    def __init__(self, bits: np.ndarray | None = None):
+        self.bits = np.zeros(1 << PRESENCE_BITS - 3, np.uint8) if bits is None else bits
+
+    @staticmethod
+    def _places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mixed = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PRESENCE_BITS)
+        return (mixed >> np.uint64(3)).astype(np.int64), np.uint8(1) << (mixed & np.uint64(7)).astype(np.uint8)
+
+    def add(self, values: np.ndarray) -> None:
+        byte, bit = self._places(values)
+        np.bitwise_or.at(self.bits, byte, bit)
+
+    def may_have(self, values: np.ndarray) -> np.ndarray:
+        byte, bit = self._places(values)
+        return self.bits[byte] & bit != 0
+
+
+def presence(values: DataFrame) -> Presence:
+    """The presence of the values of a table's only column, 64-bit integers."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Presence()
+        for batch in batches:
+            own.add(batch.column(0).to_numpy())
+        packer = zstandard.ZstdCompressor(level=1)
+        for block, bits in enumerate(np.split(own.bits, _BLOCKS)):
+            if bits.any():
+                yield _packed(block, bits, packer)
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        united: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                united[block] = united.get(block, 0) | _unpacked(packed)
+        for block, bits in united.items():
+            yield _packed(block, bits, zstandard.ZstdCompressor(level=1))
+
+    blocks = values.mapInArrow(mark, BLOCK_SCHEMA).repartition(_BLOCKS, "block")
+    found = Presence()
+    parts = np.split(found.bits, _BLOCKS)
+    for row in blocks.mapInArrow(unite, BLOCK_SCHEMA).collect():
+        parts[row.block][:] = _unpacked(bytes(row.counts))
+    return found
+
+
+def _packed(block: int, bits: np.ndarray, packer: zstandard.ZstdCompressor) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block], pa.int32()), pa.array([packer.compress(bits.tobytes())], pa.binary())],
+        names=["block", "counts"])
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from starloom.llm import slot_counts
 from starloom.llm.components import connected_components
 from starloom.llm.ngram_join import Similarity, similar_groups
 
@@ -67,6 +69,13 @@ def test_very_long_texts_that_are_just_similar_enough(spark):
     assert {(x.doc_id, x.n_shingles, x.component_id) for x in found} == {(1, 500_000, 1), (2, 400_000, 1)}
 
 
+def test_presence_of_very_many_values(spark):
+    """Three million values would take half of the slots that counts have, and so let half of all others pass."""
+    seen = slot_counts.presence(spark.range(3_000_000))
+    assert seen.may_have(np.arange(3_000_000)).all()
+    assert seen.may_have(np.random.default_rng(1).integers(1 << 40, 1 << 62, 100_000)).mean() < 0.05
+
+
 def test_no_documents(spark, docs):
     assert similar_groups(docs.limit(0)).count() == 0
 
