@@ -14,6 +14,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +107,10 @@ def _words(texts: pa.Array, groups: int) -> tuple[np.ndarray, np.ndarray, np.nda
     words, ends = plain_words(pc.ascii_lower(texts))
     coded = words.dictionary_encode()
     distinct = coded.dictionary.to_pylist()
-    hashes = np.array([*(xxhash.xxh3_64_intdigest(x) for x in distinct), END], np.uint64).view(np.int64)
-    endings = np.array([*(zlib.crc32(x[-2:].encode()) % groups for x in distinct), 0], np.int64)
+    hashes = np.fromiter(chain(map(xxhash.xxh3_64_intdigest, distinct), [END]), np.uint64).view(np.int64)
+    last = pc.utf8_slice_codeunits(coded.dictionary, -2).dictionary_encode()
+    group = np.array([zlib.crc32(x.encode()) % groups for x in last.dictionary.to_pylist()], np.int64)
+    endings = np.append(group[last.indices.to_numpy()], 0)
     codes = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(distinct))
     ends = ends + np.arange(1, len(ends) + 1)
     empty = next((i for i, x in enumerate(distinct) if not x), None)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from starloom.llm import recurrent
 from starloom.llm.language_model import Settings, Vocabulary, _learner, score_documents
 from starloom.llm.recurrent import Network, Shape
 
@@ -51,6 +52,15 @@ def test_learns_from_the_last_symbols_of_a_stream():
     assert set(np.flatnonzero(changed)) == {0, 3, 9, 12}  # nothing follows the last one
 
 
+def test_predictions_are_made_in_blocks_that_fit_a_cache(monkeypatch):
+    sizes, softmax = [], recurrent._softmax
+    monkeypatch.setattr(recurrent, "_softmax", lambda scores, *rest: sizes.append(scores.nbytes) or softmax(scores, *rest))
+    network, stream = Network(Shape(), 0), np.random.default_rng(5).integers(2112, size=9_000)
+    network.learn(stream)
+    network.log_likelihood(np.split(stream, 90))
+    assert max(sizes) <= 1 << 20
+
+
 def test_network_reads_every_training_word(monkeypatch):
     streams = []
     monkeypatch.setattr(Network, "learn", lambda self, stream: streams.append(stream))
