@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from starloom.llm import slot_counts
 from starloom.llm.arrow_rows import id_and_text, slices
 from starloom.llm.components import connected_components
-from starloom.llm.word_ids import plain_words
+from starloom.llm.word_ids import plain_words, worker_word_ids
 from starloom.session import scratch_path
 
 SLICE_BYTES = 1_500_000
@@ -161,6 +161,7 @@ def _describer(similarity: Similarity) -> Callable:
     ranges = np.arange(1 << SKETCH_BITS, dtype=np.uint64) << np.uint64(64 - SKETCH_BITS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_word_ids.cache_clear()  # an encoder that this worker kept from other tasks takes much memory
         counts = np.zeros(1 << slot_counts.SLOT_BITS, np.int64)
         for batch in (run for whole in batches for run in slices(whole, "text", SLICE_BYTES)):
             sets = [*shingle_sets(batch.column("text"), similarity.words)]
@@ -248,7 +249,10 @@ def _mixed_grams(index: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
     # Most sets are in no group; the slots tell for most of these, before any shuffle.
     grouped = slot_counts.presence(groups.select("node"))
     heads = index.select(F.col("set_id").alias("group"), "head")
-    led = heads.mapInArrow(_in_group(grouped), heads.schema).join(
+    # Written first: in one stage with the packer, each task would need two Python workers.
+    folder = scratch_path(index.sparkSession, "grouped")
+    heads.mapInArrow(_in_group(grouped), heads.schema).write.parquet(folder)
+    led = index.sparkSession.read.schema(heads.schema).parquet(folder).join(
         groups, F.col("group") == groups["node"], "left").select(
         F.coalesce("component", "group").alias("group"), "head")
     # The packer leaves the others out itself, as a second Python step would need workers of its own.

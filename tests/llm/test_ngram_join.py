@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.llm import slot_counts
+from starloom.llm import slot_counts, word_ids
 from starloom.llm.components import connected_components
-from starloom.llm.ngram_join import Similarity, similar_groups
+from starloom.llm.ngram_join import HEAD_SCHEMA, Similarity, _describer, _mixed_grams, similar_groups
 
 
 def _slow_groups(texts: dict[int, str | None], words: int = 5, percent: int = 80) -> dict:
@@ -76,6 +77,23 @@ def test_presence_of_very_many_values(spark):
     assert seen.may_have(np.random.default_rng(1).integers(1 << 40, 1 << 62, 100_000)).mean() < 0.05
 
 
+def test_tasks_that_find_mixed_ngrams_need_one_python_worker_each(spark):
+    index = spark.createDataFrame([(1, 2, 0.0, [7, 8]), (2, 2, 0.0, [8, 9]), (3, 2, 0.0, [9, 5])], HEAD_SCHEMA)
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    mixed = _mixed_grams(index, groups, 2)
+    assert [row.gram for row in mixed.collect()] == [9]
+    # Two pack n-grams and one finds the mixed ones; they lie in stages or branches of their own.
+    assert mixed._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 3
+
+
+def test_describing_sets_drops_an_encoder_kept_by_other_tasks(monkeypatch):
+    monkeypatch.setattr(word_ids, "json_tokenizer", lambda file: None)
+    word_ids.worker_word_ids(b"", word_ids.plain_words)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a b c"]})
+    assert [*_describer(Similarity())(iter([batch]))]
+    assert not word_ids.worker_word_ids.cache_info().currsize
+
+
 def test_no_documents(spark, docs):
     assert similar_groups(docs.limit(0)).count() == 0
 
